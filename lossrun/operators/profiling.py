@@ -60,9 +60,36 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _stack_single_row(agg, df.columns, "distinct_count", "bigint")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row per column: column_name, approx_distinct (HyperLogLog++, relative sd ``rsd``)."""
-    agg = df.agg(*[F.approx_count_distinct(F.col(_q(c)), rsd).alias(c) for c in df.columns])
+def _sketch_key(df: DataFrame, name: str):
+    """A value that identifies ``name``'s value exactly and that HLL sketches accept.
+
+    Integers and timestamps become BIGINT; everything else becomes a string
+    with a one-character prefix (sketches skip empty strings), doubles with
+    -0.0 folded into 0.0 so equal numbers stay equal.
+    """
+    c = F.col(_q(name))
+    t = df.schema[name].dataType
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("bigint")
+    if isinstance(t, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(t, (T.FloatType, T.DoubleType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    return F.concat(F.lit("v"), c.cast("string"))
+
+
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row per column: column_name, approx_distinct (HLL sketches, relative error about 0.4%).
+
+    Each column feeds one mergeable sketch (``hll_sketch_agg``) held as a
+    compact binary buffer, so all columns fit in one aggregate over one scan.
+    """
+    agg = df.agg(
+        *[
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_key(df, c), lg_config_k)), F.lit(0)).alias(c)
+            for c in df.columns
+        ]
+    )
     return _stack_single_row(agg, df.columns, "approx_distinct", "bigint")
 
 

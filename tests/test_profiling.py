@@ -83,3 +83,21 @@ def test_schema_rows_and_column_profile(spark):
     prof = {r.column_name: r for r in profiling.column_profile(df).collect()}
     assert prof["policy_id"].null_count == 2 and prof["policy_id"].distinct_count == 7
     assert prof["claim_id"].row_count == 10
+
+
+def test_approx_distinct_within_tolerance(spark, data_dir):
+    from lossrun.plans import profile
+
+    df = profile.profiled_claims(spark, f"{data_dir}/sf0.01")
+    exact = {r.column_name: r.distinct_count for r in profiling.distinct_counts(df).collect()}
+    approx = {r.column_name: r.approx_distinct for r in profiling.approx_distinct_counts(df).collect()}
+    assert exact.keys() == approx.keys()
+    for name, n in exact.items():
+        assert abs(approx[name] - n) <= 0.05 * n, name
+
+
+def test_approx_distinct_counts_empty_and_signed_zero(spark):
+    df = spark.createDataFrame([(0.0, ""), (-0.0, ""), (None, None)], "x DOUBLE, s STRING")
+    got = {r.column_name: r.approx_distinct for r in profiling.approx_distinct_counts(df).collect()}
+    assert got == {"x": 1, "s": 1}
+    assert {r.approx_distinct for r in profiling.approx_distinct_counts(df.limit(0)).collect()} == {0}
