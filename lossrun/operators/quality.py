@@ -61,7 +61,9 @@ def row_rules(allowed: Sequence[str] = presets.ALLOWED_STATUSES, stored_net: str
         ("net_claim_mismatch", F.abs(F.col(stored_net) - (c - r)) > presets.NET_CLAIM_TOLERANCE),
         ("invalid_status", invalid_status(allowed)),
     ]
-    return [(name, F.coalesce(pred, F.lit(False))) for name, pred in rules]
+    # A NULL predicate counts as passing in filter, count_if and when alike,
+    # so predicates stay plain comparisons that Parquet scans can push down.
+    return rules
 
 
 def rule_predicate(name: str, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> Column:

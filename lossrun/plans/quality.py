@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.operators import quality
@@ -144,9 +143,7 @@ WHERE recovery_amount > claim_amount OR claim_status NOT IN ('Approved', 'Pendin
 def invalid_rows(spark: SparkSession, root: str, allowed: str | None = None) -> DataFrame:
     """Claim rows breaking either business rule: recovery above claim, or a status outside the list."""
     statuses = quality.parse_allowed(allowed)
-    pred = F.coalesce(quality.rule_predicate("recovery_exceeds_claim"), F.lit(False)) | F.coalesce(
-        quality.invalid_status(statuses), F.lit(False)
-    )
+    pred = quality.rule_predicate("recovery_exceeds_claim") | quality.invalid_status(statuses)
     columns = ("claim_id", "policy_id", "policy_type", "claim_amount", "recovery_amount", "claim_status", "net_claim")
     return quality.issue_rows(read_claims(spark, root), pred, columns)
 
