@@ -88,22 +88,38 @@ def run_tables(
     stages: Sequence[str] = STAGES,
     output_root: str | None = None,
     allowed: Sequence[str] = presets.ALLOWED_STATUSES,
+    persist_claims: bool = True,
 ) -> DataFrame:
-    """Run the chosen stages over conformed tables; one row per output with its row count."""
-    base = with_net_claim(tables.claims).persist(StorageLevel.MEMORY_AND_DISK)
+    """Run the chosen stages over conformed tables; one row per output with its row count.
+
+    ``net_claim`` is derived once and the resulting frame is shared by every
+    stage.  With ``persist_claims`` it is also kept in executor memory and
+    disk for the duration of the run, so the source is scanned once; without
+    it every output re-reads only the columns it needs, which is cheaper
+    when the fact table is far larger than the cluster's storage for cache.
+    """
+    base = with_net_claim(tables.claims)
+    if persist_claims:
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         shared = tables._replace(claims=base)
         rows = [(stage, name, df.count()) for stage, name, df in stage_outputs(spark, shared, stages, output_root, allowed)]
     finally:
-        base.unpersist()
+        if persist_claims:
+            base.unpersist()
     return spark.createDataFrame(rows, "stage STRING, output STRING, row_count BIGINT")
 
 
 def run_summary(
-    spark: SparkSession, root: str, stages: Sequence[str] = STAGES, output_root: str | None = None
+    spark: SparkSession,
+    root: str,
+    stages: Sequence[str] = STAGES,
+    output_root: str | None = None,
+    allowed: Sequence[str] = presets.ALLOWED_STATUSES,
+    persist_claims: bool = True,
 ) -> DataFrame:
     """Read the tables under ``root``, run the chosen stages and report each output's row count."""
-    return run_tables(spark, load_tables(spark, root), stages, output_root)
+    return run_tables(spark, load_tables(spark, root), stages, output_root, allowed, persist_claims)
 
 
 def _count(stage: str, output: str, sql: str) -> str:

@@ -55,3 +55,20 @@ def test_jdbc_options_partition_and_pass_caller_settings():
     assert opts["user"] == "reader" and opts["encrypt"] == "True"
     with pytest.raises(ValueError):
         scan_options("jdbc:example://db", "claims", partition_column="claim_id")
+
+
+def test_same_counts_without_persisting(spark, scratch):
+    root = write_tables(spark, f"{scratch}/tables")
+    stages = ["basic", "window", "udf", "quality", "profile", "joins", "pivot"]
+    a = sorted(pipeline.run_summary(spark, root, stages).collect())
+    b = sorted(pipeline.run_summary(spark, root, stages, persist_claims=False).collect())
+    assert a == b and len(a) == 15
+
+
+def test_command_line_runs(spark, scratch, capsys):
+    from lossrun.__main__ import main
+
+    root = write_tables(spark, f"{scratch}/tables")
+    main([root, "--stages", "basic,pivot", "--output", f"{scratch}/out"])
+    out = capsys.readouterr().out
+    assert "agg_total_premium" in out and "pivot_status" in out
