@@ -9,7 +9,7 @@ NULL is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossrun.functions.claims import claim_category, net_claim, policy_status
@@ -96,3 +96,22 @@ def unrated_claims(claims: DataFrame, rates: DataFrame, key: str = "policy_type"
     return claims.join(bounded_broadcast(rates.select(key)), on=key, how="left_anti").select(
         "claim_id", key, "claim_amount"
     )
+
+
+def policy_concentration(claims: DataFrame, k: int = 10, key: str = "policy_id") -> DataFrame:
+    """The ``k`` policies with the most claim rows and their share of all rows.
+
+    Ties go to the smaller policy id, NULL last.  Counting is a two-phase
+    aggregate and the ranking a top-k, so a fleet policy never lands whole
+    in one task.
+    """
+    per_policy = claims.groupBy(key).agg(F.count(F.lit(1)).alias("claim_rows"))
+    total = claims.agg(F.count(F.lit(1))).scalar()
+    order = [F.col("claim_rows").desc(), F.col(key).asc_nulls_last()]
+    top = per_policy.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        key,
+        F.col("claim_rows").cast("bigint"),
+        (F.col("claim_rows") / total).alias("share"),
+    )

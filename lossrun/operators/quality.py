@@ -178,3 +178,35 @@ def violations_by_type(claims: DataFrame, key: str = "policy_type") -> DataFrame
     return per_type.unpivot(
         [key, "claim_rows"], [F.col(n).cast("bigint") for n, _ in rules], "rule", "violations"
     ).select(key, "rule", F.col("claim_rows").cast("bigint"), "violations")
+
+
+def repeated_deliveries(claims: DataFrame, key: str = "claim_id") -> DataFrame:
+    """Claim ids delivered more than once, with the number of copies received."""
+    return (
+        claims.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+        .select(key, F.col("copies").cast("bigint"))
+    )
+
+
+def late_arrivals_by_type(claims: DataFrame, lateness_days: int = 7, key: str = "policy_type") -> DataFrame:
+    """Per policy type: rows, rows without a report time, rows loaded more than ``lateness_days`` late, late share.
+
+    ``late_share`` is late rows over rows with a report time (NULL when there are none).
+    """
+    reported, loaded = F.col("reported_at"), F.col("loaded_at")
+    late = loaded > reported + F.make_dt_interval(F.lit(lateness_days))
+    agg = claims.groupBy(key).agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_if(reported.isNull()).alias("missing_report_time"),
+        F.count_if(late).alias("late_rows"),
+        F.count(reported).alias("_timed"),
+    )
+    return agg.select(
+        key,
+        F.col("claim_rows").cast("bigint"),
+        F.col("missing_report_time").cast("bigint"),
+        F.col("late_rows").cast("bigint"),
+        F.when(F.col("_timed") > 0, F.col("late_rows") / F.col("_timed")).alias("late_share"),
+    )

@@ -184,3 +184,16 @@ def preview(spark: SparkSession, root: str, n: int = presets.PREVIEW_ROWS) -> Da
     )
 
 
+
+
+POLICY_CONCENTRATION_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY claim_rows DESC, policy_id ASC NULLS LAST) AS INTEGER) AS rank,
+       policy_id, claim_rows, claim_rows / (SELECT COUNT(*) FROM claims) AS share
+FROM (SELECT policy_id, COUNT(*) AS claim_rows FROM claims GROUP BY policy_id) p
+QUALIFY rank <= 10
+"""
+
+
+def policy_concentration(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` policies with the most claim rows and their share of all claim rows."""
+    return aggregates.policy_concentration(read_claims(spark, root), k)

@@ -186,3 +186,27 @@ BY_TYPE_SQL = "\nUNION ALL\n".join(
 def by_type(spark: SparkSession, root: str) -> DataFrame:
     """Violations of each row rule per policy type, zeros included."""
     return quality.violations_by_type(read_claims(spark, root))
+
+
+REPEATED_DELIVERIES_SQL = "SELECT claim_id, COUNT(*) AS copies FROM claims GROUP BY claim_id HAVING COUNT(*) > 1"
+
+
+def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Claim ids delivered more than once, with their number of copies."""
+    return quality.repeated_deliveries(read_claims(spark, root))
+
+
+LATE_ARRIVALS_SQL = """
+SELECT policy_type, COUNT(*) AS claim_rows,
+       COUNT(*) FILTER (WHERE reported_at IS NULL) AS missing_report_time,
+       COUNT(*) FILTER (WHERE loaded_at > reported_at + INTERVAL 7 DAYS) AS late_rows,
+       CASE WHEN COUNT(reported_at) > 0
+            THEN (COUNT(*) FILTER (WHERE loaded_at > reported_at + INTERVAL 7 DAYS)) / COUNT(reported_at) END AS late_share
+FROM claims
+GROUP BY policy_type
+"""
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per policy type: rows, rows without report time, rows loaded more than 7 days late, late share."""
+    return quality.late_arrivals_by_type(read_claims(spark, root))

@@ -67,6 +67,9 @@ CASES = [
     (windows.window_metrics, windows.WINDOW_METRICS_SQL),
     (windows.top_claims, windows.TOP_CLAIMS_SQL),
     (pipeline.run_summary, pipeline.RUN_SUMMARY_SQL),
+    (quality.repeated_deliveries, quality.REPEATED_DELIVERIES_SQL),
+    (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
+    (basic.policy_concentration, basic.POLICY_CONCENTRATION_SQL),
 ]
 
 
