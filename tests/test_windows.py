@@ -85,3 +85,22 @@ def test_top_k_plans_partial_limit(spark):
     assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
     counts = {r.kind: r["count"] for r in top.groupBy("kind").count().collect()}
     assert all(v == 3 for v in counts.values())
+
+
+def test_offsets_joined_without_broadcast_when_keys_are_many(spark, monkeypatch):
+    import lossrun.operators.windows as windows_module
+
+    monkeypatch.setattr(windows_module, "MAX_BROADCAST_KEYS", 1)
+    df = _data(spark, 11)
+    got = ordered_metrics(df, "kind", "amount", "id", buckets=9)
+    assert _rows(got) == _rows(_brute(df))
+
+
+def test_partition_totals_without_broadcast(spark, monkeypatch):
+    import lossrun.operators.common as common_module
+
+    df = _data(spark, 5)
+    want = sorted(with_partition_totals(df, "kind", "amount").collect(), key=str)
+    monkeypatch.setattr(common_module.bounded_broadcast, "__defaults__", (1,))
+    plan = with_partition_totals(df, "kind", "amount")
+    assert sorted(plan.collect(), key=str) == want
