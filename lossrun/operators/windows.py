@@ -64,15 +64,19 @@ def ordered_metrics(
       ``sum_col`` over the partition; ``partition_rows``: its row count.
 
     ``partition`` and ``order`` match exactly, NULL being its own partition.
+    ``buckets`` fixes the number of range buckets; by default it follows
+    ``spark.sql.shuffle.partitions``, which should be sized so one bucket of
+    the (partition, order, tie) projection fits a task.
     """
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     p, o, t = F.col(partition), F.col(order), F.col(tie)
     s = F.col(sum_col or order).cast("double")
     o_sort = _order(o, descending)
 
-    # 1. Balanced buckets along the full sort order.
-    ranged = df.repartitionByRange(n_buckets, p.asc_nulls_last(), o_sort, t.asc_nulls_last())
+    # 1. Balanced buckets along the full sort order.  Without an explicit count
+    # Spark uses spark.sql.shuffle.partitions and adaptive execution may merge
+    # neighbouring ranges, which keeps bucket numbers in sort order.
+    keys = (p.asc_nulls_last(), o_sort, t.asc_nulls_last())
+    ranged = df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys)
     base = ranged.select(
         "*",
         F.spark_partition_id().alias(_B),

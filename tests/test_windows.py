@@ -104,3 +104,14 @@ def test_partition_totals_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(common_module.bounded_broadcast, "__defaults__", (1,))
     plan = with_partition_totals(df, "kind", "amount")
     assert sorted(plan.collect(), key=str) == want
+
+
+def test_default_buckets_survive_adaptive_coalescing(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = _data(spark, 21)
+        got = ordered_metrics(df, "kind", "amount", "id")
+        assert _rows(got) == _rows(_brute(df))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
