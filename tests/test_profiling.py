@@ -101,3 +101,27 @@ def test_approx_distinct_counts_empty_and_signed_zero(spark):
     got = {r.column_name: r.approx_distinct for r in profiling.approx_distinct_counts(df).collect()}
     assert got == {"x": 1, "s": 1}
     assert {r.approx_distinct for r in profiling.approx_distinct_counts(df.limit(0)).collect()} == {0}
+
+
+def test_quartiles_by_type_within_rank_error(spark, data_dir):
+    from lossrun.plans import profile
+    from lossrun.sources.tables import read_claims
+
+    root = f"{data_dir}/odd"
+    got = {r.policy_type: r for r in profile.claim_quartiles_by_type(spark, root).collect()}
+    values = {}
+    for r in read_claims(spark, root).select("policy_type", "claim_amount").collect():
+        values.setdefault(r.policy_type, [])
+        if r.claim_amount is not None:
+            values[r.policy_type].append(r.claim_amount)
+    assert set(got) == set(values)
+    for key, vals in values.items():
+        s = sorted(vals)
+        n = len(s)
+        assert got[key].amounts == n
+        for p, q in [(0.25, got[key].p25), (0.5, got[key].p50), (0.75, got[key].p75)]:
+            if n == 0:
+                assert q is None
+                continue
+            ranks = [i + 1 for i, v in enumerate(s) if v == q]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n, (key, p)
