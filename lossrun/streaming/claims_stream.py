@@ -94,36 +94,39 @@ def _partial_quality(batch: DataFrame, allowed: Sequence[str]) -> DataFrame:
     )
 
 
-def run_quality_partials(
+def run_quality_counts(
     stream: DataFrame,
-    partials_dir: str,
-    checkpoint_dir: str,
+    checkpoint_root: str,
     allowed: Sequence[str] = presets.ALLOWED_STATUSES,
 ) -> None:
-    """Write each micro-batch's rule counts per policy_id to ``partials_dir/batch=<id>``.
+    """Keep the quality rule counts of every arriving claim under ``checkpoint_root``.
 
-    Pre-aggregating per policy keeps partials small; a replayed batch
-    overwrites its own folder, so no batch is ever counted twice.
+    Progress (offsets and commits) goes to ``checkpoint_root/progress``; each
+    micro-batch's rule counts per policy_id go to
+    ``checkpoint_root/counts/batch=<id>``.  Pre-aggregating per policy keeps
+    the counts small, and a replayed batch overwrites its own folder, so no
+    batch is ever counted twice.
     """
     allowed = list(allowed)
+    counts_dir = f"{checkpoint_root}/counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _partial_quality(batch, allowed).write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
+        _partial_quality(batch, allowed).write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
     q = (
-        stream.writeStream.queryName("quality_partials")
+        stream.writeStream.queryName("quality_counts")
         .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
+        .option("checkpointLocation", f"{checkpoint_root}/progress")
         .trigger(availableNow=True)
         .start()
     )
     _await(q)
 
 
-def quality_counts_from_partials(spark: SparkSession, partials_dir: str, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
-    """The thirteen (rule, violations) counts over every batch written so far."""
+def read_quality_counts(spark: SparkSession, checkpoint_root: str, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
+    """The thirteen (rule, violations) counts over every batch processed so far."""
     rules = [name for name, _ in quality.row_rules(allowed)]
-    partials = spark.read.parquet(partials_dir)
+    partials = spark.read.parquet(f"{checkpoint_root}/counts")
     totals = partials.agg(*[F.sum(n).alias(n) for n in rules])
     stacked = totals.unpivot([], [F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in rules], "rule", "violations")
     dup = (

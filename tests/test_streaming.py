@@ -42,12 +42,12 @@ def test_scored_stream_survives_restart(spark, scratch):
 
 
 def test_quality_counts_stream_equals_batch_report(spark, scratch):
-    landing, partials, ckpt = f"{scratch}/landing", f"{scratch}/partials", f"{scratch}/ckpt"
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     rows = EDGE_ROWS + EXTRA_ROWS
     for i in range(0, len(rows), 3):
         _land(spark, landing, f"f{i:02d}", rows[i : i + 3])
-        cs.run_quality_partials(cs.claims_source(spark, landing, files_per_batch=2), partials, ckpt)
-    got = cs.quality_counts_from_partials(spark, partials)
+        cs.run_quality_counts(cs.claims_source(spark, landing, files_per_batch=2), ckpt)
+    got = cs.read_quality_counts(spark, ckpt)
     want = quality.quality_report(spark.createDataFrame(rows, CLAIMS_SCHEMA))
     assert sorted(got.collect()) == sorted(want.collect())
 
