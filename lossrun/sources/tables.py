@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun import presets
-from lossrun.operators.conform import conform_handlers, conform_rates, conform_status, require_column
+from lossrun.operators.conform import SchemaError, conform_handlers, conform_rates, conform_status, require_column
 
 CLAIMS_SCHEMA = T.StructType(
     [
@@ -116,6 +116,50 @@ def load_tables(
     )
 
 
+def to_claims_schema(df: DataFrame, table: str = CLAIMS) -> DataFrame:
+    """Cast a claims frame to the declared schema.
+
+    claim_id and the columns the checks require must be present; the
+    optional columns (customer name, stored net claim, timestamps) become
+    typed NULLs when the source lacks them.
+    """
+    required = ("claim_id", *presets.REQUIRED_COLUMNS)
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise SchemaError(f"Columns {missing} not found in {table} columns: {df.columns}")
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in CLAIMS_SCHEMA.fields
+        ]
+    )
+
+
+def load_tables_jdbc(
+    spark: SparkSession,
+    url: str,
+    options: dict[str, str] | None = None,
+    claims_table: str = "dbo.Claims",
+    lookup_tables: tuple[str, str, str] = ("dbo.PolicyRates", "dbo.ClaimHandlers", "dbo.ClaimStatus"),
+    claims_partitioning: dict | None = None,
+    handler_key: str = presets.HANDLER_JOIN_KEY,
+    status_key: str = presets.STATUS_JOIN_KEY,
+) -> ClaimTables:
+    """Read the four tables from a relational database, conform and check them.
+
+    Claims are scanned in parallel when ``claims_partitioning`` gives a
+    numeric column, bounds and a partition count (see
+    :func:`lossrun.sources.jdbc.scan_table`); the claims are then cast to
+    the declared schema.  Lookups are small and read in one query each.
+    """
+    from lossrun.sources.jdbc import scan_table
+
+    raw = scan_table(spark, url, claims_table, options, **(claims_partitioning or {}))
+    claims = to_claims_schema(raw, claims_table)
+    rates, handlers, statuses = (scan_table(spark, url, name, options) for name in lookup_tables)
+    return conform_tables(claims, rates, handlers, statuses, handler_key, status_key)
+
+
 def table_row_counts(tables: ClaimTables) -> DataFrame:
     """One row per table: table_name and the number of rows read.
 

@@ -72,3 +72,17 @@ def test_command_line_runs(spark, scratch, capsys):
     main([root, "--stages", "basic,pivot", "--output", f"{scratch}/out"])
     out = capsys.readouterr().out
     assert "agg_total_premium" in out and "pivot_status" in out
+
+
+def test_claims_from_other_sources_get_the_declared_schema(spark):
+    from lossrun.sources.tables import CLAIMS_SCHEMA, to_claims_schema
+
+    src = spark.createDataFrame(
+        [(1, 7, "AUTO", 10, 2, 5, "Approved")],
+        "claim_id INT, policy_id INT, policy_type STRING, claim_amount INT, recovery_amount INT, premium INT, claim_status STRING",
+    )
+    out = to_claims_schema(src)
+    assert out.schema == CLAIMS_SCHEMA or [f.dataType for f in out.schema] == [f.dataType for f in CLAIMS_SCHEMA]
+    assert out.first().customer_name is None and out.first().claim_amount == 10.0
+    with pytest.raises(SchemaError, match="premium"):
+        to_claims_schema(src.drop("premium"))
