@@ -77,7 +77,7 @@ def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct values of every profiled column (HyperLogLog++, 1% relative sd)."""
+    """Approximate distinct values of every profiled column (HLL sketches, about 0.4% relative error)."""
     return profiling.approx_distinct_counts(profiled_claims(spark, root))
 
 
