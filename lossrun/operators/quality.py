@@ -5,8 +5,9 @@ comparison rule (the not-null rules report them).  Row rules are plain
 predicates: all twelve are counted in one aggregate over one scan.  The
 duplicate-policy rule needs a grouping by ``policy_id``; it is a two-phase
 aggregate (a fleet policy holding a tenth of all claims costs one partial
-row per task), and rows are matched back to duplicate keys with a semi or
-outer join, which adaptive execution splits when one key is hot.
+row per task).  Matching rows back to duplicate keys splits the hot keys
+off first: their rows are recognised through a broadcast of the few hot
+keys, and only the remaining rows are shuffled by policy_id.
 """
 
 from __future__ import annotations
@@ -18,9 +19,15 @@ from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import net_claim
+from lossrun.operators.common import bounded_broadcast
 
 DUPLICATE_RULE = "duplicate_policy_id"
 
+# Keys holding more rows than this are matched by broadcast rather than by a
+# shuffle join, so no task receives all the rows of a hot key.  There are at
+# most (rows / HOT_KEY_ROWS) such keys.
+HOT_KEY_ROWS = 1_000_000
+
 # Columns shown for rows that break a rule.
 ISSUE_COLUMNS = (
     "claim_id",
@@ -85,22 +92,47 @@ def duplicate_keys(claims: DataFrame, key: str = "policy_id") -> DataFrame:
     )
 
 
-def duplicate_rows(claims: DataFrame, key: str = "policy_id", columns: Sequence[str] = ISSUE_COLUMNS) -> DataFrame:
-    """Every row whose non-NULL key occurs on two or more rows."""
-    keys = duplicate_keys(claims, key).filter(F.col(key).isNotNull()).select(key)
-    return claims.join(keys, on=key, how="left_semi").select(
-        *[net_claim().alias(c) if c == "net_claim" else F.col(c) for c in columns]
-    )
+def _split_hot_keys(claims: DataFrame, counts: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key holds more than ``hot_rows`` rows, and all other rows.
+
+    The hot key set is small by construction and is broadcast, so the split
+    itself moves no rows.
+    """
+    hot = bounded_broadcast(counts.filter(F.col(key).isNotNull() & (F.col("claim_rows") > hot_rows)).select(key))
+    return claims.join(hot, on=key, how="left_semi"), claims.join(hot, on=key, how="left_anti")
+
+
+def _cold_duplicate_keys(counts: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    return counts.filter(
+        F.col(key).isNotNull() & (F.col("claim_rows") > 1) & (F.col("claim_rows") <= hot_rows)
+    ).select(key)
 
 
-def _flag_duplicates(claims: DataFrame, key: str = "policy_id") -> DataFrame:
+def duplicate_rows(
+    claims: DataFrame, key: str = "policy_id", columns: Sequence[str] = ISSUE_COLUMNS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Every row whose non-NULL key occurs on two or more rows.
+
+    Rows of hot keys are duplicates by definition and pass straight through;
+    the other rows are semi-joined to the remaining duplicate keys.
+    """
+    counts = claims.groupBy(key).agg(F.count(F.lit(1)).alias("claim_rows"))
+    hot_part, rest = _split_hot_keys(claims, counts, key, hot_rows)
+    matched = hot_part.unionByName(rest.join(_cold_duplicate_keys(counts, key, hot_rows), on=key, how="left_semi"))
+    return matched.select(*[net_claim().alias(c) if c == "net_claim" else F.col(c) for c in columns])
+
+
+def _flag_duplicates(claims: DataFrame, key: str = "policy_id", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Append ``_dup``: TRUE on rows whose non-NULL key occurs on two or more rows."""
-    keys = duplicate_keys(claims, key).filter(F.col(key).isNotNull()).select(F.col(key).alias("_dupkey"))
-    return (
-        claims.join(keys, on=claims[key] == keys["_dupkey"], how="left")
+    counts = claims.groupBy(key).agg(F.count(F.lit(1)).alias("claim_rows"))
+    hot_part, rest = _split_hot_keys(claims, counts, key, hot_rows)
+    cold = _cold_duplicate_keys(counts, key, hot_rows).select(F.col(key).alias("_dupkey"))
+    flagged = (
+        rest.join(cold, on=rest[key] == cold["_dupkey"], how="left")
         .withColumn("_dup", F.col("_dupkey").isNotNull())
         .drop("_dupkey")
     )
+    return hot_part.withColumn("_dup", F.lit(True)).unionByName(flagged)
 
 
 def quality_report(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
@@ -123,19 +155,23 @@ def nulls_report(claims: DataFrame, columns: Sequence[str] = presets.REQUIRED_CO
     return counts.unpivot([], [F.col(f"null_{c}").cast("bigint") for c in columns], "rule", "violations")
 
 
-def _rule_names(claims: DataFrame, allowed: Sequence[str], with_duplicates: bool) -> tuple[DataFrame, Column]:
+def _rule_names(
+    claims: DataFrame, allowed: Sequence[str], with_duplicates: bool, hot_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, Column]:
     """Claims with an array column of the names of the rules each row breaks."""
     rules = row_rules(allowed)
-    df = _flag_duplicates(claims) if with_duplicates else claims
+    df = _flag_duplicates(claims, hot_rows=hot_rows) if with_duplicates else claims
     names = [F.when(pred, F.lit(name)) for name, pred in rules]
     if with_duplicates:
         names.insert(6, F.when(F.col("_dup"), F.lit(DUPLICATE_RULE)))
     return df, F.filter(F.array(*names), lambda x: x.isNotNull())
 
 
-def violation_rows(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
+def violation_rows(
+    claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_STATUSES, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """One row per (rule, claims row) violation, every rule including duplicate_policy_id."""
-    df, names = _rule_names(claims, allowed, with_duplicates=True)
+    df, names = _rule_names(claims, allowed, with_duplicates=True, hot_rows=hot_rows)
     return df.select(
         F.explode(names).alias("rule"),
         "claim_id",
@@ -150,13 +186,18 @@ def violation_rows(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_S
     )
 
 
-def issue_samples(claims: DataFrame, n: int = presets.PREVIEW_ROWS, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
+def issue_samples(
+    claims: DataFrame,
+    n: int = presets.PREVIEW_ROWS,
+    allowed: Sequence[str] = presets.ALLOWED_STATUSES,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """Up to ``n`` violating rows per rule, those with the smallest claim_id.
 
     The per-rule limit is planned as a partial top-n in every task before the
     shuffle, so a rule broken by most rows still moves only n rows per task.
     """
-    df, names = _rule_names(claims, allowed, with_duplicates=True)
+    df, names = _rule_names(claims, allowed, with_duplicates=True, hot_rows=hot_rows)
     exploded = df.select(F.explode(names).alias("rule"), *[c for c in ISSUE_COLUMNS if c != "net_claim"])
     w = Window.partitionBy("rule").orderBy(F.col("claim_id").asc())
     return (

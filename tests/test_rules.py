@@ -106,3 +106,18 @@ def test_results_survive_repartitioning(spark):
     a = sorted(quality.quality_report(claims).collect())
     b = sorted(quality.quality_report(claims.repartition(7, F.col("claim_id"))).collect())
     assert a == b
+
+
+def test_hot_key_split_gives_the_same_rows(spark, data_dir):
+    from lossrun.sources.tables import read_claims
+
+    claims = read_claims(spark, f"{data_dir}/odd")
+    cold = sorted(map(tuple, quality.duplicate_rows(claims).collect()), key=str)
+    hot = sorted(map(tuple, quality.duplicate_rows(claims, hot_rows=50).collect()), key=str)
+    assert cold == hot
+    a = sorted(map(tuple, quality.violation_rows(claims).collect()), key=str)
+    b = sorted(map(tuple, quality.violation_rows(claims, hot_rows=50).collect()), key=str)
+    assert a == b
+    s1 = sorted(map(tuple, quality.issue_samples(claims).collect()), key=str)
+    s2 = sorted(map(tuple, quality.issue_samples(claims, hot_rows=3).collect()), key=str)
+    assert s1 == s2
