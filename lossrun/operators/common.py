@@ -24,6 +24,47 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Keys holding more rows than this are matched by broadcast rather than by a
+# shuffle join, so no task receives all the rows of a hot key.  There are at
+# most (rows / HOT_KEY_ROWS) such keys.
+HOT_KEY_ROWS = 1_000_000
+
+
+def attach_key_summary(
+    df: DataFrame,
+    summary: DataFrame,
+    key: str,
+    rows_col: str,
+    null_safe: bool = False,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Left-join a one-row-per-key ``summary`` of ``df`` back to every row of ``df``.
+
+    ``rows_col`` is the summary's count of ``df`` rows per key.  A summary
+    within the broadcast bound is broadcast.  A larger one is split: the few
+    hot keys (more than ``hot_rows`` rows) are joined by broadcast, and only
+    the rows of other keys are shuffled for a sort-merge join, so no task
+    ever receives a hot key's rows.  With ``null_safe`` a NULL key matches
+    the summary's NULL row.
+    """
+    s = summary.withColumnRenamed(key, "_skey")
+
+    def on(left: DataFrame, right: DataFrame) -> Column:
+        return left[key].eqNullSafe(right["_skey"]) if null_safe else left[key] == right["_skey"]
+
+    if s.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        small = F.broadcast(s)
+        return df.join(small, on(df, small), "left").drop("_skey")
+    hot = F.broadcast(s.filter(F.col(rows_col) > hot_rows))
+    hot_part = df.join(hot, on(df, hot), "inner").drop("_skey")
+    hot_keys = F.broadcast(s.filter(F.col(rows_col) > hot_rows).select("_skey"))
+    rest = df.join(hot_keys, on(df, hot_keys), "left_anti")
+    cold = s.filter(F.col(rows_col) <= hot_rows)
+    rest_part = rest.join(cold, on(rest, cold), "left").drop("_skey")
+    return hot_part.unionByName(rest_part)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition matching equal keys, NULL matching NULL."""
     cond = None

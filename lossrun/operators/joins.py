@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import net_claim
-from lossrun.operators.common import bounded_broadcast
+from lossrun.operators.common import attach_key_summary, bounded_broadcast
 
 
 def with_rates(claims: DataFrame, rates: DataFrame, how: str = "left") -> DataFrame:
@@ -103,9 +103,11 @@ def self_join_pair_counts(claims: DataFrame) -> DataFrame:
 def summary_join(claims: DataFrame) -> DataFrame:
     """Every claim with its type's total_net_claim and avg_claim; NULL types get NULLs."""
     summary = claims.groupBy("policy_type").agg(
-        F.sum(net_claim()).alias("total_net_claim"), F.avg("claim_amount").alias("avg_claim")
+        F.sum(net_claim()).alias("total_net_claim"),
+        F.avg("claim_amount").alias("avg_claim"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    return claims.join(bounded_broadcast(summary), on="policy_type", how="left").select(
+    return attach_key_summary(claims, summary, "policy_type", "_rows").select(
         "claim_id", "policy_type", "claim_amount", "total_net_claim", "avg_claim"
     )
 

@@ -19,15 +19,10 @@ from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import net_claim
-from lossrun.operators.common import bounded_broadcast
+from lossrun.operators.common import HOT_KEY_ROWS, bounded_broadcast
 
 DUPLICATE_RULE = "duplicate_policy_id"
 
-# Keys holding more rows than this are matched by broadcast rather than by a
-# shuffle join, so no task receives all the rows of a hot key.  There are at
-# most (rows / HOT_KEY_ROWS) such keys.
-HOT_KEY_ROWS = 1_000_000
-
 # Columns shown for rows that break a rule.
 ISSUE_COLUMNS = (
     "claim_id",

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossrun.operators.common import bounded_broadcast
+from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary
 
 _B, _PN, _PK = "_wbucket", "_wkey_null", "_wkey"
 # Largest number of distinct partition keys for which the offsets table is broadcast.
@@ -184,28 +184,33 @@ def ordered_metrics(
 
 
 def partition_totals(df: DataFrame, partition: str, value: str) -> DataFrame:
-    """Per value of ``partition`` (NULL its own group): sum, non-NULL count and mean of ``value``."""
+    """Per value of ``partition`` (NULL its own group): sum, non-NULL count, mean and rows of ``value``."""
     v = F.col(value).cast("double")
     return df.groupBy(partition).agg(
         F.sum(v).alias("partition_sum"),
         F.count(v).alias("partition_count"),
         F.avg(v).alias("partition_avg"),
+        F.count(F.lit(1)).alias("partition_rows"),
     )
 
 
-def with_partition_totals(df: DataFrame, partition: str, value: str, null_safe: bool = True) -> DataFrame:
-    """Append partition_sum, partition_count and partition_avg of ``value`` to every row.
+def with_partition_totals(
+    df: DataFrame,
+    partition: str,
+    value: str,
+    null_safe: bool = True,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Append partition_sum, partition_count, partition_avg and partition_rows of ``value`` to every row.
 
     With ``null_safe`` rows of NULL ``partition`` get the totals of the NULL
-    group; otherwise they get NULLs.  The totals have one row per key and are
-    broadcast after a size check, so the fact rows are never shuffled.
+    group; otherwise they get NULLs.  The totals have one row per key and
+    are broadcast after a size check; past the bound, hot keys are still
+    matched by broadcast and only other rows are shuffled.
     """
-    totals = bounded_broadcast(partition_totals(df, partition, value).withColumnRenamed(partition, "_tkey"))
-    if null_safe:
-        cond = df[partition].eqNullSafe(totals["_tkey"])
-    else:
-        cond = df[partition] == totals["_tkey"]
-    return df.join(totals, on=cond, how="left").drop("_tkey")
+    totals = partition_totals(df, partition, value)
+    return attach_key_summary(df, totals, partition, "partition_rows", null_safe, max_broadcast_rows, hot_rows)
 
 
 def top_k_per_partition(df: DataFrame, partition: str, order: str, tie: str, k: int, descending: bool = True) -> DataFrame:

@@ -96,14 +96,13 @@ def test_offsets_joined_without_broadcast_when_keys_are_many(spark, monkeypatch)
     assert _rows(got) == _rows(_brute(df))
 
 
-def test_partition_totals_without_broadcast(spark, monkeypatch):
-    import lossrun.operators.common as common_module
-
+@pytest.mark.parametrize("null_safe", [True, False])
+@pytest.mark.parametrize("hot_rows", [1_000_000, 100])
+def test_partition_totals_without_broadcast(spark, null_safe, hot_rows):
     df = _data(spark, 5)
-    want = sorted(with_partition_totals(df, "kind", "amount").collect(), key=str)
-    monkeypatch.setattr(common_module.bounded_broadcast, "__defaults__", (1,))
-    plan = with_partition_totals(df, "kind", "amount")
-    assert sorted(plan.collect(), key=str) == want
+    want = sorted(with_partition_totals(df, "kind", "amount", null_safe).collect(), key=str)
+    split = with_partition_totals(df, "kind", "amount", null_safe, max_broadcast_rows=1, hot_rows=hot_rows)
+    assert sorted(split.collect(), key=str) == want
 
 
 def test_default_buckets_survive_adaptive_coalescing(spark):
