@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.claims import claim_category, net_claim, policy_status
 from lossrun.operators.common import bounded_broadcast
+from lossrun.operators.joins import lookup_join
 
 
 def net_by_type(claims: DataFrame, key: str = "policy_type") -> DataFrame:
@@ -93,9 +94,7 @@ def handler_workload(claims: DataFrame, handlers: DataFrame, key: str = "policy_
 
 def unrated_claims(claims: DataFrame, rates: DataFrame, key: str = "policy_type") -> DataFrame:
     """Claims whose policy type has no rate row (NULL and misspelled types included)."""
-    return claims.join(bounded_broadcast(rates.select(key)), on=key, how="left_anti").select(
-        "claim_id", key, "claim_amount"
-    )
+    return lookup_join(claims, rates.select(key), key, "left_anti").select("claim_id", key, "claim_amount")
 
 
 def policy_concentration(claims: DataFrame, k: int = 10, key: str = "policy_id") -> DataFrame:

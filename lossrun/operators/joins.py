@@ -1,9 +1,9 @@
 """Lookup enrichment and the demonstration joins of the claims job.
 
 Lookups are small reference tables; each is broadcast after its row count
-is checked (see :func:`bounded_broadcast`), so the fact table is never
-shuffled for enrichment, and a lookup that grows past the bound falls back
-to a shuffle join.  Keys match exactly and NULL matches nothing.  Lookup
+is checked, so the fact table is never shuffled for enrichment.  A lookup
+that grows past the bound is joined with a hot-key split (see
+:func:`lookup_join`), so a dominant policy type never lands in one task.  Keys match exactly and NULL matches nothing.  Lookup
 keys are not de-duplicated: a key present twice multiplies its claims, as
 the source data demands, so money must never be totalled over enriched rows.
 """
@@ -15,12 +15,42 @@ from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import net_claim
-from lossrun.operators.common import attach_key_summary, bounded_broadcast
+from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary, bounded_broadcast
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join ``lookup`` to ``df`` on ``key`` (``inner``, ``left``, ``left_semi`` or ``left_anti``).
+
+    Every lookup repeat is kept, so repeated keys multiply rows in inner
+    and left joins.
+
+    A lookup within the broadcast bound is broadcast.  A larger one is
+    joined in two parts: rows of ``df`` whose key is hot (more than
+    ``hot_rows`` rows) meet a broadcast of the lookup rows of those few
+    keys, and only the other rows are shuffled, so a dominant key never
+    lands whole in one task.
+    """
+    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return df.join(F.broadcast(lookup), on=key, how=how)
+    hot_keys = bounded_broadcast(
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(key)
+    )
+    hot_lookup = bounded_broadcast(lookup.join(hot_keys, on=key, how="left_semi"))
+    hot_part = df.join(hot_keys, on=key, how="left_semi").join(hot_lookup, on=key, how=how)
+    rest = df.join(hot_keys, on=key, how="left_anti").join(lookup, on=key, how=how)
+    return hot_part.unionByName(rest)
 
 
 def with_rates(claims: DataFrame, rates: DataFrame, how: str = "left") -> DataFrame:
     """Claims joined to conformed rates on policy_type (``inner`` or ``left``)."""
-    return claims.join(bounded_broadcast(rates), on="policy_type", how=how)
+    return lookup_join(claims, rates, "policy_type", how)
 
 
 def rate_join(claims: DataFrame, rates: DataFrame, how: str = "left") -> DataFrame:
@@ -32,7 +62,7 @@ def multi_join(
     claims: DataFrame, rates: DataFrame, handlers: DataFrame, handler_key: str = presets.HANDLER_JOIN_KEY
 ) -> DataFrame:
     """Two successive left joins: rates on policy_type, then handlers on the handler key."""
-    joined = with_rates(claims, rates, "left").join(bounded_broadcast(handlers), on=handler_key, how="left")
+    joined = lookup_join(with_rates(claims, rates, "left"), handlers, handler_key, "left")
     return joined.select("claim_id", "policy_type", "claim_amount", "rate_factor", "handler_name")
 
 
@@ -57,10 +87,8 @@ def enrich(
         F.col(status_key),
         *[F.col(c).alias(f"status_{c}" if c in base.columns or c in ("rate_factor", "handler_name") else c) for c in status_cols],
     )
-    out = (
-        base.join(bounded_broadcast(rates), on="policy_type", how="left")
-        .join(bounded_broadcast(handlers), on=handler_key, how="left")
-        .join(bounded_broadcast(renamed), on=status_key, how="left")
+    out = lookup_join(
+        lookup_join(lookup_join(base, rates, "policy_type"), handlers, handler_key), renamed, status_key
     )
     extra = [c for c in renamed.columns if c != status_key]
     return out.select(*base.columns, "rate_factor", "handler_name", *extra)

@@ -79,3 +79,27 @@ def test_export_replaces_earlier_output(spark, scratch):
     assert not os.path.exists(f"{scratch}/none")
     p = export.export_pivot(spark, pivot.status_pivot(statuses), scratch)
     assert p.count() == 2 and os.path.isdir(f"{scratch}/pivot")
+
+
+def test_lookup_join_split_matches_broadcast(spark, data_dir):
+    from lossrun.operators.joins import lookup_join
+    from lossrun.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_dir}/odd")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, lookup_join(t.claims, t.rates, "policy_type", how).collect()), key=str)
+        for hot_rows in (1_000_000, 500):
+            got = lookup_join(t.claims, t.rates, "policy_type", how, max_broadcast_rows=1, hot_rows=hot_rows)
+            assert sorted(map(tuple, got.collect()), key=str) == want
+
+
+def test_unrated_claims_split_matches(spark, data_dir, monkeypatch):
+    import lossrun.operators.joins as joins_module
+    from lossrun.operators import aggregates
+    from lossrun.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_dir}/odd")
+    want = sorted(map(tuple, aggregates.unrated_claims(t.claims, t.rates).collect()), key=str)
+    monkeypatch.setattr(joins_module.lookup_join, "__defaults__", ("left", 1, 500))
+    got = sorted(map(tuple, aggregates.unrated_claims(t.claims, t.rates).collect()), key=str)
+    assert got == want and len(want) > 0
