@@ -39,6 +39,9 @@ def lookup_join(
     """
     if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return df.join(F.broadcast(lookup), on=key, how=how)
+    if df.isStreaming:
+        # A micro-batch is bounded; its stream-static join needs no key statistics.
+        return df.join(lookup, on=key, how=how)
     hot_keys = bounded_broadcast(
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(key)
     )
