@@ -24,7 +24,7 @@ from lossrun.plans import quality as quality_plans
 from lossrun.plans import windows as window_plans
 from lossrun.session import work_folder
 from lossrun.sources import export
-from lossrun.sources.tables import ClaimTables, load_tables
+from lossrun.sources.tables import HANDLERS, RATES, STATUSES, ClaimTables, load_tables
 
 STAGES = ("basic", "window", "udf", "quality", "profile", "joins", "pivot", "export")
 
@@ -117,9 +117,17 @@ def run_summary(
     output_root: str | None = None,
     allowed: Sequence[str] = presets.ALLOWED_STATUSES,
     persist_claims: bool = True,
+    handler_key: str = presets.HANDLER_JOIN_KEY,
+    status_key: str = presets.STATUS_JOIN_KEY,
+    lookup_names: tuple[str, str, str] = (RATES, HANDLERS, STATUSES),
 ) -> DataFrame:
-    """Read the tables under ``root``, run the chosen stages and report each output's row count."""
-    return run_tables(spark, load_tables(spark, root), stages, output_root, allowed, persist_claims)
+    """Read the tables under ``root``, run the chosen stages and report each output's row count.
+
+    ``handler_key`` and ``status_key`` name the join keys of the handler and
+    status lookups; ``lookup_names`` the rate, handler and status tables.
+    """
+    tables = load_tables(spark, root, handler_key, status_key, lookup_names)
+    return run_tables(spark, tables, stages, output_root, allowed, persist_claims)
 
 
 def _count(stage: str, output: str, sql: str) -> str:

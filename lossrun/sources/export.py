@@ -8,6 +8,8 @@ large result through one task defeats the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 JOINED_DIR = "joined"
@@ -19,17 +21,26 @@ def export_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing what the folder held."""
+def write_parquet(df: DataFrame, path: str, single_file: bool = False, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` to ``path`` as Parquet, replacing what the folder held.
+
+    ``partition_by`` lays the files out in one folder per value of those
+    columns, so later reads that filter on them skip whole folders.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").parquet(path)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
-def export_enriched(spark: SparkSession, enriched: DataFrame, root: str, single_file: bool = False) -> DataFrame:
-    """Write enriched claims to ROOT/joined and return the rows read back."""
+def export_enriched(
+    spark: SparkSession, enriched: DataFrame, root: str, single_file: bool = False, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write enriched claims to ROOT/joined and return the rows read back, columns in their original order."""
     path = export_path(root, JOINED_DIR)
-    write_parquet(enriched, path, single_file)
-    return spark.read.schema(enriched.schema).parquet(path)
+    write_parquet(enriched, path, single_file, partition_by)
+    return spark.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
 
 
 def export_pivot(spark: SparkSession, pivot: DataFrame | None, root: str, single_file: bool = False) -> DataFrame | None:

@@ -103,3 +103,13 @@ def test_unrated_claims_split_matches(spark, data_dir, monkeypatch):
     monkeypatch.setattr(joins_module.lookup_join, "__defaults__", ("left", 1, 500))
     got = sorted(map(tuple, aggregates.unrated_claims(t.claims, t.rates).collect()), key=str)
     assert got == want and len(want) > 0
+
+
+def test_partitioned_export_reads_back_whole(spark, scratch):
+    claims = claims_frame(spark)
+    rates, handlers, statuses = _lookups(spark)
+    e = joins.enrich(claims, rates, handlers, statuses)
+    back = export.export_enriched(spark, e, scratch, partition_by=["policy_type"])
+    assert back.columns == e.columns
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, e.collect()), key=str)
+    assert any(name.startswith("policy_type=") for name in os.listdir(f"{scratch}/joined"))

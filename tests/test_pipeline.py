@@ -86,3 +86,19 @@ def test_claims_from_other_sources_get_the_declared_schema(spark):
     assert out.first().customer_name is None and out.first().claim_amount == 10.0
     with pytest.raises(SchemaError, match="premium"):
         to_claims_schema(src.drop("premium"))
+
+
+def test_custom_lookup_names_and_keys(spark, scratch):
+    root = write_tables(spark, f"{scratch}/tables")
+    spark.read.parquet(f"{root}/policy_rates.parquet").write.parquet(f"{root}/rates_v2.parquet")
+    out = pipeline.run_summary(
+        spark,
+        root,
+        stages=["basic"],
+        lookup_names=("rates_v2", "claim_handlers", "claim_statuses"),
+        handler_key="policy_type",
+        status_key="claim_status",
+    )
+    assert out.count() == 3
+    with pytest.raises(SchemaError, match="region"):
+        pipeline.run_summary(spark, root, stages=["basic"], handler_key="region")
