@@ -52,7 +52,7 @@ def ordered_metrics(
     Rows are ordered by ``order`` (NULLs last) and then ``tie`` ascending.
     Added columns:
 
-    - ``row_num``: 1-based position in that order;
+    - ``row_num``: 1-based position in that order (BIGINT, as are the ranks);
     - ``rank``: 1 + rows with a strictly earlier ``order`` value (``tie`` never
       breaks ties; NULLs tie with each other);
     - ``dense_rank``: 1 + distinct earlier ``order`` values;
@@ -162,12 +162,12 @@ def ordered_metrics(
     cont = F.col("_cont")
     out = j.select(
         *[F.col(f"`{c}`") for c in df.columns],
-        (F.col("_row_off") + F.col("_lrow")).cast("int").alias("row_num"),
+        (F.col("_row_off") + F.col("_lrow")).cast("bigint").alias("row_num"),
         F.when(cont & (F.col("_lrank") == 1), F.col("_prev_start"))
         .otherwise(F.col("_row_off") + F.col("_lrank"))
-        .cast("int")
+        .cast("bigint")
         .alias("rank"),
-        (F.col("_dense_off") + F.col("_ldense") - cont.cast("int")).cast("int").alias("dense_rank"),
+        (F.col("_dense_off") + F.col("_ldense") - cont.cast("int")).cast("bigint").alias("dense_rank"),
         F.when(F.col("_lrow") == 1, F.when(F.col("_has_prev"), F.col("_prev_last")))
         .otherwise(F.col("_llag"))
         .alias("previous_value"),

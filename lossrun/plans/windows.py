@@ -1,6 +1,8 @@
 """Per-policy-type window measures of claimed amounts.
 
 Order within a type: claim_amount descending with NULLs last, then claim_id.
+Positions and ranks are reported as INT, so one policy type may hold at most
+2^31 - 1 claim rows; beyond that the cast fails rather than wraps.
 Ordered measures come from the range-bucketed :func:`ordered_metrics`;
 order-free ones (totals, means) from an aggregate joined back.
 """
@@ -32,7 +34,7 @@ FROM claims
 
 def row_number(spark: SparkSession, root: str) -> DataFrame:
     """Position 1..n of each claim within its type, largest claim first."""
-    return _metrics(spark, root).select(TIE, KEY, AMOUNT, "row_num")
+    return _metrics(spark, root).select(TIE, KEY, AMOUNT, F.col("row_num").cast("int"))
 
 
 RANK_SQL = f"""
@@ -42,7 +44,7 @@ SELECT claim_id, policy_type, claim_amount, CAST(RANK() OVER ({_PEER_SQL}) AS IN
 
 def rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank by amount within the type; ties share a rank and leave gaps."""
-    return _metrics(spark, root).select(TIE, KEY, AMOUNT, "rank")
+    return _metrics(spark, root).select(TIE, KEY, AMOUNT, F.col("rank").cast("int"))
 
 
 DENSE_RANK_SQL = f"""
@@ -53,7 +55,7 @@ FROM claims
 
 def dense_rank(spark: SparkSession, root: str) -> DataFrame:
     """Dense rank by amount within the type; ties share a rank without gaps."""
-    return _metrics(spark, root).select(TIE, KEY, AMOUNT, "dense_rank")
+    return _metrics(spark, root).select(TIE, KEY, AMOUNT, F.col("dense_rank").cast("int"))
 
 
 LAG_SQL = f"""
@@ -141,7 +143,12 @@ FROM claims
 def combined(spark: SparkSession, root: str) -> DataFrame:
     """Row number, rank and previous amount in one result."""
     return _metrics(spark, root).select(
-        TIE, KEY, AMOUNT, "row_num", "rank", F.col("previous_value").alias("previous_claim")
+        TIE,
+        KEY,
+        AMOUNT,
+        F.col("row_num").cast("int"),
+        F.col("rank").cast("int"),
+        F.col("previous_value").alias("previous_claim"),
     )
 
 
@@ -168,9 +175,9 @@ def window_metrics_of(claims: DataFrame) -> DataFrame:
         TIE,
         KEY,
         AMOUNT,
-        "row_num",
-        "rank",
-        "dense_rank",
+        F.col("row_num").cast("int"),
+        F.col("rank").cast("int"),
+        F.col("dense_rank").cast("int"),
         F.col("previous_value").alias("previous_claim"),
         F.col("next_value").alias("next_claim"),
         "partition_sum",
