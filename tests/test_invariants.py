@@ -68,3 +68,15 @@ def test_window_partition_totals_agree(spark, root):
 def test_rule_filters_reach_the_scan(spark, root):
     plan = quality.negative_claims(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(claim_amount), LessThan(claim_amount,0.0)]" in plan
+
+
+def test_window_jobs_never_window_by_type_alone(spark, root):
+    """No window runs over a whole policy type: a type's rows never meet in one task."""
+    import re
+
+    for job in (windows.window_metrics, windows.row_number, windows.average, windows.partition_sum):
+        df = job(spark, root)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"windowspecdefinition\(policy_type#", plan), job.__name__
+        assert "_wbucket" in plan or "HashAggregate" in plan
