@@ -246,3 +246,43 @@ def late_arrivals_by_type(claims: DataFrame, lateness_days: int = 7, key: str =
         F.col("late_rows").cast("bigint"),
         F.when(F.col("_timed") > 0, F.col("late_rows") / F.col("_timed")).alias("late_share"),
     )
+
+
+def holder_key(name: str | Column = "customer_name") -> Column:
+    """A key under which spellings of one holder meet.
+
+    Blanks are trimmed and runs of blanks collapsed; the ICU collation
+    ``UNICODE_CI`` then compares case-insensitively and treats composed and
+    decomposed Unicode forms as equal, so grouping needs no Python.
+    """
+    c = F.col(name) if isinstance(name, str) else name
+    return F.collate(F.regexp_replace(F.trim(c), r"\s+", " "), "UNICODE_CI")
+
+
+def holder_name_variants(claims: DataFrame, name: str = "customer_name") -> DataFrame:
+    """Holders written in more than one way: the first spelling in binary order, spellings and rows.
+
+    One row per holder key with two or more exact spellings: holder (the
+    smallest spelling), spellings (distinct exact spellings), claim_rows
+    and policies (distinct non-NULL policy ids).  NULL names are left out.
+    """
+    keyed = claims.filter(F.col(name).isNotNull()).select(
+        holder_key(name).alias("_holder"), F.col(name).alias("_name"), "policy_id"
+    )
+    per_spelling = keyed.groupBy("_holder", "_name").agg(F.count(F.lit(1)).alias("_rows"))
+    per_holder = per_spelling.groupBy("_holder").agg(
+        F.min("_name").alias("holder"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_rows").alias("claim_rows"),
+    )
+    policies = keyed.groupBy("_holder").agg(F.count_distinct("policy_id").alias("policies"))
+    return (
+        per_holder.filter(F.col("spellings") > 1)
+        .join(policies, on="_holder", how="left")
+        .select(
+            F.col("holder").cast("string").alias("holder"),
+            F.col("spellings").cast("bigint"),
+            F.col("claim_rows").cast("bigint"),
+            F.col("policies").cast("bigint"),
+        )
+    )

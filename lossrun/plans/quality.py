@@ -210,3 +210,8 @@ GROUP BY policy_type
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per policy type: rows, rows without report time, rows loaded more than 7 days late, late share."""
     return quality.late_arrivals_by_type(read_claims(spark, root))
+
+
+def name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Policy holders written in more than one way (case, blanks or Unicode form)."""
+    return quality.holder_name_variants(read_claims(spark, root))
