@@ -1,6 +1,6 @@
 """Lookup enrichment and the demonstration joins of the claims job.
 
-Lookups are small reference tables; each is broadcast after its row count
+Lookups are small tables; each is broadcast after its row count
 is checked, so the fact table is never shuffled for enrichment.  A lookup
 that grows past the bound is joined with a hot-key split (see
 :func:`lookup_join`), so a dominant policy type never lands in one task.  Keys match exactly and NULL matches nothing.  Lookup
