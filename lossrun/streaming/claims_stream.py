@@ -199,3 +199,8 @@ DAILY_TOTALS_SCHEMA = (
 def read_daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """The current daily totals."""
     return spark.read.schema(DAILY_TOTALS_SCHEMA).parquet(totals_dir)
+
+
+def read_late_rows(spark: SparkSession, late_dir: str) -> DataFrame:
+    """Every row set aside as late so far, with the claims schema (committed files only)."""
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(late_dir)

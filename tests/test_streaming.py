@@ -63,7 +63,7 @@ def test_daily_totals_set_late_rows_aside(spark, scratch):
     assert totals[(dt.date(2024, 1, 1), "Auto")].claim_rows == 5
     assert totals[(dt.date(2024, 3, 1), "Auto")].claim_rows == 1  # claim 12 is late
     assert totals[(dt.date(2024, 3, 1), "Auto")].total_claim_amount == 700.0
-    late = spark.read.parquet(f"{scratch}/late").select("claim_id").collect()
+    late = cs.read_late_rows(spark, f"{scratch}/late").select("claim_id").collect()
     assert sorted(r.claim_id for r in late) == [12, 13, 13]
 
 
