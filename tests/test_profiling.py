@@ -125,3 +125,23 @@ def test_quartiles_by_type_within_rank_error(spark, data_dir):
                 continue
             ranks = [i + 1 for i, v in enumerate(s) if v == q]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n, (key, p)
+
+
+def test_numeric_summary_on_real_tables_by_brute_force(spark, data_dir):
+    from lossrun.plans import profile
+
+    root = f"{data_dir}/odd"
+    got = {r.column_name: r for r in profile.numeric_summary(spark, root).collect()}
+    rows = profile.profiled_claims(spark, root).collect()
+    assert list(got) == ["claim_id", "policy_id", "claim_amount", "recovery_amount", "premium", "reported_net_claim", "net_claim"]
+    for name, stats in got.items():
+        vals = sorted(float(r[name]) for r in rows if r[name] is not None)
+        n = len(vals)
+        assert stats["count"] == n and stats["min"] == vals[0] and stats["max"] == vals[-1]
+        mean = math.fsum(vals) / n
+        assert math.isclose(stats.mean, mean, rel_tol=1e-9)
+        var = math.fsum((v - mean) ** 2 for v in vals) / (n - 1)
+        assert math.isclose(stats.stddev, math.sqrt(var), rel_tol=1e-9)
+        for p, q in [(0.25, stats.p25), (0.5, stats.p50), (0.75, stats.p75)]:
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n, (name, p)
