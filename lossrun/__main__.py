@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rates-table", default=RATES, help="name of the rates table under ROOT")
     parser.add_argument("--handlers-table", default=HANDLERS, help="name of the handlers table under ROOT")
     parser.add_argument("--statuses-table", default=STATUSES, help="name of the statuses table under ROOT")
+    parser.add_argument("--concurrent-jobs", type=int, default=4, help="outputs computed at the same time")
     args = parser.parse_args(argv)
     spark = build_session()
     stages = [s.strip() for s in args.stages.split(",") if s.strip()]
@@ -47,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         args.handler_key,
         args.status_key,
         (args.rates_table, args.handlers_table, args.statuses_table),
+        args.concurrent_jobs,
     )
     report.show(len(STAGES) * 6, truncate=False)
 

@@ -10,7 +10,8 @@ the output's row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from lossrun.sources.tables import HANDLERS, RATES, STATUSES, ClaimTables, load_
 STAGES = ("basic", "window", "udf", "quality", "profile", "joins", "pivot", "export")
 
 
-def stage_outputs(
+def stage_jobs(
     spark: SparkSession,
     tables: ClaimTables,
     stages: Sequence[str] = STAGES,
@@ -37,49 +38,70 @@ def stage_outputs(
     allowed: Sequence[str] = presets.ALLOWED_STATUSES,
     sample_rows: int = presets.PREVIEW_ROWS,
     top_n: int = presets.TOP_VALUE_COUNT,
-):
-    """Yield (stage, output name, DataFrame) for every output of the chosen stages.
+) -> list[tuple[str, str, Callable[[], DataFrame]]]:
+    """(stage, output name, job) for every output of the chosen stages.
 
-    ``tables.claims`` should already carry ``net_claim``.  Export outputs are
-    written when they are yielded and come back as the rows read back.
+    Each job builds its output when called; export jobs write their folder
+    and return the rows read back.  ``tables.claims`` should already carry
+    ``net_claim``.  Unknown stage names fail here, before any job runs.
     """
     unknown = [s for s in stages if s not in STAGES]
     if unknown:
         raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}")
     base = tables.claims
     chosen = set(stages)
-    if "basic" in chosen:
-        yield "basic", "agg_net_by_type", aggregates.net_by_type(base)
-        yield "basic", "agg_sql_by_type", aggregates.sql_summary_by_type(spark, base)
-        yield "basic", "agg_total_premium", aggregates.total_premium(base)
-    if "window" in chosen:
-        yield "window", "claim_window_metrics", window_plans.window_metrics_of(base)
-    if "udf" in chosen:
-        yield "udf", "claims_scored", with_scores(base)
-    if "quality" in chosen:
-        yield "quality", "dq_report", quality.quality_report(base, allowed)
-        yield "quality", "dq_samples", quality.issue_samples(base, sample_rows, allowed)
-    if "profile" in chosen:
-        yield "profile", "profile_row_count", profiling.row_count(base)
-        yield "profile", "profile_schema", profiling.schema_rows(base)
-        yield "profile", "profile_nulls", profiling.null_counts(base)
-        yield "profile", "profile_distinct", profiling.distinct_counts(base)
-        yield "profile", "profile_numeric", profiling.numeric_summary(base)
-        yield "profile", "profile_top_values", profiling.top_values(base, n=top_n)
-    enriched = None
-    status_table = None
-    if "joins" in chosen or "export" in chosen:
-        enriched = joins.enrich(base, tables.rates, tables.handlers, tables.statuses, tables.handler_key, tables.status_key)
-    if "pivot" in chosen or "export" in chosen:
-        status_table = pivot.status_pivot(tables.statuses, tables.status_key)
-    if "joins" in chosen:
-        yield "joins", "join_enrich", enriched
-    if "pivot" in chosen:
-        yield "pivot", "pivot_status", status_table
-    if "export" in chosen:
-        root = output_root or work_folder(spark, "exports", "claims_job")
-        yield "export", "export_enriched_claims", export.export_enriched(spark, enriched, root)
-        yield "export", "export_status_pivot", export.export_pivot(spark, status_table, root)
+
+    def enriched() -> DataFrame:
+        return joins.enrich(base, tables.rates, tables.handlers, tables.statuses, tables.handler_key, tables.status_key)
+
+    def status_table() -> DataFrame:
+        return pivot.status_pivot(tables.statuses, tables.status_key)
+
+    def root() -> str:
+        return output_root or work_folder(spark, "exports", "claims_job")
+
+    catalog = {
+        "basic": [
+            ("agg_net_by_type", lambda: aggregates.net_by_type(base)),
+            ("agg_sql_by_type", lambda: aggregates.sql_summary_by_type(spark, base)),
+            ("agg_total_premium", lambda: aggregates.total_premium(base)),
+        ],
+        "window": [("claim_window_metrics", lambda: window_plans.window_metrics_of(base))],
+        "udf": [("claims_scored", lambda: with_scores(base))],
+        "quality": [
+            ("dq_report", lambda: quality.quality_report(base, allowed)),
+            ("dq_samples", lambda: quality.issue_samples(base, sample_rows, allowed)),
+        ],
+        "profile": [
+            ("profile_row_count", lambda: profiling.row_count(base)),
+            ("profile_schema", lambda: profiling.schema_rows(base)),
+            ("profile_nulls", lambda: profiling.null_counts(base)),
+            ("profile_distinct", lambda: profiling.distinct_counts(base)),
+            ("profile_numeric", lambda: profiling.numeric_summary(base)),
+            ("profile_top_values", lambda: profiling.top_values(base, n=top_n)),
+        ],
+        "joins": [("join_enrich", enriched)],
+        "pivot": [("pivot_status", status_table)],
+        "export": [
+            ("export_enriched_claims", lambda: export.export_enriched(spark, enriched(), root())),
+            ("export_status_pivot", lambda: export.export_pivot(spark, status_table(), root())),
+        ],
+    }
+    return [(stage, name, job) for stage in STAGES if stage in chosen for name, job in catalog[stage]]
+
+
+def stage_outputs(
+    spark: SparkSession,
+    tables: ClaimTables,
+    stages: Sequence[str] = STAGES,
+    output_root: str | None = None,
+    allowed: Sequence[str] = presets.ALLOWED_STATUSES,
+    sample_rows: int = presets.PREVIEW_ROWS,
+    top_n: int = presets.TOP_VALUE_COUNT,
+):
+    """Yield (stage, output name, DataFrame) for every output of the chosen stages, in stage order."""
+    for stage, name, job in stage_jobs(spark, tables, stages, output_root, allowed, sample_rows, top_n):
+        yield stage, name, job()
 
 
 def run_tables(
@@ -89,6 +111,7 @@ def run_tables(
     output_root: str | None = None,
     allowed: Sequence[str] = presets.ALLOWED_STATUSES,
     persist_claims: bool = True,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Run the chosen stages over conformed tables; one row per output with its row count.
 
@@ -97,16 +120,21 @@ def run_tables(
     disk for the duration of the run, so the source is scanned once; without
     it every output re-reads only the columns it needs, which is cheaper
     when the fact table is far larger than the cluster's storage for cache.
+    Outputs are independent, so up to ``concurrent_jobs`` of them are
+    submitted at once and the scheduler overlaps their stages.
     """
     base = with_net_claim(tables.claims)
+    jobs = stage_jobs(spark, tables._replace(claims=base), stages, output_root, allowed)
     if persist_claims:
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
+        # Fill the cache with one scan before the concurrent jobs read it.
+        base.persist(StorageLevel.MEMORY_AND_DISK).count()
     try:
-        shared = tables._replace(claims=base)
-        rows = [(stage, name, df.count()) for stage, name, df in stage_outputs(spark, shared, stages, output_root, allowed)]
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+            counts = list(pool.map(lambda job: job[2]().count(), jobs))
     finally:
         if persist_claims:
             base.unpersist()
+    rows = [(stage, name, n) for (stage, name, _), n in zip(jobs, counts)]
     return spark.createDataFrame(rows, "stage STRING, output STRING, row_count BIGINT")
 
 
@@ -120,6 +148,7 @@ def run_summary(
     handler_key: str = presets.HANDLER_JOIN_KEY,
     status_key: str = presets.STATUS_JOIN_KEY,
     lookup_names: tuple[str, str, str] = (RATES, HANDLERS, STATUSES),
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Read the tables under ``root``, run the chosen stages and report each output's row count.
 
@@ -127,7 +156,7 @@ def run_summary(
     status lookups; ``lookup_names`` the rate, handler and status tables.
     """
     tables = load_tables(spark, root, handler_key, status_key, lookup_names)
-    return run_tables(spark, tables, stages, output_root, allowed, persist_claims)
+    return run_tables(spark, tables, stages, output_root, allowed, persist_claims, concurrent_jobs)
 
 
 def _count(stage: str, output: str, sql: str) -> str:
