@@ -134,6 +134,10 @@ def quality_report(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_S
     """Thirteen rows (rule, violations), zeros included.
 
     ``duplicate_policy_id`` counts key groups (NULL one group), the others rows.
+    The twelve row rules are one global aggregate; the duplicate groups are a
+    second aggregate over a scan of ``policy_id`` alone, which shuffles two
+    columns per partial row instead of carrying twelve rule counts through
+    the grouping by policy.
     """
     rules = row_rules(allowed)
     counts = claims.agg(*[F.count_if(pred).alias(name) for name, pred in rules])

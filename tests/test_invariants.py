@@ -80,3 +80,12 @@ def test_window_jobs_never_window_by_type_alone(spark, root):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"windowspecdefinition\(policy_type#", plan), job.__name__
         assert "_wbucket" in plan or "HashAggregate" in plan
+
+
+def test_row_rules_take_one_scan(spark, root):
+    plan = quality.by_type(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    report = quality.report(spark, root)._jdf.queryExecution().executedPlan().toString()
+    # The duplicate-group count adds one scan that reads policy_id alone.
+    assert report.count("FileScan parquet") == 2
+    assert "FileScan parquet [policy_id" in report
