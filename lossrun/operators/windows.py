@@ -13,9 +13,9 @@ cluster.  :func:`ordered_metrics` keeps every task bounded instead:
 3. A small table with one row per (bucket, partition key) carries counts,
    sums, first and last values; windows over it give each bucket's offsets.
    It has at most buckets + distinct keys rows.
-4. Joining the offsets back on the bucket keys (the rows are already
-   partitioned by them, so this needs no further shuffle of the big side)
-   turns local measures into partition-wide ones.
+4. Joining the offsets back on the bucket keys turns local measures into
+   partition-wide ones; the rows are already partitioned and sorted by
+   those keys, so only the small offsets table moves.
 
 Measures that need no order (partition totals and means) are a two-phase
 aggregate joined back with a checked broadcast.
@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary
 
 _B, _PN, _PK = "_wbucket", "_wkey_null", "_wkey"
-# Largest number of distinct partition keys for which the offsets table is broadcast.
-MAX_BROADCAST_KEYS = 100_000
 _SEG = [_B, _PN, _PK]
 
 
@@ -152,12 +150,10 @@ def ordered_metrics(
         F.col("_n").alias("_bn"),
     )
 
-    # 4. Local measures plus offsets.  The offsets have at most buckets + keys
-    # rows; they are broadcast when the key count is checked to be bounded,
-    # otherwise they are shuffled to the big side's existing partitioning.
-    n_keys = df.select(partition).distinct().limit(MAX_BROADCAST_KEYS + 1).count()
-    if n_keys <= MAX_BROADCAST_KEYS:
-        offsets = F.broadcast(offsets)
+    # 4. Local measures plus offsets.  The rows are already hash-partitioned
+    # and sorted by the segment keys, so a sort-merge join moves only the
+    # offsets table (at most buckets + keys rows); adaptive execution turns it
+    # into a broadcast when the offsets prove small at run time.
     j = local.join(offsets, on=_SEG, how="inner")
     cont = F.col("_cont")
     out = j.select(

@@ -87,13 +87,19 @@ def test_top_k_plans_partial_limit(spark):
     assert all(v == 3 for v in counts.values())
 
 
-def test_offsets_joined_without_broadcast_when_keys_are_many(spark, monkeypatch):
-    import lossrun.operators.windows as windows_module
-
-    monkeypatch.setattr(windows_module, "MAX_BROADCAST_KEYS", 1)
-    df = _data(spark, 11)
-    got = ordered_metrics(df, "kind", "amount", "id", buckets=9)
-    assert _rows(got) == _rows(_brute(df))
+def test_offsets_join_keeps_the_rows_in_place(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = _data(spark, 11)
+        got = ordered_metrics(df, "kind", "amount", "id", buckets=9)
+        assert _rows(got) == _rows(_brute(df))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        # By bucket keys: the rows once, the narrow statistics branch once and
+        # the small offsets table once; the rows are not shuffled again for the join.
+        assert plan.count("Exchange hashpartitioning(_wbucket") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
 @pytest.mark.parametrize("null_safe", [True, False])
