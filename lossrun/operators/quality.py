@@ -270,23 +270,22 @@ def holder_name_variants(claims: DataFrame, name: str = "customer_name") -> Data
     smallest spelling), spellings (distinct exact spellings), claim_rows
     and policies (distinct non-NULL policy ids).  NULL names are left out.
     """
-    keyed = claims.filter(F.col(name).isNotNull()).select(
-        holder_key(name).alias("_holder"), F.col(name).alias("_name"), "policy_id"
+    # Exact (name, policy) pairs first: a cheap binary aggregate that shrinks
+    # the rows before the collation key, which costs more per value, is built.
+    pairs = (
+        claims.filter(F.col(name).isNotNull())
+        .groupBy(F.col(name).alias("_name"), "policy_id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    per_spelling = keyed.groupBy("_holder", "_name").agg(F.count(F.lit(1)).alias("_rows"))
-    per_holder = per_spelling.groupBy("_holder").agg(
+    per_holder = pairs.groupBy(holder_key("_name").alias("_holder")).agg(
         F.min("_name").alias("holder"),
-        F.count(F.lit(1)).alias("spellings"),
+        F.count_distinct("_name").alias("spellings"),
         F.sum("_rows").alias("claim_rows"),
+        F.count_distinct("policy_id").alias("policies"),
     )
-    policies = keyed.groupBy("_holder").agg(F.count_distinct("policy_id").alias("policies"))
-    return (
-        per_holder.filter(F.col("spellings") > 1)
-        .join(policies, on="_holder", how="left")
-        .select(
-            F.col("holder").cast("string").alias("holder"),
-            F.col("spellings").cast("bigint"),
-            F.col("claim_rows").cast("bigint"),
-            F.col("policies").cast("bigint"),
-        )
+    return per_holder.filter(F.col("spellings") > 1).select(
+        F.col("holder").cast("string").alias("holder"),
+        F.col("spellings").cast("bigint"),
+        F.col("claim_rows").cast("bigint"),
+        F.col("policies").cast("bigint"),
     )
