@@ -10,6 +10,7 @@ work is spread over balanced range buckets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -157,36 +158,105 @@ def numeric_summary(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return one.select(F.inline(F.array(*structs)))
 
 
-def exact_quartiles(df: DataFrame, fractions: Sequence[float] = presets.QUARTILES) -> DataFrame:
+def _quantiles_by_counting(long: DataFrame, fractions: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Exact quantiles of (column_name, value) rows: counts per distinct value plus a running sum."""
+    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    cum = ordered_metrics(counted, "column_name", "value", "value", descending=False, sum_col="n")
+    targets = [F.ceil(F.col("partition_sum") * F.lit(p)) for p in fractions]
+    return cum.groupBy("column_name").agg(
+        F.first("partition_sum").cast("bigint").alias("count"),
+        *[F.min(F.when(F.col("running_sum") >= t, F.col("value"))).alias(n) for t, n in zip(targets, names)],
+    )
+
+
+def exact_quartiles(
+    df: DataFrame, fractions: Sequence[float] = presets.QUARTILES, accuracy: int = 100_000
+) -> DataFrame:
     """One row per numeric column: column_name, count and exact quantiles (no interpolation).
 
-    The p-quantile is the smallest value v with at least p * n values <= v.
-    Values are first counted per (column, distinct value); a range-bucketed
-    running sum of those counts then locates each quantile without sorting
-    any column inside a single task.
+    The p-quantile is the smallest value v with at least ceil(p * n) values
+    <= v.  Sorting whole columns is avoided in two passes:
+
+    1. one aggregate gives each column's count and approximate quantiles at
+       p - 2/accuracy and p + 2/accuracy, whose ranks bracket the exact
+       answer (``percentile_approx`` errs by at most n/accuracy ranks);
+    2. a second aggregate counts the values below each bracket, and only the
+       values inside it (about 4 n/accuracy per quantile) are counted per
+       distinct value and ranked with the range-bucketed running sum.
+
+    If a bracket ever fails to contain its answer, the column falls back to
+    ranking all of its distinct values.
     """
     cols = numeric_columns(df)
     names = [f"p{int(round(p * 100))}" for p in fractions]
+    schema = "column_name STRING, count BIGINT, " + ", ".join(f"{n} DOUBLE" for n in names)
+    spark = df.sparkSession
     if not cols:
-        schema = "column_name STRING, count BIGINT, " + ", ".join(f"{n} DOUBLE" for n in names)
-        return df.sparkSession.createDataFrame([], schema)
-    long = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in cols]).unpivot(
-        [], cols, "column_name", "value"
-    ).filter(F.col("value").isNotNull())
-    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    cum = ordered_metrics(counted, "column_name", "value", "value", descending=False, sum_col="n")
-    targets = [F.ceil(F.col("partition_sum") * F.lit(p)) for p in fractions]
-    picked = cum.groupBy("column_name").agg(
-        F.first("partition_sum").cast("bigint").alias("count"),
-        *[F.min(F.when(F.col("running_sum") >= t, F.col("value"))).alias(n) for t, n in zip(targets, names)],
+        return spark.createDataFrame([], schema)
+    values = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in cols])
+    margin = 2.0 / accuracy
+    probes = sorted({min(max(p + d, 0.0), 1.0) for p in fractions for d in (-margin, margin)})
+    first = values.agg(
+        *[F.count(F.col(_q(c))).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.percentile_approx(F.col(_q(c)), probes, accuracy).alias(f"a{i}") for i, c in enumerate(cols)],
+    ).first()
+    brackets = []  # (column index, fraction index, target rank, lo, hi)
+    for i, _ in enumerate(cols):
+        n = first[f"n{i}"]
+        if not n:
+            continue
+        approx = dict(zip(probes, first[f"a{i}"]))
+        for j, p in enumerate(fractions):
+            lo = approx[min(max(p - margin, 0.0), 1.0)]
+            hi = approx[min(max(p + margin, 0.0), 1.0)]
+            brackets.append((i, j, math.ceil(p * n), lo, hi))
+    below = {}
+    if brackets:
+        row = values.agg(
+            *[F.count_if(F.col(_q(cols[i])) < F.lit(lo)).alias(f"b{i}_{j}") for i, j, _, lo, _ in brackets]
+        ).first()
+        below = {(i, j): row[f"b{i}_{j}"] for i, j, *_ in brackets}
+    # Candidate values: rows inside a bracket, tagged with that bracket.
+    tags = [
+        F.when((F.col(_q(cols[i])) >= F.lit(lo)) & (F.col(_q(cols[i])) <= F.lit(hi)), F.lit(f"{i}_{j}"))
+        for i, j, _, lo, hi in brackets
+    ]
+    candidates = (
+        values.select(F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("bracket"), *cols)
+        if tags
+        else spark.createDataFrame([], "bracket STRING, " + ", ".join(f"`{c}` DOUBLE" for c in cols))
     )
-    # Columns with no non-NULL value still get a row, with count 0 and NULL quantiles.
-    all_cols = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name STRING, _pos INT")
-    return (
-        all_cols.join(picked, on="column_name", how="left")
-        .orderBy("_pos")
-        .select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), *names)
+    value_of = F.coalesce(*[F.when(F.col("bracket").startswith(f"{i}_"), F.col(_q(c))) for i, c in enumerate(cols)])
+    counted = candidates.groupBy("bracket", value_of.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    cum = ordered_metrics(counted, "bracket", "value", "value", descending=False, sum_col="n")
+    need = spark.createDataFrame(
+        [(f"{i}_{j}", t - below[(i, j)]) for i, j, t, *_ in brackets] or [("", 0)], "bracket STRING, need BIGINT"
     )
+    found = {
+        r.bracket: r.value
+        for r in cum.join(need, on="bracket")
+        .filter((F.col("need") > 0) & (F.col("running_sum") >= F.col("need")))
+        .groupBy("bracket")
+        .agg(F.min("value").alias("value"))
+        .collect()
+    }
+    results, missed = {}, set()
+    for i, j, *_ in brackets:
+        key = f"{i}_{j}"
+        if key in found:
+            results[(i, j)] = found[key]
+        else:
+            missed.add(i)
+    if missed:
+        long = values.select(*[cols[i] for i in sorted(missed)]).unpivot(
+            [], [cols[i] for i in sorted(missed)], "column_name", "value"
+        ).filter(F.col("value").isNotNull())
+        for r in _quantiles_by_counting(long, fractions, names).collect():
+            i = cols.index(r.column_name)
+            for j, name in enumerate(names):
+                results[(i, j)] = r[name]
+    rows = [(c, first[f"n{i}"], *[results.get((i, j)) for j in range(len(fractions))]) for i, c in enumerate(cols)]
+    return spark.createDataFrame(rows, schema)
 
 
 def top_values(

@@ -145,3 +145,19 @@ def test_numeric_summary_on_real_tables_by_brute_force(spark, data_dir):
         for p, q in [(0.25, stats.p25), (0.5, stats.p50), (0.75, stats.p75)]:
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n, (name, p)
+
+
+def test_exact_quartiles_recover_from_missed_brackets(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice([None, 3.0, rnd.random() * 50]), rnd.randint(0, 9)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "x DOUBLE, y INT")
+    want = {r.column_name: tuple(r) for r in profiling.exact_quartiles(df).collect()}
+    # Brackets that hold no answer force every column onto the full ranking.
+    monkeypatch.setattr(profiling.F, "percentile_approx", lambda col, ps, acc: F.array(*[F.lit(-1e9)] * len(ps)))
+    got = {r.column_name: tuple(r) for r in profiling.exact_quartiles(df).collect()}
+    assert got == want
+    for i, name in enumerate(["x", "y"]):
+        vals = [r[i] for r in rows if r[i] is not None]
+        assert want[name][2:] == tuple(_exact_quantile(vals, p) for p in (0.25, 0.5, 0.75))
