@@ -169,8 +169,16 @@ def _quantiles_by_counting(long: DataFrame, fractions: Sequence[float], names: S
     )
 
 
+# Columns with at most this many non-NULL values rank all their distinct values;
+# larger ones rank only the values inside approximate brackets.
+BRACKET_ABOVE_ROWS = 10_000_000
+
+
 def exact_quartiles(
-    df: DataFrame, fractions: Sequence[float] = presets.QUARTILES, accuracy: int = 100_000
+    df: DataFrame,
+    fractions: Sequence[float] = presets.QUARTILES,
+    accuracy: int = 100_000,
+    bracket_above: int = BRACKET_ABOVE_ROWS,
 ) -> DataFrame:
     """One row per numeric column: column_name, count and exact quantiles (no interpolation).
 
@@ -185,7 +193,9 @@ def exact_quartiles(
        distinct value and ranked with the range-bucketed running sum.
 
     If a bracket ever fails to contain its answer, the column falls back to
-    ranking all of its distinct values.
+    ranking all of its distinct values.  Columns with at most
+    ``bracket_above`` values skip the brackets: ranking them whole is a
+    small shuffle, cheaper than the two extra passes.
     """
     cols = numeric_columns(df)
     names = [f"p{int(round(p * 100))}" for p in fractions]
@@ -194,17 +204,18 @@ def exact_quartiles(
     if not cols:
         return spark.createDataFrame([], schema)
     values = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in cols])
+    counts = values.agg(*[F.count(F.col(_q(c))).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    large = [i for i in range(len(cols)) if counts[f"n{i}"] > bracket_above]
     margin = 2.0 / accuracy
     probes = sorted({min(max(p + d, 0.0), 1.0) for p in fractions for d in (-margin, margin)})
-    first = values.agg(
-        *[F.count(F.col(_q(c))).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.percentile_approx(F.col(_q(c)), probes, accuracy).alias(f"a{i}") for i, c in enumerate(cols)],
-    ).first()
+    first = (
+        values.agg(*[F.percentile_approx(F.col(_q(cols[i])), probes, accuracy).alias(f"a{i}") for i in large]).first()
+        if large
+        else None
+    )
     brackets = []  # (column index, fraction index, target rank, lo, hi)
-    for i, _ in enumerate(cols):
-        n = first[f"n{i}"]
-        if not n:
-            continue
+    for i in large:
+        n = counts[f"n{i}"]
         approx = dict(zip(probes, first[f"a{i}"]))
         for j, p in enumerate(fractions):
             lo = approx[min(max(p - margin, 0.0), 1.0)]
@@ -240,7 +251,8 @@ def exact_quartiles(
         .agg(F.min("value").alias("value"))
         .collect()
     }
-    results, missed = {}, set()
+    results = {}
+    missed = {i for i in range(len(cols)) if counts[f"n{i}"] and i not in large}
     for i, j, *_ in brackets:
         key = f"{i}_{j}"
         if key in found:
@@ -255,7 +267,7 @@ def exact_quartiles(
             i = cols.index(r.column_name)
             for j, name in enumerate(names):
                 results[(i, j)] = r[name]
-    rows = [(c, first[f"n{i}"], *[results.get((i, j)) for j in range(len(fractions))]) for i, c in enumerate(cols)]
+    rows = [(c, counts[f"n{i}"], *[results.get((i, j)) for j in range(len(fractions))]) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, schema)
 
 
