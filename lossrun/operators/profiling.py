@@ -169,6 +169,34 @@ def _quantiles_by_counting(long: DataFrame, fractions: Sequence[float], names: S
     )
 
 
+def _bracketed_answers(spark, values: DataFrame, cols: Sequence[str], brackets: list, below: dict) -> dict:
+    """For each bracket key 'i_j', the smallest value whose running count reaches the bracket's target.
+
+    ``brackets`` holds (column index, fraction index, target rank, lo, hi);
+    ``below`` the number of values under each bracket's lower end.
+    """
+    # Candidate values: rows inside a bracket, tagged with that bracket.
+    tags = [
+        F.when((F.col(_q(cols[i])) >= F.lit(lo)) & (F.col(_q(cols[i])) <= F.lit(hi)), F.lit(f"{i}_{j}"))
+        for i, j, _, lo, hi in brackets
+    ]
+    candidates = values.select(F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("bracket"), *cols)
+    value_of = F.coalesce(*[F.when(F.col("bracket").startswith(f"{i}_"), F.col(_q(c))) for i, c in enumerate(cols)])
+    counted = candidates.groupBy("bracket", value_of.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    cum = ordered_metrics(counted, "bracket", "value", "value", descending=False, sum_col="n")
+    need = spark.createDataFrame(
+        [(f"{i}_{j}", t - below[(i, j)]) for i, j, t, *_ in brackets], "bracket STRING, need BIGINT"
+    )
+    return {
+        r.bracket: r.value
+        for r in cum.join(need, on="bracket")
+        .filter((F.col("need") > 0) & (F.col("running_sum") >= F.col("need")))
+        .groupBy("bracket")
+        .agg(F.min("value").alias("value"))
+        .collect()
+    }
+
+
 # Columns with at most this many non-NULL values rank all their distinct values;
 # larger ones rank only the values inside approximate brackets.
 BRACKET_ABOVE_ROWS = 10_000_000
@@ -227,30 +255,7 @@ def exact_quartiles(
             *[F.count_if(F.col(_q(cols[i])) < F.lit(lo)).alias(f"b{i}_{j}") for i, j, _, lo, _ in brackets]
         ).first()
         below = {(i, j): row[f"b{i}_{j}"] for i, j, *_ in brackets}
-    # Candidate values: rows inside a bracket, tagged with that bracket.
-    tags = [
-        F.when((F.col(_q(cols[i])) >= F.lit(lo)) & (F.col(_q(cols[i])) <= F.lit(hi)), F.lit(f"{i}_{j}"))
-        for i, j, _, lo, hi in brackets
-    ]
-    candidates = (
-        values.select(F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("bracket"), *cols)
-        if tags
-        else spark.createDataFrame([], "bracket STRING, " + ", ".join(f"`{c}` DOUBLE" for c in cols))
-    )
-    value_of = F.coalesce(*[F.when(F.col("bracket").startswith(f"{i}_"), F.col(_q(c))) for i, c in enumerate(cols)])
-    counted = candidates.groupBy("bracket", value_of.alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    cum = ordered_metrics(counted, "bracket", "value", "value", descending=False, sum_col="n")
-    need = spark.createDataFrame(
-        [(f"{i}_{j}", t - below[(i, j)]) for i, j, t, *_ in brackets] or [("", 0)], "bracket STRING, need BIGINT"
-    )
-    found = {
-        r.bracket: r.value
-        for r in cum.join(need, on="bracket")
-        .filter((F.col("need") > 0) & (F.col("running_sum") >= F.col("need")))
-        .groupBy("bracket")
-        .agg(F.min("value").alias("value"))
-        .collect()
-    }
+    found = _bracketed_answers(spark, values, cols, brackets, below) if brackets else {}
     results = {}
     missed = {i for i in range(len(cols)) if counts[f"n{i}"] and i not in large}
     for i, j, *_ in brackets:
