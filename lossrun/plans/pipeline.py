@@ -28,6 +28,10 @@ from lossrun.sources import export
 from lossrun.sources.tables import HANDLERS, RATES, STATUSES, ClaimTables, load_tables
 
 STAGES = ("basic", "window", "udf", "quality", "profile", "joins", "pivot", "export")
+# Submission order of the stages' outputs when they run concurrently: the
+# longest outputs (writes and fan-out joins) start first, so they do not
+# trail at the end of the run.
+SUBMIT_FIRST = ("export", "joins", "window", "udf", "quality", "profile", "pivot", "basic")
 
 
 def stage_jobs(
@@ -129,8 +133,10 @@ def run_tables(
         # Fill the cache with one scan before the concurrent jobs read it.
         base.persist(StorageLevel.MEMORY_AND_DISK).count()
     try:
+        order = sorted(range(len(jobs)), key=lambda k: SUBMIT_FIRST.index(jobs[k][0]))
         with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-            counts = list(pool.map(lambda job: job[2]().count(), jobs))
+            futures = {k: pool.submit(lambda job=jobs[k]: job[2]().count()) for k in order}
+            counts = [futures[k].result() for k in range(len(jobs))]
     finally:
         if persist_claims:
             base.unpersist()
