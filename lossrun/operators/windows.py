@@ -3,7 +3,8 @@
 Claims are windowed by policy type: a handful of partitions, one of which
 may hold a third of all rows.  A plain ``Window.partitionBy(type)`` runs each
 type in a single task, so its cost grows with the largest type, not with the
-cluster.  :func:`ordered_metrics` keeps every task bounded instead:
+cluster.  :func:`ordered_metrics` measures the largest partition first and,
+when it is too large for one task, keeps every task bounded instead:
 
 1. ``repartitionByRange`` on (partition key, order key, tie key) splits the
    sorted sequence into balanced buckets; a hot type, and even a hot run of
@@ -29,6 +30,9 @@ from pyspark.sql import functions as F
 from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary
 
 _B, _PN, _PK = "_wbucket", "_wkey_null", "_wkey"
+# Partitions with at most this many rows are windowed directly (one shuffle,
+# one task per partition); larger ones go through range buckets.
+PLAIN_WINDOW_MAX_ROWS = 20_000_000
 _SEG = [_B, _PN, _PK]
 
 
@@ -44,6 +48,7 @@ def ordered_metrics(
     descending: bool = True,
     sum_col: str | None = None,
     buckets: int | None = None,
+    plain_below: int | None = None,
 ) -> DataFrame:
     """Append window measures of ``order`` within each value of ``partition``.
 
@@ -65,7 +70,18 @@ def ordered_metrics(
     ``buckets`` fixes the number of range buckets; by default it follows
     ``spark.sql.shuffle.partitions``, which should be sized so one bucket of
     the (partition, order, tie) projection fits a task.
+
+    One grouped count first finds the largest partition.  When it holds at
+    most ``plain_below`` rows (default ``PLAIN_WINDOW_MAX_ROWS``; 0 always
+    buckets), every partition fits a task and plain windows (one shuffle)
+    are cheaper; otherwise the range-bucketed plan is used.
     """
+    if plain_below is None:
+        plain_below = PLAIN_WINDOW_MAX_ROWS
+    if plain_below > 0:
+        largest = df.groupBy(partition).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
+        if (largest or 0) <= plain_below:
+            return _plain_metrics(df, partition, order, tie, descending, sum_col)
     p, o, t = F.col(partition), F.col(order), F.col(tie)
     s = F.col(sum_col or order).cast("double")
     o_sort = _order(o, descending)
@@ -179,6 +195,30 @@ def ordered_metrics(
     return out
 
 
+def _plain_metrics(
+    df: DataFrame, partition: str, order: str, tie: str, descending: bool, sum_col: str | None
+) -> DataFrame:
+    """The measures of :func:`ordered_metrics` with plain windows, for partitions that fit a task."""
+    o = F.col(order)
+    s = F.col(sum_col or order).cast("double")
+    o_sort = _order(o, descending)
+    w_rows = Window.partitionBy(partition).orderBy(o_sort, F.col(tie).asc_nulls_last())
+    w_peer = Window.partitionBy(partition).orderBy(o_sort)
+    whole = Window.partitionBy(partition)
+    return df.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.row_number().over(w_rows).cast("bigint").alias("row_num"),
+        F.rank().over(w_peer).cast("bigint").alias("rank"),
+        F.dense_rank().over(w_peer).cast("bigint").alias("dense_rank"),
+        F.lag(o).over(w_rows).alias("previous_value"),
+        F.lead(o).over(w_rows).alias("next_value"),
+        F.sum(s).over(w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running_sum"),
+        F.sum(s).over(whole).alias("partition_sum"),
+        F.count(s).over(whole).cast("bigint").alias("partition_count"),
+        F.count(F.lit(1)).over(whole).cast("bigint").alias("partition_rows"),
+    )
+
+
 def partition_totals(df: DataFrame, partition: str, value: str) -> DataFrame:
     """Per value of ``partition`` (NULL its own group): sum, non-NULL count, mean and rows of ``value``."""
     v = F.col(value).cast("double")
