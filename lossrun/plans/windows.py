@@ -3,8 +3,9 @@
 Order within a type: claim_amount descending with NULLs last, then claim_id.
 Positions and ranks are reported as INT, so one policy type may hold at most
 2^31 - 1 claim rows; beyond that the cast fails rather than wraps.
-Ordered measures come from the range-bucketed :func:`ordered_metrics`;
-order-free ones (totals, means) from an aggregate joined back.
+Ordered measures come from :func:`ordered_metrics`, which windows small
+types directly and spreads large ones over range buckets; order-free ones
+(totals, means) come from an aggregate joined back.
 """
 
 from __future__ import annotations
