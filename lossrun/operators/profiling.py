@@ -265,9 +265,10 @@ def exact_quartiles(
         else:
             missed.add(i)
     if missed:
-        long = values.select(*[cols[i] for i in sorted(missed)]).unpivot(
-            [], [cols[i] for i in sorted(missed)], "column_name", "value"
-        ).filter(F.col("value").isNotNull())
+        chosen = [cols[i] for i in sorted(missed)]
+        long = values.unpivot([], [F.col(_q(c)).alias(c) for c in chosen], "column_name", "value").filter(
+            F.col("value").isNotNull()
+        )
         for r in _quantiles_by_counting(long, fractions, names).collect():
             i = cols.index(r.column_name)
             for j, name in enumerate(names):

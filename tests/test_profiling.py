@@ -174,3 +174,12 @@ def test_exact_quartiles_on_real_tables_both_ways(spark, data_dir):
     whole = sorted(map(tuple, profiling.exact_quartiles(df).collect()))
     bracketed = sorted(map(tuple, profiling.exact_quartiles(df, bracket_above=0, accuracy=1000).collect()))
     assert whole == bracketed
+
+
+def test_profiles_accept_awkward_column_names(spark):
+    df = spark.createDataFrame([(1.0, 2), (3.0, None), (None, 5)], "`amount.total` DOUBLE, `claim count` INT")
+    q = {r.column_name: r for r in profiling.exact_quartiles(df).collect()}
+    assert q["amount.total"].p50 == 1.0 and q["claim count"]["count"] == 2
+    assert {r.column_name for r in profiling.null_counts(df).collect()} == {"amount.total", "claim count"}
+    assert {r.column_name: r.distinct_count for r in profiling.distinct_counts(df).collect()} == {"amount.total": 2, "claim count": 2}
+    assert len(profiling.numeric_summary(df).collect()) == 2
