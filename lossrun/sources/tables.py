@@ -59,8 +59,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_claims(spark: SparkSession, root: str) -> DataFrame:
-    """The raw claims table with its declared schema."""
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(table_path(root, CLAIMS))
+    """The raw claims table, cast to its declared schema.
+
+    The stored types are read as they are and cast to the declared ones, so
+    a source keeping amounts as DECIMAL or ids as INT reads the same; casts
+    to an identical type are removed by the optimizer, so filters still
+    reach the Parquet scan.
+    """
+    return to_claims_schema(spark.read.parquet(table_path(root, CLAIMS)))
 
 
 def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:

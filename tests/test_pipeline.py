@@ -102,3 +102,19 @@ def test_custom_lookup_names_and_keys(spark, scratch):
     assert out.count() == 3
     with pytest.raises(SchemaError, match="region"):
         pipeline.run_summary(spark, root, stages=["basic"], handler_key="region")
+
+
+def test_claims_with_decimal_amounts_read_as_declared(spark, scratch):
+    from decimal import Decimal
+
+    from lossrun.sources.tables import CLAIMS_SCHEMA, read_claims
+
+    rows = [(1, 7, "AUTO", "c", Decimal("10.50"), Decimal("0.25"), Decimal("5.00"), "Approved")]
+    spark.createDataFrame(
+        rows,
+        "claim_id INT, policy_id INT, policy_type STRING, customer_name STRING, claim_amount DECIMAL(12,2), "
+        "recovery_amount DECIMAL(12,2), premium DECIMAL(12,2), claim_status STRING",
+    ).write.parquet(f"{scratch}/claims.parquet")
+    df = read_claims(spark, scratch)
+    assert [f.dataType for f in df.schema] == [f.dataType for f in CLAIMS_SCHEMA]
+    assert df.first().claim_amount == 10.5 and df.first().reported_at is None
