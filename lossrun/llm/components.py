@@ -1,0 +1,35 @@
+"""Connected components of a link table by repeated joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossrun.llm.tables import saved
+
+
+def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Tie each node's neighbours (larger ones, or the smaller ones and itself) to its smallest neighbour."""
+    both = links.union(links.select("b", "a")) if larger else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    kept = both.filter("b > a") if larger else both.union(both.select("a", "a").distinct())
+    return kept.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a != b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
+
+    Alternates between tying larger and smaller neighbours to the smallest one
+    until the links are stars, which takes a number of steps that grows with
+    the logarithm of the longest path.  Minima are combined before each
+    shuffle, so a node with very many links is no burden to one task.
+    """
+    links = saved(links.select("a", "b").filter("a != b").distinct(), "links")
+    before = None
+    while True:
+        links = saved(_towards_smallest(_towards_smallest(links, True), False), "links")
+        state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if state == before:
+            break
+        before = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
