@@ -18,14 +18,13 @@ class LinearChain:
         self.weights, self.moves = weights, moves
 
     @classmethod
-    def fit(cls, items: list[np.ndarray], labels: list[np.ndarray], steps: int = 250, rate: float = 0.1, penalty: float = 1e-3) -> LinearChain:
+    def fit(cls, items: list[np.ndarray], labels: list[np.ndarray], steps: int = 400, rate: float = 0.1, penalty: float = 1e-4) -> LinearChain:
         """Maximise the likelihood of ``labels`` given the features of ``items`` (one array a sequence)."""
         longest, width = max(map(len, items)), items[0].shape[1]
-        x = np.zeros((len(items), longest, width))
+        x = np.concatenate(items)
         y = np.zeros((len(items), longest, 2))
-        for s, (rows, marks) in enumerate(zip(items, labels, strict=True)):
-            x[s, : len(rows)] = rows
-            y[s, np.arange(len(rows)), marks] = 1
+        for s, marks in enumerate(labels):
+            y[s, np.arange(len(marks)), marks] = 1
         there = y.sum(axis=2) > 0
         seen_moves = np.einsum("sti,stj->ij", y[:, :-1], y[:, 1:])
         total = there.sum()
@@ -33,7 +32,8 @@ class LinearChain:
         first, second = np.zeros_like(params), np.zeros_like(params)
         for step in range(1, steps + 1):
             weights, moves = params[: 2 * width].reshape(width, 2), params[2 * width :].reshape(2, 2)
-            score = x @ weights
+            score = np.zeros_like(y)
+            score[there] = x @ weights
             ahead, back = np.empty_like(score), np.zeros_like(score)
             ahead[:, 0] = score[:, 0]
             for t in range(1, longest):
@@ -45,7 +45,7 @@ class LinearChain:
             norm = _log_sum(ahead[:, -1], 1)[:, None, None]
             each = np.exp(ahead + back - norm) * there[..., None]
             pairs = np.exp(ahead[:, :-1, :, None] + moves + (score + back)[:, 1:, None, :] - norm[..., None]) * there[:, 1:, None, None]
-            slope = np.concatenate([np.einsum("stf,sti->fi", x, y - each).ravel(), (seen_moves - pairs.sum(axis=(0, 1))).ravel()]) / total - penalty * params
+            slope = np.concatenate([(x.T @ (y - each)[there]).ravel(), (seen_moves - pairs.sum(axis=(0, 1))).ravel()]) / total - penalty * params
             first = 0.9 * first + 0.1 * slope
             second = 0.999 * second + 0.001 * slope**2
             params = params + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)

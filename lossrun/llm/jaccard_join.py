@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lossrun.llm.components import components
 from lossrun.llm.shingles import iter_word_hashes, mix, shingle_hashes
 from lossrun.llm.tables import read_table, saved
+from lossrun.operators.common import bounded_broadcast
 
 #: Documents link when 100 * shared shingles >= SIMILARITY * all shingles of the two.
 SIMILARITY = 80
@@ -203,6 +204,11 @@ def one_per_component(docs: DataFrame) -> DataFrame:
     Of repeated rows with that doc_id one stays, so an input without repeats
     loses only near duplicates.  Rows with a NULL doc_id stay.
     """
-    kept = similar_components(docs.select("doc_id", "text")).filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.join(kept, named["doc_id"] == kept["_kept"], "left_semi").unionByName(docs.filter("doc_id IS NULL"))
+    found = saved(similar_components(docs), "components")
+    others = bounded_broadcast(found.filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct())
+    docs = docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
+    repeated = saved(found.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    again = F.col("doc_id") == F.col("_id")
+    return docs.join(repeated, again, "left_anti").unionByName(docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lossrun.llm.tables import read_table
 
@@ -134,19 +135,20 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS, text_bytes: int = TR
     return LanguageModel(sample) if sample else None
 
 
-def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(shared, column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds ``_lang``, ``_share`` and ``_bits`` for the texts in ``column``; a column ``_text`` is dropped."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = pa.array(model.languages)
         for batch in batches:
-            texts = batch.column("_text").cast(pa.large_string()).fill_null("").cast(pa.large_binary()).to_pylist()
+            texts = batch.column(column).cast(pa.large_string()).fill_null("").cast(pa.large_binary()).to_pylist()
             bits = model.code_lengths(texts)
             best = bits.argmin(axis=1) if len(texts) else np.empty(0, int)
             least = bits[np.arange(len(texts)), best]
             share = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
             columns = [names.take(pa.array(best)), pa.array(share), pa.array(least / np.maximum(1, [len(t) for t in texts]))]
-            kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "_text"]
-            yield pa.RecordBatch.from_arrays(kept + columns, names=[n for n in batch.schema.names if n != "_text"] + ["_lang", "_share", "_bits"])
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["_text"] if column == "_text" else []).columns, *columns], names=[n for n in batch.schema.names if n != "_text"] + ["_lang", "_share", "_bits"])
 
     return score
 
@@ -164,7 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(_scorer(shared), f"doc_id {id_type}, _letters boolean, _lang string, _share double, _bits double")
+    scored = docs.mapInArrow(_scorer(shared, "_text"), f"doc_id {id_type}, _letters boolean, _lang string, _share double, _bits double")
     return scored.select(
         "doc_id",
         F.when(F.col("_letters"), F.col("_lang")).otherwise(UNDETERMINED).alias("lang_pred"),
@@ -193,5 +195,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """
     if model is None:
         return docs
-    fits = identify(docs, model).filter(F.col("bits_per_byte") < UNCODED_BITS).select(F.col("doc_id").alias("_fits")).distinct()
-    return docs.join(fits, docs["doc_id"].eqNullSafe(fits["_fits"]), "left_semi")
+    scored = T.StructType([*docs.schema, T.StructField("_lang", T.StringType()), T.StructField("_share", T.DoubleType()), T.StructField("_bits", T.DoubleType())])
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    return lettered.mapInArrow(_scorer(shared, "text"), scored).filter(F.col("_bits") < UNCODED_BITS).drop("_lang", "_share", "_bits")
