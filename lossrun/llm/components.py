@@ -10,10 +10,13 @@ from lossrun.llm.tables import saved
 
 def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's neighbours (larger ones, or the smaller ones and itself) to its smallest neighbour."""
-    both = links.union(links.select("b", "a")) if larger else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    kept = both.filter("b > a") if larger else both.union(both.select("a", "a").distinct())
-    return kept.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a != b").distinct()
+    if larger:
+        both = links.union(links.select("b", "a"))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        return both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    low = down.groupBy("a").agg(F.min("b").alias("low"))
+    return down.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     the logarithm of the longest path.  Minima are combined before each
     shuffle, so a node with very many links is no burden to one task.
     """
-    links = saved(links.select("a", "b").filter("a != b").distinct(), "links")
+    links = links.select("a", "b").filter("a != b")
     before = None
     while True:
         links = saved(_towards_smallest(_towards_smallest(links, True), False), "links")

@@ -30,7 +30,7 @@ from lossrun.operators.common import bounded_broadcast
 SIMILARITY = 80
 KEYS, ROWS = 32, 4
 #: Distinct shingle sets compared in one task at once; larger parts are divided.
-PART_SETS = 1024
+PART_SETS = 2048
 #: Sets of a divided part that each division is compared with.
 PIVOTS = 8
 #: Similar sets that share one column of the token-group matrix.
@@ -159,7 +159,8 @@ def similar_components(docs: DataFrame, part_sets: int = PART_SETS) -> DataFrame
     shared = shared.groupBy("n", "members", "first").agg(F.min("key").alias("key"))
     parts = saved(keyed.join(shared.select("key", "n"), "key"), "parts")
     ids = parts.select("id").distinct()
-    sets = saved(docs.join(ids, F.col("doc_id") == F.col("id")).dropDuplicates(["id"]).select("id", "text").mapInArrow(_token_sets, "id long, tokens binary"), "sets")
+    # These ids grow with the documents, so they are never broadcast.
+    sets = saved(docs.join(ids.hint("merge"), F.col("doc_id") == F.col("id")).dropDuplicates(["id"]).select("id", "text").mapInArrow(_token_sets, "id long, tokens binary"), "sets")
 
     cuts = F.ceil(F.col("n") / part_sets).cast("int")
     cut = F.pmod(F.xxhash64("id"), cuts)
