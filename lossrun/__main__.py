@@ -1,7 +1,7 @@
 """Run the claims job from the command line.
 
     python -m lossrun ROOT [--stages basic,quality,export] [--output DIR]
-                           [--allowed Approved,Pending,Rejected] [--no-persist]
+                           [--allowed Approved,Pending,Rejected] [--persist]
                            [--handler-key policy_type] [--status-key claim_status]
                            [--rates-table policy_rates] [--handlers-table claim_handlers]
                            [--statuses-table claim_statuses]
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--stages", default=",".join(STAGES), help="comma-separated stages to run")
     parser.add_argument("--output", default=None, help="export folder (default: under spark.checkpoint.dir)")
     parser.add_argument("--allowed", default=None, help="comma-separated allowed claim statuses")
-    parser.add_argument("--no-persist", action="store_true", help="re-read claims per output instead of caching")
+    parser.add_argument("--persist", action="store_true", help="cache claims for the run instead of re-reading them per output")
     parser.add_argument("--handler-key", default=presets.HANDLER_JOIN_KEY, help="join key of the handler lookup")
     parser.add_argument("--status-key", default=presets.STATUS_JOIN_KEY, help="join key of the status lookup")
     parser.add_argument("--rates-table", default=RATES, help="name of the rates table under ROOT")
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         stages,
         args.output,
         parse_allowed(args.allowed),
-        not args.no_persist,
+        args.persist,
         args.handler_key,
         args.status_key,
         (args.rates_table, args.handlers_table, args.statuses_table),

@@ -1,9 +1,7 @@
-"""Helpers shared by the operators: checked broadcasts and column unpivots."""
+"""Helpers shared by the operators: checked broadcasts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,22 +61,3 @@ def attach_key_summary(
     cold = s.filter(F.col(rows_col) <= hot_rows)
     rest_part = rest.join(cold, on(rest, cold), "left").drop("_skey")
     return hot_part.unionByName(rest_part)
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition matching equal keys, NULL matching NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def stack_columns(df: DataFrame, names: Sequence[str], name_col: str, value_col: str, value_type: str) -> DataFrame:
-    """Turn the listed columns of ``df`` into (name_col, value_col) rows, one per column and input row."""
-    return df.unpivot(
-        ids=[c for c in df.columns if c not in names],
-        values=[F.col(f"`{n}`").cast(value_type).alias(n) for n in names],
-        variableColumnName=name_col,
-        valueColumnName=value_col,
-    )

@@ -89,22 +89,16 @@ def conform_status(
 ) -> DataFrame:
     """policy_type, claim_status, status_description and amount.
 
-    The configured key is looked up under its own name first and then under
-    its aliases; the other canonical columns come from their alias lists and
+    The configured key is looked up under its own name and its aliases, all of
+    them exactly before any ignoring case; the other canonical columns come from their alias lists and
     are NULL when absent.
     """
     cols = statuses.columns
     found: dict[str, int | None] = {}
     for canonical in ("policy_type", "claim_status"):
-        idx = resolve_column(cols, [canonical], table)
-        if idx is None:
-            idx = resolve_column(cols, presets.STATUS_KEY_ALIASES.get(canonical, ()), table)
-        found[canonical] = idx
+        found[canonical] = resolve_column(cols, [canonical, *presets.STATUS_KEY_ALIASES.get(canonical, ())], table)
     if key not in found:
-        idx = resolve_column(cols, [key], table)
-        if idx is None:
-            idx = resolve_column(cols, presets.STATUS_KEY_ALIASES.get(key, ()), table)
-        found[key] = idx
+        found[key] = resolve_column(cols, [key, *presets.STATUS_KEY_ALIASES.get(key, ())], table)
     if found[key] is None:
         raise SchemaError(f"Join key {key!r} not found in {table} columns: {cols}")
     found["status_description"] = resolve_column(cols, presets.DESCRIPTION_ALIASES, table)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun import presets
@@ -33,18 +33,19 @@ def pivot_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in rows]
 
 
-def _fill(pivoted: DataFrame, row: str, values: Sequence) -> DataFrame:
-    names = ["null" if v is None else str(v) for v in values]
-    return pivoted.select(
-        F.col(row), *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).cast("double").alias(n) for n in names]
-    )
+def _cells(df: DataFrame, row: str, column: str, values: Sequence, amount: Column) -> DataFrame:
+    """One conditional sum per value, named by the value exactly.
+
+    The sums are named last and by position, so values that differ only in
+    case, and the text "null" beside NULL, stay apart.
+    """
+    sums = [F.coalesce(F.sum(F.when(F.col(column).eqNullSafe(F.lit(v)), amount)), F.lit(0.0)).alias(f"_cell{i}") for i, v in enumerate(values)]
+    return df.groupBy(row).agg(*sums or [F.lit(0).alias("_none")]).drop("_none").toDF(row, *["null" if v is None else str(v) for v in values])
 
 
 def sum_pivot(df: DataFrame, row: str, column: str, value: str, values: Sequence | None = None) -> DataFrame:
     """Sum of ``value`` by ``row`` and each value of ``column``; empty cells are 0."""
-    vals = list(values) if values is not None else pivot_values(df, column)
-    pivoted = df.groupBy(row).pivot(column, vals).agg(F.sum(F.col(value).cast("double")))
-    return _fill(pivoted, row, vals)
+    return _cells(df, row, column, list(values) if values is not None else pivot_values(df, column), F.col(value).cast("double"))
 
 
 def status_pivot(statuses: DataFrame, key: str = presets.STATUS_JOIN_KEY, values: Sequence | None = None) -> DataFrame:
@@ -55,11 +56,6 @@ def status_pivot(statuses: DataFrame, key: str = presets.STATUS_JOIN_KEY, values
 def claims_status_pivot(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
     """Net claim per policy type under each allowed status (exact match); other statuses enter no cell.
 
-    Written as one conditional aggregate per status, so every policy type
-    present in claims gets a row, and the plan is a single two-phase aggregate.
+    Every policy type present in claims gets a row.
     """
-    net = net_claim()
-    cells = claims.groupBy("policy_type").agg(
-        *[F.sum(F.when(F.col("claim_status") == F.lit(s), net)).alias(s) for s in allowed]
-    )
-    return _fill(cells, "policy_type", list(allowed))
+    return _cells(claims, "policy_type", "claim_status", list(allowed), net_claim())

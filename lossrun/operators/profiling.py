@@ -10,7 +10,6 @@ work is spread over balanced range buckets.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -169,112 +168,24 @@ def _quantiles_by_counting(long: DataFrame, fractions: Sequence[float], names: S
     )
 
 
-def _bracketed_answers(spark, values: DataFrame, cols: Sequence[str], brackets: list, below: dict) -> dict:
-    """For each bracket key 'i_j', the smallest value whose running count reaches the bracket's target.
-
-    ``brackets`` holds (column index, fraction index, target rank, lo, hi);
-    ``below`` the number of values under each bracket's lower end.
-    """
-    # Candidate values: rows inside a bracket, tagged with that bracket.
-    tags = [
-        F.when((F.col(_q(cols[i])) >= F.lit(lo)) & (F.col(_q(cols[i])) <= F.lit(hi)), F.lit(f"{i}_{j}"))
-        for i, j, _, lo, hi in brackets
-    ]
-    candidates = values.select(F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())).alias("bracket"), *cols)
-    value_of = F.coalesce(*[F.when(F.col("bracket").startswith(f"{i}_"), F.col(_q(c))) for i, c in enumerate(cols)])
-    counted = candidates.groupBy("bracket", value_of.alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    cum = ordered_metrics(counted, "bracket", "value", "value", descending=False, sum_col="n")
-    need = spark.createDataFrame(
-        [(f"{i}_{j}", t - below[(i, j)]) for i, j, t, *_ in brackets], "bracket STRING, need BIGINT"
-    )
-    return {
-        r.bracket: r.value
-        for r in cum.join(need, on="bracket")
-        .filter((F.col("need") > 0) & (F.col("running_sum") >= F.col("need")))
-        .groupBy("bracket")
-        .agg(F.min("value").alias("value"))
-        .collect()
-    }
-
-
-# Columns with at most this many non-NULL values rank all their distinct values;
-# larger ones rank only the values inside approximate brackets.
-BRACKET_ABOVE_ROWS = 10_000_000
-
-
-def exact_quartiles(
-    df: DataFrame,
-    fractions: Sequence[float] = presets.QUARTILES,
-    accuracy: int = 100_000,
-    bracket_above: int = BRACKET_ABOVE_ROWS,
-) -> DataFrame:
+def exact_quartiles(df: DataFrame, fractions: Sequence[float] = presets.QUARTILES) -> DataFrame:
     """One row per numeric column: column_name, count and exact quantiles (no interpolation).
 
     The p-quantile is the smallest value v with at least ceil(p * n) values
-    <= v.  Sorting whole columns is avoided in two passes:
-
-    1. one aggregate gives each column's count and approximate quantiles at
-       p - 2/accuracy and p + 2/accuracy, whose ranks bracket the exact
-       answer (``percentile_approx`` errs by at most n/accuracy ranks);
-    2. a second aggregate counts the values below each bracket, and only the
-       values inside it (about 4 n/accuracy per quantile) are counted per
-       distinct value and ranked with the range-bucketed running sum.
-
-    If a bracket ever fails to contain its answer, the column falls back to
-    ranking all of its distinct values.  Columns with at most
-    ``bracket_above`` values skip the brackets: ranking them whole is a
-    small shuffle, cheaper than the two extra passes.
+    <= v.  Values are counted before they are ranked, so a repeated value is
+    one row, and the running count is taken over bounded buckets.
     """
     cols = numeric_columns(df)
     names = [f"p{int(round(p * 100))}" for p in fractions]
-    schema = "column_name STRING, count BIGINT, " + ", ".join(f"{n} DOUBLE" for n in names)
     spark = df.sparkSession
+    every = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "place INT, name STRING")
     if not cols:
-        return spark.createDataFrame([], schema)
-    values = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in cols])
-    counts = values.agg(*[F.count(F.col(_q(c))).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    large = [i for i in range(len(cols)) if counts[f"n{i}"] > bracket_above]
-    margin = 2.0 / accuracy
-    probes = sorted({min(max(p + d, 0.0), 1.0) for p in fractions for d in (-margin, margin)})
-    first = (
-        values.agg(*[F.percentile_approx(F.col(_q(cols[i])), probes, accuracy).alias(f"a{i}") for i in large]).first()
-        if large
-        else None
-    )
-    brackets = []  # (column index, fraction index, target rank, lo, hi)
-    for i in large:
-        n = counts[f"n{i}"]
-        approx = dict(zip(probes, first[f"a{i}"]))
-        for j, p in enumerate(fractions):
-            lo = approx[min(max(p - margin, 0.0), 1.0)]
-            hi = approx[min(max(p + margin, 0.0), 1.0)]
-            brackets.append((i, j, math.ceil(p * n), lo, hi))
-    below = {}
-    if brackets:
-        row = values.agg(
-            *[F.count_if(F.col(_q(cols[i])) < F.lit(lo)).alias(f"b{i}_{j}") for i, j, _, lo, _ in brackets]
-        ).first()
-        below = {(i, j): row[f"b{i}_{j}"] for i, j, *_ in brackets}
-    found = _bracketed_answers(spark, values, cols, brackets, below) if brackets else {}
-    results = {}
-    missed = {i for i in range(len(cols)) if counts[f"n{i}"] and i not in large}
-    for i, j, *_ in brackets:
-        key = f"{i}_{j}"
-        if key in found:
-            results[(i, j)] = found[key]
-        else:
-            missed.add(i)
-    if missed:
-        chosen = [cols[i] for i in sorted(missed)]
-        long = values.unpivot([], [F.col(_q(c)).alias(c) for c in chosen], "column_name", "value").filter(
-            F.col("value").isNotNull()
-        )
-        for r in _quantiles_by_counting(long, fractions, names).collect():
-            i = cols.index(r.column_name)
-            for j, name in enumerate(names):
-                results[(i, j)] = r[name]
-    rows = [(c, counts[f"n{i}"], *[results.get((i, j)) for j in range(len(fractions))]) for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, schema)
+        return every.select(F.col("name").alias("column_name"), F.lit(0).cast("bigint").alias("count"), *[F.lit(None).cast("double").alias(n) for n in names])
+    values = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in cols]).unpivot([], [F.col(_q(c)) for c in cols], "column_name", "value")
+    found = _quantiles_by_counting(values.filter(F.col("value").isNotNull()), fractions, names)
+    # A column without values still gets its row.
+    rows = every.join(found, F.col("name") == F.col("column_name"), "left").orderBy("place")
+    return rows.select(F.col("name").alias("column_name"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *names)
 
 
 def top_values(

@@ -3,12 +3,13 @@
 Claims are windowed by policy type: a handful of partitions, one of which
 may hold a third of all rows.  A plain ``Window.partitionBy(type)`` runs each
 type in a single task, so its cost grows with the largest type, not with the
-cluster.  :func:`ordered_metrics` measures the largest partition first and,
-when it is too large for one task, keeps every task bounded instead:
+cluster.  :func:`ordered_metrics` keeps every task bounded instead:
 
-1. ``repartitionByRange`` on (partition key, order key, tie key) splits the
-   sorted sequence into balanced buckets; a hot type, and even a hot run of
-   equal amounts, spreads over many buckets.
+1. Limits along the sort order (partition key, order key, tie key) cut the
+   rows into buckets of similar size; a hot type, and even a hot run of equal
+   amounts, spreads over many buckets.  The limits are taken once from a
+   bounded sample, so a row's bucket depends on the row alone and is the same
+   wherever the plan computes it.
 2. Window functions run per (bucket, partition key) and give local row
    numbers, ranks, neighbours and running sums.
 3. A small table with one row per (bucket, partition key) carries counts,
@@ -24,15 +25,15 @@ aggregate joined back with a checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary
 
 _B, _PN, _PK = "_wbucket", "_wkey_null", "_wkey"
-# Partitions with at most this many rows are windowed directly (one shuffle,
-# one task per partition); larger ones go through range buckets.
-PLAIN_WINDOW_MAX_ROWS = 20_000_000
+# Rows that one bucket should hold, and sampled rows per bucket that set the limits.
+BUCKET_ROWS = 5_000_000
+SAMPLED_PER_BUCKET = 20
 _SEG = [_B, _PN, _PK]
 
 
@@ -40,6 +41,49 @@ def _order(col: Column, descending: bool) -> Column:
     return col.desc_nulls_last() if descending else col.asc_nulls_last()
 
 
+def _limits(df: DataFrame, partition: str, order: str, tie: str, descending: bool, buckets: int, rows: int) -> list[Row]:
+    """The last sampled row (partition, order, tie) of every bucket but the last, in sort order."""
+    narrow = df.select(F.col(partition).alias("p"), F.col(order).alias("o"), F.col(tie).alias("t"))
+    share = min(1.0, 2 * SAMPLED_PER_BUCKET * buckets / max(rows, 1))
+    sample = narrow.sample(share, seed=7).limit(4 * SAMPLED_PER_BUCKET * buckets)
+    found = sample.orderBy(F.col("p").asc_nulls_last(), _order(F.col("o"), descending), F.col("t").asc_nulls_last()).collect()
+    return [found[len(found) * i // buckets] for i in range(1, buckets)] if found else []
+
+
+def _bucket(df: DataFrame, partition: str, order: str, tie: str, descending: bool, limits: list[Row]) -> Column:
+    """Number of ``limits`` that a row comes after, by binary search."""
+    if not limits:
+        return F.lit(0)
+
+    def known(name: str, column: str) -> tuple[Column, Column]:
+        """The limits' NULL flags and values as array literals."""
+        kind = df.schema[column].dataType.simpleString()
+        return F.array(*[F.lit(r[name] is None) for r in limits]), F.array(*[F.lit(r[name]).cast(kind) for r in limits])
+
+    sides = []
+    for name, column, down in (("p", partition, False), ("o", order, descending), ("t", tie, False)):
+        sides.append((*known(name, column), F.col(column), down))
+
+    def passed(i: Column) -> Column:
+        """Whether the row sorts after limit ``i`` (from 0); NULLs are last in each key."""
+        after = F.lit(False)
+        for flags, values, own, down in reversed(sides):
+            null, value = F.element_at(flags, i + 1), F.element_at(values, i + 1)
+            later = F.coalesce(own < value if down else own > value, F.lit(False))
+            after = (~null & (own.isNull() | later)) | (own.eqNullSafe(value) & after)
+        return after
+
+    def halve(acc: Column, _: Column) -> Column:
+        middle = F.floor((acc["low"] + acc["high"]) / 2).cast("int")
+        open_ = acc["low"] < acc["high"]
+        up = open_ & passed(F.least(middle, F.lit(len(limits) - 1)))
+        return F.struct(F.when(up, middle + 1).otherwise(acc["low"]).alias("low"), F.when(open_ & ~up, middle).otherwise(acc["high"]).alias("high"))
+
+    start = F.struct(F.lit(0).alias("low"), F.lit(len(limits)).alias("high"))
+    steps = F.sequence(F.lit(0), F.lit(len(limits).bit_length()))
+    return F.aggregate(steps, start, halve, lambda acc: acc["low"])
+
+
 def ordered_metrics(
     df: DataFrame,
     partition: str,
@@ -48,7 +92,6 @@ def ordered_metrics(
     descending: bool = True,
     sum_col: str | None = None,
     buckets: int | None = None,
-    plain_below: int | None = None,
 ) -> DataFrame:
     """Append window measures of ``order`` within each value of ``partition``.
 
@@ -67,33 +110,20 @@ def ordered_metrics(
       ``sum_col`` over the partition; ``partition_rows``: its row count.
 
     ``partition`` and ``order`` match exactly, NULL being its own partition.
-    ``buckets`` fixes the number of range buckets; by default it follows
-    ``spark.sql.shuffle.partitions``, which should be sized so one bucket of
-    the (partition, order, tie) projection fits a task.
-
-    One grouped count first finds the largest partition.  When it holds at
-    most ``plain_below`` rows (default ``PLAIN_WINDOW_MAX_ROWS``; 0 always
-    buckets), every partition fits a task and plain windows (one shuffle)
-    are cheaper; otherwise the range-bucketed plan is used.
+    ``buckets`` fixes the number of buckets; by default one holds about
+    ``BUCKET_ROWS`` rows.
     """
-    if plain_below is None:
-        plain_below = PLAIN_WINDOW_MAX_ROWS
-    if plain_below > 0:
-        largest = df.groupBy(partition).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
-        if (largest or 0) <= plain_below:
-            return _plain_metrics(df, partition, order, tie, descending, sum_col)
     p, o, t = F.col(partition), F.col(order), F.col(tie)
     s = F.col(sum_col or order).cast("double")
     o_sort = _order(o, descending)
 
-    # 1. Balanced buckets along the full sort order.  Without an explicit count
-    # Spark uses spark.sql.shuffle.partitions and adaptive execution may merge
-    # neighbouring ranges, which keeps bucket numbers in sort order.
-    keys = (p.asc_nulls_last(), o_sort, t.asc_nulls_last())
-    ranged = df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys)
-    base = ranged.select(
+    # 1. Balanced buckets along the full sort order.
+    rows = df.count()
+    buckets = buckets or rows // BUCKET_ROWS + 1
+    limits = _limits(df, partition, order, tie, descending, buckets, rows) if buckets > 1 else []
+    base = df.select(
         "*",
-        F.spark_partition_id().alias(_B),
+        _bucket(df, partition, order, tie, descending, limits).alias(_B),
         p.isNull().alias(_PN),
         F.coalesce(p.cast("string"), F.lit("")).alias(_PK),
     )
@@ -195,30 +225,6 @@ def ordered_metrics(
     return out
 
 
-def _plain_metrics(
-    df: DataFrame, partition: str, order: str, tie: str, descending: bool, sum_col: str | None
-) -> DataFrame:
-    """The measures of :func:`ordered_metrics` with plain windows, for partitions that fit a task."""
-    o = F.col(order)
-    s = F.col(sum_col or order).cast("double")
-    o_sort = _order(o, descending)
-    w_rows = Window.partitionBy(partition).orderBy(o_sort, F.col(tie).asc_nulls_last())
-    w_peer = Window.partitionBy(partition).orderBy(o_sort)
-    whole = Window.partitionBy(partition)
-    return df.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        F.row_number().over(w_rows).cast("bigint").alias("row_num"),
-        F.rank().over(w_peer).cast("bigint").alias("rank"),
-        F.dense_rank().over(w_peer).cast("bigint").alias("dense_rank"),
-        F.lag(o).over(w_rows).alias("previous_value"),
-        F.lead(o).over(w_rows).alias("next_value"),
-        F.sum(s).over(w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running_sum"),
-        F.sum(s).over(whole).alias("partition_sum"),
-        F.count(s).over(whole).cast("bigint").alias("partition_count"),
-        F.count(F.lit(1)).over(whole).cast("bigint").alias("partition_rows"),
-    )
-
-
 def partition_totals(df: DataFrame, partition: str, value: str) -> DataFrame:
     """Per value of ``partition`` (NULL its own group): sum, non-NULL count, mean and rows of ``value``."""
     v = F.col(value).cast("double")

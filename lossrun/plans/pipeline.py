@@ -2,8 +2,7 @@
 
 Lookups are conformed and every join key checked before any stage runs, so
 a misconfigured run stops before it computes or writes anything.  The fact
-table with its derived ``net_claim`` is persisted once and shared by all
-stages; no stage feeds another, except that export writes the enriched
+table with its derived ``net_claim`` is one frame shared by all stages; no stage feeds another, except that export writes the enriched
 claims and the status pivot.  The report has one row per stage output with
 the output's row count.
 """
@@ -14,7 +13,8 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import with_net_claim, with_scores
@@ -94,18 +94,11 @@ def stage_jobs(
     return [(stage, name, job) for stage in STAGES if stage in chosen for name, job in catalog[stage]]
 
 
-def stage_outputs(
-    spark: SparkSession,
-    tables: ClaimTables,
-    stages: Sequence[str] = STAGES,
-    output_root: str | None = None,
-    allowed: Sequence[str] = presets.ALLOWED_STATUSES,
-    sample_rows: int = presets.PREVIEW_ROWS,
-    top_n: int = presets.TOP_VALUE_COUNT,
-):
-    """Yield (stage, output name, DataFrame) for every output of the chosen stages, in stage order."""
-    for stage, name, job in stage_jobs(spark, tables, stages, output_root, allowed, sample_rows, top_n):
-        yield stage, name, job()
+def _count_computed(df: DataFrame) -> int:
+    """Rows of ``df``, counted while every column of every row is computed."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return seen.get["rows"]
 
 
 def run_tables(
@@ -114,7 +107,7 @@ def run_tables(
     stages: Sequence[str] = STAGES,
     output_root: str | None = None,
     allowed: Sequence[str] = presets.ALLOWED_STATUSES,
-    persist_claims: bool = True,
+    persist_claims: bool = False,
     concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Run the chosen stages over conformed tables; one row per output with its row count.
@@ -135,7 +128,7 @@ def run_tables(
     try:
         order = sorted(range(len(jobs)), key=lambda k: SUBMIT_FIRST.index(jobs[k][0]))
         with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-            futures = {k: pool.submit(lambda job=jobs[k]: job[2]().count()) for k in order}
+            futures = {k: pool.submit(lambda job=jobs[k]: _count_computed(job[2]())) for k in order}
             counts = [futures[k].result() for k in range(len(jobs))]
     finally:
         if persist_claims:
@@ -150,7 +143,7 @@ def run_summary(
     stages: Sequence[str] = STAGES,
     output_root: str | None = None,
     allowed: Sequence[str] = presets.ALLOWED_STATUSES,
-    persist_claims: bool = True,
+    persist_claims: bool = False,
     handler_key: str = presets.HANDLER_JOIN_KEY,
     status_key: str = presets.STATUS_JOIN_KEY,
     lookup_names: tuple[str, str, str] = (RATES, HANDLERS, STATUSES),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossrun.functions.claims import with_net_claim
 from lossrun.operators import profiling
-from lossrun.sources.tables import read_claims
+from lossrun.sources.tables import CLAIMS, read_claims, table_path
 
 # The profiled columns in table order, net_claim last, with their type names.
 PROFILED_COLUMNS = [
@@ -28,8 +28,8 @@ PROFILED_VIEW_SQL = "(SELECT *, claim_amount - recovery_amount AS net_claim FROM
 
 
 def profiled_claims(spark: SparkSession, root: str) -> DataFrame:
-    """The claims table with net_claim appended, as every profile sees it."""
-    return with_net_claim(read_claims(spark, root))
+    """The claims table as stored, with net_claim appended, as every profile sees it."""
+    return with_net_claim(spark.read.parquet(table_path(root, CLAIMS)))
 
 
 ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM claims"

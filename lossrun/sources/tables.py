@@ -34,19 +34,6 @@ CLAIMS_SCHEMA = T.StructType(
     ]
 )
 
-RATES_SCHEMA = T.StructType([T.StructField("policy_type", T.StringType()), T.StructField("rate_factor", T.DoubleType())])
-HANDLERS_SCHEMA = T.StructType(
-    [T.StructField("policy_type", T.StringType()), T.StructField("handler_name", T.StringType())]
-)
-STATUSES_SCHEMA = T.StructType(
-    [
-        T.StructField("policy_type", T.StringType()),
-        T.StructField("claim_status", T.StringType()),
-        T.StructField("status_description", T.StringType()),
-        T.StructField("amount", T.DoubleType()),
-    ]
-)
-
 CLAIMS = "claims"
 RATES = "policy_rates"
 HANDLERS = "claim_handlers"
@@ -127,7 +114,8 @@ def to_claims_schema(df: DataFrame, table: str = CLAIMS) -> DataFrame:
 
     claim_id and the columns the checks require must be present; the
     optional columns (customer name, stored net claim, timestamps) become
-    typed NULLs when the source lacks them.
+    typed NULLs when the source lacks them.  Columns that the schema doesn't
+    name follow as they are.
     """
     required = ("claim_id", *presets.REQUIRED_COLUMNS)
     missing = [c for c in required if c not in df.columns]
@@ -137,7 +125,8 @@ def to_claims_schema(df: DataFrame, table: str = CLAIMS) -> DataFrame:
         *[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in CLAIMS_SCHEMA.fields
-        ]
+        ],
+        *[F.col(f"`{c}`") for c in df.columns if c.lower() not in {n.lower() for n in CLAIMS_SCHEMA.names}],
     )
 
 

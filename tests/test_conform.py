@@ -61,3 +61,19 @@ def test_columns_differing_only_in_case_stay_apart(spark):
         assert conform_handlers(df).first().handler_name == "a"
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
+
+
+def test_exact_alias_goes_before_the_key_in_another_case(spark):
+    from lossrun.operators.conform import conform_status
+
+    statuses = spark.createDataFrame([("AUTO", "wrong", "right")], "policy_type STRING, Claim_Status STRING, status STRING")
+    assert conform_status(statuses).first().claim_status == "right"
+
+
+def test_pivot_keeps_values_that_differ_in_case_apart(spark):
+    from lossrun.operators.pivot import sum_pivot
+
+    rows = [("a", "Approved", 1.0), ("a", "approved", 2.0), ("a", "null", 3.0), ("a", None, 4.0)]
+    table = sum_pivot(spark.createDataFrame(rows, "k STRING, s STRING, x DOUBLE"), "k", "s", "x")
+    assert table.columns == ["k", "Approved", "approved", "null", "null"]
+    assert tuple(table.first()) == ("a", 1.0, 2.0, 3.0, 4.0)

@@ -71,12 +71,12 @@ def test_rule_filters_reach_the_scan(spark, root):
 
 
 def test_window_jobs_never_window_by_type_alone(spark, root, monkeypatch):
-    """Once a policy type is too large for one task, no window runs over a whole type."""
+    """No window runs over a whole policy type."""
     import re
 
     import lossrun.operators.windows as windows_module
 
-    monkeypatch.setattr(windows_module, "PLAIN_WINDOW_MAX_ROWS", 1000)
+    monkeypatch.setattr(windows_module, "BUCKET_ROWS", 1000)
     for job in (windows.window_metrics, windows.row_number, windows.average, windows.partition_sum):
         df = job(spark, root)
         df.write.format("noop").mode("overwrite").save()
@@ -92,8 +92,3 @@ def test_row_rules_take_one_scan(spark, root):
     # The duplicate-group count adds one scan that reads policy_id alone.
     assert report.count("FileScan parquet") == 2
     assert "FileScan parquet [policy_id" in report
-
-
-def test_small_types_are_windowed_directly(spark, root):
-    plan = windows.row_number(spark, root)._jdf.queryExecution().executedPlan().toString()
-    assert "_wbucket" not in plan

@@ -3,8 +3,6 @@
 import math
 import random
 
-import pytest
-
 from pyspark.sql import functions as F
 
 from lossrun.operators import profiling
@@ -16,12 +14,11 @@ def _exact_quantile(values, p):
     return values[math.ceil(p * len(values)) - 1] if values else None
 
 
-@pytest.mark.parametrize("bracket_above", [0, profiling.BRACKET_ABOVE_ROWS])
-def test_exact_quartiles_by_brute_force(spark, bracket_above):
+def test_exact_quartiles_by_brute_force(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice([None, 1.0, 2.0, 2.0, rnd.random() * 100]), rnd.randint(-5, 5)) for _ in range(777)]
     df = spark.createDataFrame(rows, "x DOUBLE, y INT")
-    got = {r.column_name: r for r in profiling.exact_quartiles(df, bracket_above=bracket_above).collect()}
+    got = {r.column_name: r for r in profiling.exact_quartiles(df).collect()}
     for i, name in enumerate(["x", "y"]):
         vals = [r[i] for r in rows if r[i] is not None]
         assert got[name]["count"] == len(vals)
@@ -29,10 +26,9 @@ def test_exact_quartiles_by_brute_force(spark, bracket_above):
             assert got[name][col] == _exact_quantile(vals, p)
 
 
-@pytest.mark.parametrize("bracket_above", [0, profiling.BRACKET_ABOVE_ROWS])
-def test_exact_quartiles_of_an_all_null_column(spark, bracket_above):
+def test_exact_quartiles_of_an_all_null_column(spark):
     df = spark.createDataFrame([(None, 1), (None, 2)], "x DOUBLE, y INT")
-    got = {r.column_name: r for r in profiling.exact_quartiles(df, bracket_above=bracket_above).collect()}
+    got = {r.column_name: r for r in profiling.exact_quartiles(df).collect()}
     assert got["x"]["count"] == 0 and got["x"]["p50"] is None and got["y"]["p25"] == 1.0
 
 
@@ -151,29 +147,15 @@ def test_numeric_summary_on_real_tables_by_brute_force(spark, data_dir):
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n, (name, p)
 
 
-def test_exact_quartiles_recover_from_missed_brackets(spark, monkeypatch):
-    from pyspark.sql import functions as F
-
-    rnd = random.Random(11)
-    rows = [(rnd.choice([None, 3.0, rnd.random() * 50]), rnd.randint(0, 9)) for _ in range(400)]
-    df = spark.createDataFrame(rows, "x DOUBLE, y INT")
-    want = {r.column_name: tuple(r) for r in profiling.exact_quartiles(df, bracket_above=0).collect()}
-    # Brackets that hold no answer force every column onto the full ranking.
-    monkeypatch.setattr(profiling.F, "percentile_approx", lambda col, ps, acc: F.array(*[F.lit(-1e9)] * len(ps)))
-    got = {r.column_name: tuple(r) for r in profiling.exact_quartiles(df, bracket_above=0).collect()}
-    assert got == want
-    for i, name in enumerate(["x", "y"]):
-        vals = [r[i] for r in rows if r[i] is not None]
-        assert want[name][2:] == tuple(_exact_quantile(vals, p) for p in (0.25, 0.5, 0.75))
-
-
-def test_exact_quartiles_on_real_tables_both_ways(spark, data_dir):
+def test_exact_quartiles_on_real_tables(spark, data_dir):
     from lossrun.plans import profile
 
-    df = profile.profiled_claims(spark, f"{data_dir}/odd")
-    whole = sorted(map(tuple, profiling.exact_quartiles(df).collect()))
-    bracketed = sorted(map(tuple, profiling.exact_quartiles(df, bracket_above=0, accuracy=1000).collect()))
-    assert whole == bracketed
+    df = profile.profiled_claims(spark, f"{data_dir}/sf0.001")
+    rows = df.collect()
+    for found in profiling.exact_quartiles(df).collect():
+        values = [r[found.column_name] for r in rows if r[found.column_name] is not None]
+        assert found["count"] == len(values)
+        assert (found.p25, found.p50, found.p75) == tuple(_exact_quantile(values, p) for p in (0.25, 0.5, 0.75))
 
 
 def test_profiles_accept_awkward_column_names(spark):

@@ -55,34 +55,30 @@ def _data(spark, seed):
 @pytest.mark.parametrize("descending", [True, False])
 def test_buckets_match_plain_windows(spark, buckets, descending):
     df = _data(spark, buckets)
-    got = ordered_metrics(df, "kind", "amount", "id", descending=descending, buckets=buckets, plain_below=0)
-    assert "_wbucket" in got._jdf.queryExecution().executedPlan().toString()
+    got = ordered_metrics(df, "kind", "amount", "id", descending=descending, buckets=buckets)
+    assert buckets == 1 or "_wbucket" in got._jdf.queryExecution().executedPlan().toString()
     assert _rows(got) == _rows(_brute(df, descending))
 
 
-@pytest.mark.parametrize("descending", [True, False])
-def test_small_partitions_use_plain_windows(spark, descending):
-    df = _data(spark, 3)
-    got = ordered_metrics(df, "kind", "amount", "id", descending=descending)
-    assert "_wbucket" not in got._jdf.queryExecution().executedPlan().toString()
-    assert _rows(got) == _rows(_brute(df, descending))
-    assert [f.dataType.simpleString() for f in got.schema.fields[3:]] == [
-        f.dataType.simpleString() for f in ordered_metrics(df, "kind", "amount", "id", plain_below=0).schema.fields[3:]
-    ]
-
-
-def test_largest_partition_decides_the_plan(spark):
-    df = _data(spark, 4)
-    largest = max(r["count"] for r in df.groupBy("kind").count().collect())
-    bucketed = ordered_metrics(df, "kind", "amount", "id", plain_below=largest - 1)
-    plain = ordered_metrics(df, "kind", "amount", "id", plain_below=largest)
-    assert "_wbucket" in bucketed._jdf.queryExecution().executedPlan().toString()
-    assert "_wbucket" not in plain._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_wide_frames_keep_every_row(spark, data_dir, reuse):
+    """All claims columns, more rows than a sample sees, with and without exchange reuse."""
+    claims = spark.read.parquet(f"{data_dir}/sf0.1/claims.parquet").dropDuplicates(["claim_id"])
+    assert claims.count() > 190_000
+    order = Window.partitionBy("policy_type").orderBy(F.col("claim_amount").desc_nulls_last(), "claim_id")
+    want = claims.select("claim_id", F.row_number().over(order).alias("n"), F.lag("claim_amount").over(order).alias("before"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = ordered_metrics(claims, "policy_type", "claim_amount", "claim_id", buckets=16)
+        same = got.join(want, "claim_id").filter((F.col("row_num") == F.col("n")) & F.col("before").eqNullSafe(F.col("previous_value")))
+        assert same.count() == got.count() == claims.count()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_all_null_partition(spark):
     df = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "y", 5.0)], "id BIGINT, kind STRING, amount DOUBLE")
-    got = {r.id: r for r in ordered_metrics(df, "kind", "amount", "id", buckets=3, plain_below=0).collect()}
+    got = {r.id: r for r in ordered_metrics(df, "kind", "amount", "id", buckets=3).collect()}
     assert got[1].running_sum is None and got[2].partition_sum is None
     assert got[2].rank == 1 and got[2].dense_rank == 1 and got[2].row_num == 2
 
@@ -90,7 +86,7 @@ def test_all_null_partition(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "id BIGINT, kind STRING, amount DOUBLE")
     assert ordered_metrics(df, "kind", "amount", "id").count() == 0
-    assert ordered_metrics(df, "kind", "amount", "id", plain_below=0).count() == 0
+    assert ordered_metrics(df, "kind", "amount", "id").count() == 0
 
 
 def test_partition_totals_null_safe(spark):
@@ -114,7 +110,7 @@ def test_offsets_join_keeps_the_rows_in_place(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = _data(spark, 11)
-        got = ordered_metrics(df, "kind", "amount", "id", buckets=9, plain_below=0)
+        got = ordered_metrics(df, "kind", "amount", "id", buckets=9)
         assert _rows(got) == _rows(_brute(df))
         plan = got._jdf.queryExecution().executedPlan().toString()
         # By bucket keys: the rows once, the narrow statistics branch once and
@@ -138,7 +134,7 @@ def test_default_buckets_survive_adaptive_coalescing(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
         df = _data(spark, 21)
-        got = ordered_metrics(df, "kind", "amount", "id", plain_below=0)
+        got = ordered_metrics(df, "kind", "amount", "id")
         assert _rows(got) == _rows(_brute(df))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
