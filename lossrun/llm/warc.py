@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrun.llm.tables import read_table
+from lossrun.llm.tables import read_table, saved
 from lossrun.operators.common import bounded_broadcast
 from lossrun.session import work_folder
 
@@ -151,7 +151,7 @@ def _packed(records: Iterator[bytes], first: bytes, between: bytes) -> Iterator[
 
 def _write(archives: DataFrame, path: str, end: str) -> None:
     """Each row becomes a gzip file that ends with ``end``."""
-    archives.write.option("lineSep", end).option("maxRecordsPerFile", 1).option("compression", "gzip").text(path)
+    archives.write.option("lineSep", end).option("maxRecordsPerFile", 1).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -191,7 +191,7 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _revisits(arcs: DataFrame, least: int) -> DataFrame:
     """(page_id, original) of the pages whose payload a page with a larger id has too."""
-    payloads = arcs.mapInArrow(_payloads, "page_id long, digest string, size long").filter((F.col("size") >= least) & F.col("page_id").isNotNull())
+    payloads = saved(arcs.mapInArrow(_payloads, "page_id long, digest string, size long"), "payloads").filter((F.col("size") >= least) & F.col("page_id").isNotNull())
     originals = payloads.groupBy(F.col("digest").alias("_digest")).agg(F.max("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1").drop("n")
     return payloads.join(originals, F.col("digest") == F.col("_digest")).filter("page_id < original").select("page_id", "original").distinct()
 
