@@ -12,6 +12,7 @@ import hashlib
 import heapq
 import json
 import os
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Words of more bytes than this are merged with a heap.
 SHORT_WORD_BYTES = 128
 #: Encoded words that a task remembers, and the longest of them in characters.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 40
+REMEMBERED_WORDS, REMEMBERED_CHARS = 600_000, 40
 #: Texts are cut into pieces of about this many characters, at ends of words.
 PIECE_CHARS = 1 << 19
 
@@ -55,10 +56,12 @@ class BytePairCodec:
         of_byte = _byte_characters()
         byte_of = {ord(c): b for b, c in enumerate(of_byte)}
         self._first = [ids[c] for c in of_byte]
-        self._merges = {}
+        # The rank of each pair of ids that merges, and the id that each rank's merge gives.
+        self._ranks, self._merged = {}, []
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self._merges[ids[left] << 20 | ids[right]] = (rank, ids[left + right])
+            self._ranks[ids[left] << 20 | ids[right]] = rank
+            self._merged.append(ids[left + right])
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._bytes = [b""] * (max([*ids.values(), *self._special.values()]) + 1)
         for token, i in ids.items():
@@ -69,38 +72,35 @@ class BytePairCodec:
         self._cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) + ")") if self._special else None
         self._known: dict[str, bytes] = {}
 
-    def _rank(self, left: int, right: int) -> int:
-        found = self._merges.get(left << 20 | right)
-        return found[0] if found else _NONE
-
     def _merge_short(self, parts: list[int]) -> list[int]:
-        ranks = [self._rank(a, b) for a, b in zip(parts, parts[1:], strict=False)]
+        rank, merged = self._ranks.get, self._merged
+        ranks = [rank(a << 20 | b, _NONE) for a, b in zip(parts, parts[1:], strict=False)]
         while ranks and (least := min(ranks)) < _NONE:
             i = ranks.index(least)
-            parts[i] = self._merges[parts[i] << 20 | parts[i + 1]][1]
+            parts[i] = merged[least]
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = self._rank(parts[i - 1], parts[i])
+                ranks[i - 1] = rank(parts[i - 1] << 20 | parts[i], _NONE)
             if i < len(ranks):
-                ranks[i] = self._rank(parts[i], parts[i + 1])
+                ranks[i] = rank(parts[i] << 20 | parts[i + 1], _NONE)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
-        n = len(parts)
+        n, rank = len(parts), self._ranks.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        heap = [(r, i, parts[i], parts[i + 1]) for i in range(n - 1) if (r := self._rank(parts[i], parts[i + 1])) < _NONE]
+        heap = [(r, i, parts[i], parts[i + 1]) for i in range(n - 1) if (r := rank(parts[i] << 20 | parts[i + 1], _NONE)) < _NONE]
         heapq.heapify(heap)
         while heap:
-            _, i, left, right = heapq.heappop(heap)
+            least, i, left, right = heapq.heappop(heap)
             j = after[i]
             if parts[i] != left or j >= n or parts[j] != right:
                 continue
-            parts[i], parts[j] = self._merges[left << 20 | right][1], -1
+            parts[i], parts[j] = self._merged[least], -1
             after[i] = after[j]
             if after[i] < n:
                 before[after[i]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < n and (r := self._rank(parts[a], parts[b])) < _NONE:
+                if a >= 0 and b < n and (r := rank(parts[a] << 20 | parts[b], _NONE)) < _NONE:
                     heapq.heappush(heap, (r, a, parts[a], parts[b]))
         return [p for p in parts if p >= 0]
 
@@ -108,7 +108,7 @@ class BytePairCodec:
         """Ids of one word as little-endian unsigned 32-bit integers."""
         parts = [self._first[b] for b in word.encode()]
         merged = self._merge_short(parts) if len(parts) <= SHORT_WORD_BYTES else self._merge_long(parts)
-        out = np.array(merged, "<u4").tobytes()
+        out = struct.pack(f"<{len(merged)}I", *merged)
         if len(word) <= REMEMBERED_CHARS:
             if len(self._known) >= REMEMBERED_WORDS:
                 self._known.clear()
