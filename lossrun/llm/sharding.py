@@ -79,10 +79,10 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         own = votes.select(F.col("group").alias("_own"), F.col("shard").alias("_shard"), F.col("count").alias("here"))
         asked = state.join(most, F.col("group") == F.col("_group"), "left").join(own, (F.col("group") == F.col("_own")) & (F.col("shard") == F.col("_shard")), "left")
         moves = (F.col("wish") != F.col("shard")) & (F.struct("there", -F.col("wish")) > F.struct("here", -F.col("shard")))
-        asked = asked.withColumn("goal", F.when(moves, F.col("wish")).otherwise(-1)).withColumn("_rank", F.lit(0)).drop("_group", "_own", "_shard", "wish", "there", "here")
-        moved = _numbered(asked, "goal", "_rank", rows)
-        taken = F.when(F.col("goal") >= 0, F.col("number") < _by_shard("goal", room)).otherwise(False)
-        state = saved(moved.select("doc_id", "size", "text_crc32", "group", F.when(taken, F.col("goal")).otherwise(F.col("shard")).cast("int").alias("shard")), "state")
+        asked = saved(asked.select("doc_id", "size", "text_crc32", "group", "shard", F.when(moves, F.col("wish")).alias("goal")), "asked")
+        moving = _numbered(asked.filter("goal IS NOT NULL").withColumn("_rank", F.lit(0)), "goal", "_rank", rows)
+        shard = F.when(F.col("number") < _by_shard("goal", room), F.col("goal")).otherwise(F.col("shard")).cast("int")
+        state = saved(moving.withColumn("shard", shard).drop("goal", "number", "_rank").unionByName(asked.filter("goal IS NULL").drop("goal")), "state")
         if _sizes(state, shards) == sizes:
             break
 
