@@ -1,10 +1,14 @@
-"""Helpers shared by the operators: checked broadcasts."""
+"""Helpers shared by the operators: checked broadcasts and summaries computed once."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.session import work_folder
+
 # Largest number of rows a side may have to be broadcast by ``bounded_broadcast``.
 # Broadcast sides here are lookups or per-key summaries of a few columns, so
 # 200,000 rows stay well under the default 8 GB broadcast limit.
@@ -22,6 +26,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def computed_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a summary to the shared work folder and read it back.
+
+    Several uses of the result then cost one pass over the data behind it.
+    """
+    path = work_folder(df.sparkSession, "summaries", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Keys holding more rows than this are matched by broadcast rather than by a
 # shuffle join, so no task receives all the rows of a hot key.  There are at
 # most (rows / HOT_KEY_ROWS) such keys.
@@ -44,9 +58,10 @@ def attach_key_summary(
     hot keys (more than ``hot_rows`` rows) are joined by broadcast, and only
     the rows of other keys are shuffled for a sort-merge join, so no task
     ever receives a hot key's rows.  With ``null_safe`` a NULL key matches
-    the summary's NULL row.
+    the summary's NULL row; otherwise rows without a key join nothing and are
+    not shuffled either.
     """
-    s = summary.withColumnRenamed(key, "_skey")
+    s = computed_once(summary.withColumnRenamed(key, "_skey"), "keys")
 
     def on(left: DataFrame, right: DataFrame) -> Column:
         return left[key].eqNullSafe(right["_skey"]) if null_safe else left[key] == right["_skey"]
@@ -54,10 +69,10 @@ def attach_key_summary(
     if s.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         small = F.broadcast(s)
         return df.join(small, on(df, small), "left").drop("_skey")
-    hot = F.broadcast(s.filter(F.col(rows_col) > hot_rows))
-    hot_part = df.join(hot, on(df, hot), "inner").drop("_skey")
-    hot_keys = F.broadcast(s.filter(F.col(rows_col) > hot_rows).select("_skey"))
-    rest = df.join(hot_keys, on(df, hot_keys), "left_anti")
+    keyed = df if null_safe else df.filter(df[key].isNotNull())
+    hot = bounded_broadcast(s.filter(F.col(rows_col) > hot_rows))
+    hot_part = keyed.join(hot, on(keyed, hot), "inner").drop("_skey")
+    rest = keyed.join(hot, on(keyed, hot), "left_anti")
     cold = s.filter(F.col(rows_col) <= hot_rows)
-    rest_part = rest.join(cold, on(rest, cold), "left").drop("_skey")
-    return hot_part.unionByName(rest_part)
+    joined = hot_part.unionByName(rest.join(cold, on(rest, cold), "left").drop("_skey"))
+    return joined if null_safe else joined.unionByName(df.filter(df[key].isNull()), allowMissingColumns=True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import net_claim
-from lossrun.operators.common import HOT_KEY_ROWS, bounded_broadcast
+from lossrun.operators.common import HOT_KEY_ROWS, bounded_broadcast, computed_once
 
 DUPLICATE_RULE = "duplicate_policy_id"
 
@@ -87,49 +87,31 @@ def duplicate_keys(claims: DataFrame, key: str = "policy_id") -> DataFrame:
     )
 
 
-def _split_hot_keys(claims: DataFrame, counts: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key holds more than ``hot_rows`` rows, and all other rows.
+def _flag_duplicates(claims: DataFrame, key: str = "policy_id", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Append ``_dup``: TRUE on rows whose non-NULL key occurs on two or more rows.
 
-    The hot key set is small by construction and is broadcast, so the split
-    itself moves no rows.
+    Repeated keys are counted once.  Rows without a key pass by the joins, and
+    those of hot keys meet a broadcast of these few keys, so no task receives
+    all rows of one key.
     """
-    hot = bounded_broadcast(counts.filter(F.col(key).isNotNull() & (F.col("claim_rows") > hot_rows)).select(key))
-    return claims.join(hot, on=key, how="left_semi"), claims.join(hot, on=key, how="left_anti")
-
-
-def _cold_duplicate_keys(counts: DataFrame, key: str, hot_rows: int) -> DataFrame:
-    return counts.filter(
-        F.col(key).isNotNull() & (F.col("claim_rows") > 1) & (F.col("claim_rows") <= hot_rows)
-    ).select(key)
+    keyed = claims.filter(F.col(key).isNotNull())
+    repeated = computed_once(duplicate_keys(keyed, key).withColumnRenamed(key, "_dupkey"), "repeated-keys")
+    hot = bounded_broadcast(repeated.filter(F.col("claim_rows") > hot_rows).select("_dupkey"))
+    cold = repeated.filter(F.col("claim_rows") <= hot_rows).select("_dupkey")
+    same = F.col(key) == F.col("_dupkey")
+    hot_part = keyed.join(hot, same, "left_semi").withColumn("_dup", F.lit(True))
+    rest = keyed.join(hot, same, "left_anti").join(cold, same, "left").withColumn("_dup", F.col("_dupkey").isNotNull()).drop("_dupkey")
+    return hot_part.unionByName(rest).unionByName(claims.filter(F.col(key).isNull()).withColumn("_dup", F.lit(False)))
 
 
 def duplicate_rows(
     claims: DataFrame, key: str = "policy_id", columns: Sequence[str] = ISSUE_COLUMNS, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Every row whose non-NULL key occurs on two or more rows.
-
-    Rows of hot keys are duplicates by definition and pass straight through;
-    the other rows are semi-joined to the remaining duplicate keys.
-    """
-    counts = claims.groupBy(key).agg(F.count(F.lit(1)).alias("claim_rows"))
-    hot_part, rest = _split_hot_keys(claims, counts, key, hot_rows)
-    matched = hot_part.unionByName(rest.join(_cold_duplicate_keys(counts, key, hot_rows), on=key, how="left_semi"))
+    """Every row whose non-NULL key occurs on two or more rows."""
+    matched = _flag_duplicates(claims, key, hot_rows).filter("_dup")
     return matched.select(*[net_claim().alias(c) if c == "net_claim" else F.col(c) for c in columns])
 
 
-def _flag_duplicates(claims: DataFrame, key: str = "policy_id", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Append ``_dup``: TRUE on rows whose non-NULL key occurs on two or more rows."""
-    counts = claims.groupBy(key).agg(F.count(F.lit(1)).alias("claim_rows"))
-    hot_part, rest = _split_hot_keys(claims, counts, key, hot_rows)
-    cold = _cold_duplicate_keys(counts, key, hot_rows).select(F.col(key).alias("_dupkey"))
-    flagged = (
-        rest.join(cold, on=rest[key] == cold["_dupkey"], how="left")
-        .withColumn("_dup", F.col("_dupkey").isNotNull())
-        .drop("_dupkey")
-    )
-    return hot_part.withColumn("_dup", F.lit(True)).unionByName(flagged)
-
-
 def quality_report(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
     """Thirteen rows (rule, violations), zeros included.
 

@@ -33,7 +33,7 @@ from lossrun.sources.tables import CLAIMS_SCHEMA, ClaimTables
 DEFAULT_LATENESS = "7 days"
 
 
-def claims_source(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def claims_source(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of claim rows from the Parquet files landing in ``landing_dir``, oldest first."""
     return (
         spark.readStream.schema(CLAIMS_SCHEMA)
@@ -165,8 +165,9 @@ def run_daily_totals(
     Lateness is judged per row (report time missing, or loaded more than
     ``lateness`` after it), so the split never depends on batching.  The
     totals are a stateful streaming aggregate whose state holds one row per
-    date and type; after each batch the complete totals replace
-    ``totals_dir``.
+    date and type; each batch adds the complete totals as one file under
+    ``totals_dir``, so readers see either the old totals or the new ones.
+    ``totals_dir`` belongs to this checkpoint: a new one needs a new folder.
     """
     late = stream.filter(is_late(lateness))
     on_time = stream.filter(~is_late(lateness))
@@ -177,7 +178,7 @@ def run_daily_totals(
     )
 
     def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_dir)
+        batch.repartition(1).write.mode("overwrite").parquet(f"{totals_dir}/batch={batch_id}")
 
     q_totals = (
         totals.writeStream.queryName("daily_totals")
@@ -197,8 +198,10 @@ DAILY_TOTALS_SCHEMA = (
 
 
 def read_daily_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """The current daily totals."""
-    return spark.read.schema(DAILY_TOTALS_SCHEMA).parquet(totals_dir)
+    """The current daily totals: those of the newest batch."""
+    totals = spark.read.schema(f"{DAILY_TOTALS_SCHEMA}, batch BIGINT").parquet(totals_dir)
+    newest = totals.agg(F.max("batch")).first()[0]
+    return totals.filter(F.col("batch") == F.lit(newest)).drop("batch")
 
 
 def read_late_rows(spark: SparkSession, late_dir: str) -> DataFrame:
