@@ -1,15 +1,20 @@
 """Native Spark expressions for the claim measures and banding rules.
 
 Each ladder is a single ``CASE WHEN`` chain evaluated inside whole-stage
-codegen; no Python runs per row.  NaN handling follows plain float
+codegen; no Python runs per row.  Only :func:`composed`, which Spark has no
+function for, runs in Python over column batches.  NaN handling follows plain float
 comparison semantics, where NaN fails every comparison: Spark instead orders
 NaN above all numbers, so the ladders that test ``>`` guard NaN explicitly.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lossrun import presets
 
@@ -77,3 +82,14 @@ def with_scores(df: DataFrame) -> DataFrame:
         risk_score().alias("risk_score"),
         policy_status(net_claim()).alias("policy_status"),
     )
+
+
+@F.arrow_udf(StringType())
+def composed(text: pa.Array) -> pa.Array:
+    """Text in Unicode's composed form (NFC)."""
+    return pa.array([None if t is None else unicodedata.normalize("NFC", t) for t in text.to_pylist()], pa.string())
+
+
+def single_spaced(text: str | Column) -> Column:
+    """Text without outer spaces and with single inner ones; other white space stays."""
+    return F.regexp_replace(F.trim(_col(text)), " +", " ")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import net_claim
-from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary, bounded_broadcast
+from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary, bounded_broadcast, computed_once
 
 
 def lookup_join(
@@ -35,20 +35,24 @@ def lookup_join(
     joined in two parts: rows of ``df`` whose key is hot (more than
     ``hot_rows`` rows) meet a broadcast of the lookup rows of those few
     keys, and only the other rows are shuffled, so a dominant key never
-    lands whole in one task.
+    lands whole in one task.  Rows without a key match nothing and are not
+    shuffled either.
     """
     if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return df.join(F.broadcast(lookup), on=key, how=how)
     if df.isStreaming:
         # A micro-batch is bounded; its stream-static join needs no key statistics.
         return df.join(lookup, on=key, how=how)
-    hot_keys = bounded_broadcast(
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows).select(key)
-    )
+    keyed = df.filter(F.col(key).isNotNull())
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot_keys = bounded_broadcast(computed_once(counts.filter(F.col("_rows") > hot_rows).select(key), "hot-keys"))
     hot_lookup = bounded_broadcast(lookup.join(hot_keys, on=key, how="left_semi"))
-    hot_part = df.join(hot_keys, on=key, how="left_semi").join(hot_lookup, on=key, how=how)
-    rest = df.join(hot_keys, on=key, how="left_anti").join(lookup, on=key, how=how)
-    return hot_part.unionByName(rest)
+    hot_part = keyed.join(hot_keys, on=key, how="left_semi").join(hot_lookup, on=key, how=how)
+    rest = keyed.join(hot_keys, on=key, how="left_anti").join(lookup, on=key, how=how)
+    joined = hot_part.unionByName(rest)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(df.filter(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def with_rates(claims: DataFrame, rates: DataFrame, how: str = "left") -> DataFrame:

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrun.functions.claims import net_claim
+from lossrun import presets
+from lossrun.functions.claims import composed, net_claim, single_spaced, with_net_claim
+from lossrun.operators.joins import lookup_join
+from lossrun.operators.quality import row_rules
+from lossrun.session import work_folder
+from lossrun.sources.export import write_parquet
 from lossrun.sources.tables import CLAIMS, read_claims, table_path
 
 #: A claim loaded longer than this after its report is late.
@@ -94,3 +100,129 @@ def loss_ratio(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 1,
         F.coalesce(F.sum("net"), F.lit(0.0)).alias("net_claims"), F.coalesce(F.sum("earned"), F.lit(0.0)).alias("earned_premium")
     )
     return both.withColumn("loss_ratio", F.when(F.col("earned_premium") > 0, F.col("net_claims") / F.col("earned_premium")))
+
+
+COVER_CHECK_SQL = """
+WITH c AS (SELECT DISTINCT claim_id, policy_id, reported_at FROM claims),
+t AS (SELECT DISTINCT term_id, policy_id, term_start, term_end FROM policy_terms),
+best AS (
+  SELECT c.claim_id, t.term_id, t.term_start, t.term_end
+  FROM c JOIN t ON c.policy_id = t.policy_id
+   AND CAST(c.reported_at AS DATE) >= t.term_start AND CAST(c.reported_at AS DATE) < t.term_end
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY c.claim_id ORDER BY t.term_start DESC, t.term_id DESC) = 1)
+SELECT c.claim_id, c.policy_id, c.reported_at, b.term_id, b.term_start, b.term_end,
+       CASE WHEN c.policy_id IS NOT NULL AND c.reported_at IS NOT NULL THEN b.term_id IS NOT NULL END AS covered
+FROM c LEFT JOIN best b USING (claim_id)
+"""
+
+
+def cover_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim with the policy term in force on the day it was reported, to find claims made without cover.
+
+    A term covers the days from its start up to, not including, its end.  Of
+    several such terms the latest start counts, then the largest term_id.
+    ``covered`` is NULL for claims without a policy or a report time.
+    Picking the term per claim_id also reduces repeated deliveries to one row.
+    """
+    claims = read_claims(spark, root).select("claim_id", "policy_id", "reported_at")
+    terms = spark.read.parquet(table_path(root, "policy_terms")).select("policy_id", "term_id", "term_start", "term_end")
+    day = F.to_date("reported_at")
+    covers = (F.col("term_start") <= day) & (day < F.col("term_end"))
+    matched = lookup_join(claims, terms.filter("policy_id IS NOT NULL AND term_start < term_end"), "policy_id").groupBy("claim_id").agg(
+        F.max("policy_id").alias("policy_id"),
+        F.max("reported_at").alias("reported_at"),
+        F.max(F.when(covers, F.struct("term_start", "term_id", "term_end"))).alias("term"),
+    )
+    known = F.col("policy_id").isNotNull() & F.col("reported_at").isNotNull()
+    return matched.select(
+        "claim_id", "policy_id", "reported_at", "term.term_id", "term.term_start", "term.term_end", F.when(known, F.col("term").isNotNull()).alias("covered")
+    )
+
+
+HOLDER_HISTORY_SQL = """
+SELECT NULLIF(nfc_normalize(regexp_replace(trim(lower(customer_name)), ' +', ' ', 'g')), '') AS holder,
+       COUNT(*) AS claims, COUNT(DISTINCT policy_id) AS policies, SUM(claim_amount) AS total_claim_amount,
+       SUM(recovery_amount) AS total_recovery, SUM(claim_amount - recovery_amount) AS total_net_claim,
+       MAX(claim_amount) AS largest_claim, MIN(reported_at) AS first_reported, MAX(reported_at) AS last_reported
+FROM (SELECT DISTINCT * FROM claims) GROUP BY 1
+"""
+
+
+def holder_history(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, policies, amounts and report dates per policy holder, for account reviews.
+
+    Case, outer spaces, runs of inner spaces and Unicode composition don't tell
+    holders apart; claims without a name form one row with a NULL holder.  Rows
+    are combined per exact name and policy first, so a holder with very many
+    claims reaches later steps as a few rows.
+    """
+    columns = ["claim_id", "policy_id", "customer_name", "claim_amount", "recovery_amount", "reported_at"]
+    once = read_claims(spark, root).select(*columns).dropDuplicates(["claim_id"])
+    pairs = once.groupBy("customer_name", "policy_id").agg(
+        F.count("*").alias("claims"),
+        F.sum("claim_amount").alias("claimed"),
+        F.sum("recovery_amount").alias("recovered"),
+        F.sum(net_claim()).alias("net"),
+        F.max("claim_amount").alias("largest"),
+        F.min("reported_at").alias("first"),
+        F.max("reported_at").alias("last"),
+    )
+    holder = F.nullif(composed(single_spaced(F.lower("customer_name"))), F.lit(""))
+    return pairs.withColumn("holder", holder).groupBy("holder").agg(
+        F.sum("claims").alias("claims"),
+        F.count_distinct("policy_id").alias("policies"),
+        F.sum("claimed").alias("total_claim_amount"),
+        F.sum("recovered").alias("total_recovery"),
+        F.sum("net").alias("total_net_claim"),
+        F.max("largest").alias("largest_claim"),
+        F.min("first").alias("first_reported"),
+        F.max("last").alias("last_reported"),
+    )
+
+
+def clean_load(spark: SparkSession, root: str, output_root: str | None = None, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
+    """One conformed row per claim with the quality rules it breaks, saved as clean and quarantined claims.
+
+    Types are trimmed and upper-cased, statuses take the spelling of the allowed
+    one they match, names get single spaces and composed Unicode.  Claims that
+    break no rule go to OUTPUT/table=clean, the others to OUTPUT/table=quarantine,
+    in one write that replaces an earlier load.  Returns both, read back.
+    """
+    once = read_claims(spark, root).dropDuplicates(["claim_id"])
+    status = F.trim("claim_status")
+    spelled = F.coalesce(*[F.when(F.lower(status) == name.lower(), F.lit(name)) for name in allowed], status)
+    conformed = with_net_claim(
+        once.withColumns({"policy_type": F.upper(F.trim("policy_type")), "claim_status": spelled, "customer_name": single_spaced(composed("customer_name"))})
+    )
+    broken = [F.when(test, F.lit(name)) for name, test in sorted(row_rules(allowed), key=lambda rule: rule[0])]
+    judged = conformed.withColumn("failed_rules", F.array_compact(F.array(*broken)))
+    marked = judged.withColumn("table", F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantine"))
+    path = output_root or work_folder(spark, "exports", "claims_load")
+    write_parquet(marked, path, partition_by=["table"])
+    return spark.read.schema(marked.schema).parquet(path).select(*judged.columns)
+
+
+CLEAN_LOAD_SQL = """
+WITH c AS (
+  SELECT DISTINCT * REPLACE (
+    upper(trim(policy_type, ' ')) AS policy_type,
+    CASE lower(trim(claim_status, ' ')) WHEN 'approved' THEN 'Approved' WHEN 'pending' THEN 'Pending'
+         WHEN 'rejected' THEN 'Rejected' ELSE trim(claim_status, ' ') END AS claim_status,
+    regexp_replace(trim(nfc_normalize(customer_name), ' '), ' +', ' ', 'g') AS customer_name),
+    claim_amount - recovery_amount AS net_claim
+  FROM claims)
+SELECT *, list_filter([
+    CASE WHEN premium <= 0 THEN 'invalid_premium' END,
+    CASE WHEN claim_status NOT IN ('Approved', 'Pending', 'Rejected') THEN 'invalid_status' END,
+    CASE WHEN claim_amount < 0 THEN 'negative_claim' END,
+    CASE WHEN recovery_amount < 0 THEN 'negative_recovery' END,
+    CASE WHEN abs(reported_net_claim - net_claim) > 0.0001 THEN 'net_claim_mismatch' END,
+    CASE WHEN claim_amount IS NULL THEN 'null_claim_amount' END,
+    CASE WHEN claim_status IS NULL THEN 'null_claim_status' END,
+    CASE WHEN policy_id IS NULL THEN 'null_policy_id' END,
+    CASE WHEN policy_type IS NULL THEN 'null_policy_type' END,
+    CASE WHEN premium IS NULL THEN 'null_premium' END,
+    CASE WHEN recovery_amount IS NULL THEN 'null_recovery_amount' END,
+    CASE WHEN recovery_amount > claim_amount THEN 'recovery_exceeds_claim' END], lambda x: x IS NOT NULL) AS failed_rules
+FROM c
+"""

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lossrun import presets
 from lossrun.functions.claims import with_net_claim, with_scores
@@ -158,6 +160,57 @@ def run_summary(
     return run_tables(spark, tables, stages, output_root, allowed, persist_claims, concurrent_jobs)
 
 
+#: Outputs whose full rows the control totals are taken from.
+CONTROLLED = {
+    "agg_net_by_type": basic.net_by_type,
+    "agg_sql_by_type": basic.summary_by_type_sql,
+    "agg_total_premium": basic.total_premium,
+    "claim_window_metrics": window_plans.window_metrics,
+    "claims_scored": banding.scored,
+    "dq_report": quality_plans.report,
+    "dq_samples": quality_plans.samples,
+    "profile_row_count": profile.row_count,
+    "profile_schema": profile.schema,
+    "profile_nulls": profile.null_counts,
+    "profile_distinct": profile.distinct_counts,
+    "profile_numeric": profile.numeric_summary,
+    "profile_top_values": profile.top_values,
+    "join_enrich": join_plans.enriched,
+    "pivot_status": basic.status_pivot,
+}
+#: Approximate columns, which can differ between runs and so have no magnitude.
+APPROXIMATE = {("profile_numeric", name) for name in ("p25", "p50", "p75")}
+
+
+def column_totals(df: DataFrame, output: str) -> DataFrame:
+    """Rows, non-NULL values and sum of absolute values of each column, in one aggregate."""
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    totals = []
+    for i, field in enumerate(df.schema.fields):
+        exact = isinstance(field.dataType, NumericType) and (output, field.name) not in APPROXIMATE
+        magnitude = F.sum(F.abs(F.col(f"c{i}").cast("double"))) if exact else F.lit(None).cast("double")
+        totals.append(F.struct(F.lit(field.name).alias("column_name"), F.count("*").alias("row_count"), F.count(f"c{i}").alias("filled"), magnitude.alias("magnitude")))
+    return numbered.agg(F.array(*totals).alias("totals")).select(F.lit(output).alias("output"), F.inline("totals"))
+
+
+def control_totals(spark: SparkSession, root: str, output_root: str | None = None, concurrent_jobs: int = 4) -> DataFrame:
+    """Run the whole claims job, save each output as OUTPUT/<name> and return control totals of every saved column.
+
+    Lookups and join keys are checked first, so a faulty source saves nothing.
+    A rerun replaces the saved tables.  Two runs over equal data give equal
+    totals, whatever the order of their rows.
+    """
+    load_tables(spark, root)
+    folder = output_root or work_folder(spark, "exports", "claims_outputs")
+
+    def save(name: str) -> DataFrame:
+        export.write_parquet(CONTROLLED[name](spark, root), export.export_path(folder, name))
+        return column_totals(spark.read.parquet(export.export_path(folder, name)), name)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(save, CONTROLLED))
+
+
 def _count(stage: str, output: str, sql: str) -> str:
     return f"SELECT '{stage}' AS stage, '{output}' AS output, COUNT(*) AS row_count FROM ({sql}) q"
 

@@ -118,3 +118,22 @@ def test_claims_with_decimal_amounts_read_as_declared(spark, scratch):
     df = read_claims(spark, scratch)
     assert [f.dataType for f in df.schema] == [f.dataType for f in CLAIMS_SCHEMA]
     assert df.first().claim_amount == 10.5 and df.first().reported_at is None
+
+
+def test_control_totals_of_saved_outputs(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    for _ in range(2):
+        rows = {(r.output, r.column_name): r for r in pipeline.control_totals(spark, root, scratch).collect()}
+    claims = spark.read.parquet(f"{root}/claims.parquet")
+    amount = rows["claims_scored", "claim_amount"]
+    rows_read, filled, total = claims.selectExpr("count(*)", "count(claim_amount)", "sum(abs(claim_amount))").first()
+    assert (amount.row_count, amount.filled) == (rows_read, filled)
+    assert abs(amount.magnitude - total) < 1e-3
+    assert rows["claims_scored", "policy_type"].magnitude is None
+    assert rows["profile_numeric", "p50"].magnitude is None
+    assert {output for output, _ in rows} == set(pipeline.CONTROLLED)
+
+
+def test_control_totals_of_unusual_columns(spark):
+    df = spark.createDataFrame([(-2, None, True), (1, None, None)], "`a.b` INT, `a b` DOUBLE, flag BOOLEAN")
+    assert [tuple(r) for r in pipeline.column_totals(df, "t").collect()] == [("t", "a.b", 2, 2, 3.0), ("t", "a b", 2, 0, None), ("t", "flag", 2, 1, None)]
