@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossrun.llm.tables import read_table, saved
+from lossrun.operators.common import attach_key_summary
 
 SHARDS = 16
 ROUNDS = 3
@@ -62,9 +63,9 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
         F.md5(text.cast("binary")).alias("group"),
     )
-    copies = state.groupBy(F.col("group").alias("_group")).count().filter("count > 1 AND _group IS NOT NULL").select("_group")
     state = saved(state, "documents")
-    linked = state.join(copies, F.col("group") == F.col("_group"), "left").withColumn("group", F.col("_group")).drop("_group")
+    copies = saved(state.groupBy("group").count().filter("count > 1 AND group IS NOT NULL"), "copies")
+    linked = attach_key_summary(state, copies, "group", "count").withColumn("group", F.when(F.col("count") > 1, F.col("group"))).drop("count")
     state = saved(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(shards)).cast("int")), "state")
     rows = state.count()
     quota = [rows // shards + (s < rows % shards) for s in range(shards)]
@@ -76,10 +77,12 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         room = [max(0, q - h) for q, h in zip(quota, held, strict=True)]
         votes = state.filter("group IS NOT NULL").groupBy("group", "shard").count()
         most = votes.filter(_by_shard("shard", room) > 0).groupBy(F.col("group").alias("_group")).agg(F.max_by("shard", F.struct("count", -F.col("shard"))).alias("wish"), F.max("count").alias("there"))
-        own = votes.select(F.col("group").alias("_own"), F.col("shard").alias("_shard"), F.col("count").alias("here"))
-        asked = state.join(most, F.col("group") == F.col("_group"), "left").join(own, (F.col("group") == F.col("_own")) & (F.col("shard") == F.col("_shard")), "left")
-        moves = (F.col("wish") != F.col("shard")) & (F.struct("there", -F.col("wish")) > F.struct("here", -F.col("shard")))
-        asked = saved(asked.select("doc_id", "size", "text_crc32", "group", "shard", F.when(moves, F.col("wish")).alias("goal")), "asked")
+        gains = (F.col("wish") != F.col("shard")) & (F.struct("there", -F.col("wish")) > F.struct(F.col("count"), -F.col("shard")))
+        # Neighbours in one shard share a wish, so it is worked out once for them.
+        here = F.when(F.col("group").isNotNull(), F.concat_ws(":", "group", "shard"))
+        wishes = votes.join(most, F.col("group") == F.col("_group")).filter(gains).select(here.alias("here"), "count", F.col("wish").alias("goal"))
+        asked = attach_key_summary(state.withColumn("here", here), saved(wishes, "wishes"), "here", "count")
+        asked = saved(asked.select("doc_id", "size", "text_crc32", "group", "shard", "goal"), "asked")
         moving = _numbered(asked.filter("goal IS NOT NULL").withColumn("_rank", F.lit(0)), "goal", "_rank", rows)
         shard = F.when(F.col("number") < _by_shard("goal", room), F.col("goal")).otherwise(F.col("shard")).cast("int")
         state = saved(moving.withColumn("shard", shard).drop("goal", "number", "_rank").unionByName(asked.filter("goal IS NULL").drop("goal")), "state")
