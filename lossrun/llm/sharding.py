@@ -1,40 +1,42 @@
 """Document shards by balanced label propagation.
 
 Every document starts in a shard picked by a hash.  In each round, linked
-documents ask to move to the shard where most of their neighbours are, and a
-shard takes as many as it has room for.  At last, unlinked documents move from
-overfull shards to others until all sizes differ by one at most, which cuts as
-few links as possible.
+documents that have no place yet ask together for the shard where most of them
+are, among those with room for all of them, and a shard takes as many as it has
+room for.  Rounds go on until no documents are left that fit a shard.  At last,
+unlinked documents move from overfull shards to others until all sizes differ by
+one at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossrun.llm.tables import read_table, saved
 from lossrun.operators.common import attach_key_summary
 
 SHARDS = 16
-ROUNDS = 3
 #: Rows that one task numbers.
 ROWS_A_TASK = 500_000
 
 
-def _numbered(df: DataFrame, part: str, rank: str, rows: int) -> DataFrame:
-    """Number the rows of each ``part`` from 0, lower ``rank`` (0 or 1) first.
+def _numbered(df: DataFrame, part: str, rank: str, rows: int, order: tuple[str, ...] = ("doc_id", "text_crc32", "size"), weight: str = "_one") -> DataFrame:
+    """Number the rows of each ``part`` from 0, lower ``rank`` (from 0) first; a row takes up ``weight`` numbers.
 
     Parts are divided by a hash, so that no task sorts a whole part; the sizes
     of the divisions give each one's first number.
     """
     cuts = rows // ROWS_A_TASK + 1
-    df = df.withColumn("_cut", F.col(rank) * cuts + F.pmod(F.xxhash64("doc_id"), F.lit(cuts)))
-    sizes = df.groupBy(F.col(part).alias("_part"), F.col("_cut").alias("_own")).count()
+    df = df.withColumn("_one", F.lit(1)).withColumn("_cut", F.col(rank) * cuts + F.pmod(F.xxhash64(order[0]), F.lit(cuts)))
+    sizes = df.groupBy(F.col(part).alias("_part"), F.col("_cut").alias("_own")).agg(F.sum(weight).alias("_sum"))
     before = Window.partitionBy("_part").orderBy("_own").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.select("_part", "_own", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    place = F.row_number().over(Window.partitionBy(part, "_cut").orderBy("doc_id", "text_crc32", "size"))
+    first = sizes.select("_part", "_own", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_first"))
+    place = F.sum(weight).over(Window.partitionBy(part, "_cut").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     joined = df.withColumn("_place", place).join(first, (F.col(part) == F.col("_part")) & (F.col("_cut") == F.col("_own")))
-    return joined.withColumn("number", F.col("_place") - 1 + F.col("_first")).drop("_cut", "_part", "_own", "_first", "_place")
+    return joined.withColumn("number", F.col("_place") - F.col(weight) + F.col("_first")).drop("_one", "_cut", "_part", "_own", "_first", "_place")
 
 
 def _sizes(state: DataFrame, shards: int) -> list[int]:
@@ -47,13 +49,77 @@ def _by_shard(column: str, values: list[int]):
     return F.element_at(F.array(*map(F.lit, values)), F.col(column) + 1).cast("long")
 
 
-def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def _spread(groups: list[Row], room: list[int]) -> list[tuple[str, int, int, int, int]]:
+    """Places for groups that fit no shard whole, each in the roomiest shards; lowers ``room``.
+
+    Returns (group, home, low, high, shard): the shard of those rows of a group
+    that started in ``home`` and are numbered from ``low`` to below ``high`` there.
+    """
+    spans = []
+    for group in groups:
+        shard = room.index(max(room))
+        for vote in group.votes:
+            low = 0
+            while low < vote["count"]:
+                if not room[shard]:
+                    shard = room.index(max(room))
+                high = min(vote["count"], low + room[shard])
+                spans.append((group.group, -vote.last, low, high, shard))
+                room[shard] -= high - low
+                low = high
+    return spans
+
+
+def _wish(room: list[int]) -> Column:
+    """The shard that holds most of a group, of those with room for all of it; else the roomiest, if it has."""
+    free = F.array(*map(F.lit, room))
+    own = F.filter("votes", lambda vote: F.element_at(free, F.lit(1) - vote["last"]) >= F.col("count"))
+    other = F.when(F.col("count") <= max(room), F.lit(room.index(max(room))))
+    return F.coalesce(-F.get(own, F.lit(0))["last"], other).cast("int")
+
+
+def _group_places(linked: DataFrame, quota: list[int], rows: int) -> tuple[DataFrame, list[tuple[str, int, int, int, int]]]:
+    """Places for the groups of ``linked`` (group, home): (group, count, shard) of whole ones, spans of the others.
+
+    Whatever has no place yet fits into the free room taken together.  So fewer
+    groups than there are shards can be larger than the largest room, and these
+    few are placed on the driver.
+    """
+    votes = linked.groupBy("group", "home").count()
+    ranked = F.sort_array(F.collect_list(F.struct("count", (-F.col("home")).alias("last"))), asc=False)
+    asking = saved(votes.groupBy("group").agg(F.sum("count").alias("count"), ranked.alias("votes")), "groups")
+    room, whole = list(quota), []
+    spans = _spread(asking.filter(F.col("count") > max(quota)).orderBy(F.desc("count"), "group").collect(), room)
+    asking = asking.filter(F.col("count") <= max(quota))
+    while True:
+        asked = asking.withColumn("goal", _wish(room))
+        # Large groups first, since small ones find room later too.
+        asked = asked.withColumn("_rank", F.lit(63) - F.floor(F.log2("count")))
+        numbered = _numbered(asked.filter("goal IS NOT NULL"), "goal", "_rank", rows, ("group",), "count")
+        taken = F.when(F.col("number") + F.col("count") <= _by_shard("goal", room), F.col("goal"))
+        unfit = asked.filter("goal IS NULL").select("group", "count", "votes", F.col("goal").alias("shard"))
+        asked = saved(numbered.select("group", "count", "votes", taken.alias("shard")).unionByName(unfit), "asked")
+        sums = {row.shard: row.rows for row in asked.groupBy("shard").agg(F.sum("count").alias("rows")).collect()}
+        left = sums.pop(None, 0)
+        room = [r - sums.get(s, 0) for s, r in enumerate(room)]
+        whole.append(asked.filter("shard IS NOT NULL").select("group", "count", "shard"))
+        asking = asked.filter("shard IS NULL").drop("shard")
+        # The first group that asks for a shard always fits, so a round without moves had none that fits.
+        if not left or not sums:
+            break
+    if left:
+        spans += _spread(asking.orderBy(F.desc("count"), "group").collect(), room)
+    return saved(reduce(DataFrame.unionByName, whole), "whole"), spans
+
+
+def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Put each row of ``docs`` (doc_id, text) into a shard, copies of a text together where they fit.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, law
     ("rows": the shards' row counts differ by one at most), shard, slot (the
     row's place in its shard, from 0) and grown_shard (NULL under this law).
-    Documents with equal texts are linked.  A NULL text has size 1, no checksum
+    Documents with equal texts are linked; they are parted only if no shard has
+    room for all of them, and then fill as few shards as they can.  A NULL text has size 1, no checksum
     of its own but that of the empty text, and no links.  Repeated rows are rows.
     """
     text = F.col("text").cast("string")
@@ -62,32 +128,23 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
         F.md5(text.cast("binary")).alias("group"),
-    )
+    ).withColumn("home", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(shards)).cast("int"))
     state = saved(state, "documents")
     copies = saved(state.groupBy("group").count().filter("count > 1 AND group IS NOT NULL"), "copies")
     linked = attach_key_summary(state, copies, "group", "count").withColumn("group", F.when(F.col("count") > 1, F.col("group"))).drop("count")
-    state = saved(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(shards)).cast("int")), "state")
+    state = saved(linked, "linked")
     rows = state.count()
     quota = [rows // shards + (s < rows % shards) for s in range(shards)]
 
-    for _ in range(rounds):
-        sizes = _sizes(state, shards)
-        # Unlinked rows give way to linked ones, so only these take up room.
-        held = _sizes(state.filter("group IS NOT NULL"), shards)
-        room = [max(0, q - h) for q, h in zip(quota, held, strict=True)]
-        votes = state.filter("group IS NOT NULL").groupBy("group", "shard").count()
-        most = votes.filter(_by_shard("shard", room) > 0).groupBy(F.col("group").alias("_group")).agg(F.max_by("shard", F.struct("count", -F.col("shard"))).alias("wish"), F.max("count").alias("there"))
-        gains = (F.col("wish") != F.col("shard")) & (F.struct("there", -F.col("wish")) > F.struct(F.col("count"), -F.col("shard")))
-        # Neighbours in one shard share a wish, so it is worked out once for them.
-        here = F.when(F.col("group").isNotNull(), F.concat_ws(":", "group", "shard"))
-        wishes = votes.join(most, F.col("group") == F.col("_group")).filter(gains).select(here.alias("here"), "count", F.col("wish").alias("goal"))
-        asked = attach_key_summary(state.withColumn("here", here), saved(wishes, "wishes"), "here", "count")
-        asked = saved(asked.select("doc_id", "size", "text_crc32", "group", "shard", "goal"), "asked")
-        moving = _numbered(asked.filter("goal IS NOT NULL").withColumn("_rank", F.lit(0)), "goal", "_rank", rows)
-        shard = F.when(F.col("number") < _by_shard("goal", room), F.col("goal")).otherwise(F.col("shard")).cast("int")
-        state = saved(moving.withColumn("shard", shard).drop("goal", "number", "_rank").unionByName(asked.filter("goal IS NULL").drop("goal")), "state")
-        if _sizes(state, shards) == sizes:
-            break
+    whole, spans = _group_places(state.filter("group IS NOT NULL"), quota, rows)
+    parted = F.coalesce(F.col("group").isin(sorted({span[0] for span in spans})), F.lit(False))
+    kept = attach_key_summary(state.filter(~parted), whole, "group", "count").withColumn("shard", F.coalesce("shard", "home")).drop("count", "home")
+    if spans:
+        here = state.filter(parted).withColumn("_here", F.concat_ws(":", "group", "home")).withColumn("_rank", F.lit(0))
+        places = F.broadcast(docs.sparkSession.createDataFrame(spans, "_group string, _home int, low long, high long, shard int"))
+        inside = (F.col("group") == F.col("_group")) & (F.col("home") == F.col("_home")) & (F.col("number") >= F.col("low")) & (F.col("number") < F.col("high"))
+        kept = kept.unionByName(_numbered(here, "_here", "_rank", rows).join(places, inside).select(kept.columns))
+    state = saved(kept, "state")
 
     placed = saved(_numbered(state.withColumn("_rank", F.col("group").isNull().cast("int")), "shard", "_rank", rows), "placed")
     sizes = _sizes(placed, shards)

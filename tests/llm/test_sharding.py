@@ -38,6 +38,12 @@ def test_a_group_larger_than_a_shard_is_spread_over_few(spark):
     assert len(held) <= 8 and max(held.values()) >= 37
 
 
+def test_a_large_group_fills_as_few_shards_as_it_can(spark):
+    frame = spark.createDataFrame([(i, "same" if i < 1600 else f"t{i if i >= 2400 else i // 2}", "x", 1) for i in range(4800)], SCHEMA)
+    rows = check(frame, 16)
+    assert len({r.shard for r in rows if r.doc_id < 1600}) == 6
+
+
 def test_odd_rows(spark):
     check(spark.createDataFrame([(1, None, "", 1), (1, None, "", 1), (None, "", "", 1), (None, "a", "", 1), (2, "é" * 9, "", 1)], SCHEMA), 4)
     assert balanced_shards(spark.createDataFrame([], SCHEMA)).count() == 0
