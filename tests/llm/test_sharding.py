@@ -44,6 +44,22 @@ def test_a_large_group_fills_as_few_shards_as_it_can(spark):
     assert len({r.shard for r in rows if r.doc_id < 1600}) == 6
 
 
+def test_copies_meet_elsewhere_when_their_shard_is_full(spark):
+    texts = {i: "same" if i < 400 else f"t{i if i >= 1200 else i // 2}" for i in range(4800)}
+    where = defaultdict(set)
+    for r in check(spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA), 16):
+        where[texts[r.doc_id]].add(r.shard)
+    assert sum(len(s) > 1 for t, s in where.items() if t != "same") == 0 and len(where["same"]) == 2
+
+
+def test_copies_stay_together_without_single_rows(spark):
+    texts = {i: f"t{i // 2}" for i in range(3200)}
+    where = defaultdict(set)
+    for r in check(spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA), 16):
+        where[texts[r.doc_id]].add(r.shard)
+    assert sum(len(s) > 1 for s in where.values()) == 0
+
+
 def test_odd_rows(spark):
     check(spark.createDataFrame([(1, None, "", 1), (1, None, "", 1), (None, "", "", 1), (None, "a", "", 1), (2, "é" * 9, "", 1)], SCHEMA), 4)
     assert balanced_shards(spark.createDataFrame([], SCHEMA)).count() == 0
