@@ -9,6 +9,7 @@ labelled pages marks the article's blocks, decoded with Viterbi.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -36,8 +37,20 @@ HIDDEN_TAGS = frozenset("noscript template title head textarea select option but
 #: Elements that hold code; text goes on after them.
 CODE_TAGS = ("script", "style")
 EMPTY_TAGS = frozenset(["hr"])
-#: Elements that an equal or, for the second column, any listed start tag closes.
-CLOSED_BY = {"p": BLOCK_TAGS - {"button", "label"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}, "head": {"body"}}
+#: Elements whose end tag may be left out, with the start tags that close them.
+CLOSED_BY = {
+    "p": BLOCK_TAGS - {"button", "label"},
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "tfoot"},
+    "tr": {"tr", "tbody", "tfoot"},
+    "thead": {"tbody", "tfoot"},
+    "tbody": {"tbody", "tfoot"},
+    "option": {"option"},
+    "head": {"body"},
+}
 
 Block = tuple[frozenset[str], str, int]
 
@@ -49,6 +62,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open: list[tuple[str, frozenset[str], bool]] = [("", frozenset(), False)]
+        self._counts: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked, self._in_link, self._in_code = 0, False, False
 
@@ -59,6 +73,11 @@ class _Blocks(HTMLParser):
                 self.blocks.append((self._open[-1][1], text, self._linked))
             self._text, self._linked = [], 0
 
+    def _close_element(self) -> str:
+        tag = self._open.pop()[0]
+        self._counts[tag] -= 1
+        return tag
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in BLOCK_TAGS and tag not in HIDDEN_TAGS:
             self._in_link = tag == "a" or self._in_link
@@ -68,13 +87,14 @@ class _Blocks(HTMLParser):
             return
         self._end_block()
         self._in_link = False
-        if tag in CLOSED_BY.get(self._open[-1][0], ()):
-            self._open.pop()
+        while tag in CLOSED_BY.get(self._open[-1][0], ()):
+            self._close_element()
         if tag in EMPTY_TAGS:
             return
         _, above, hidden = self._open[-1]
         names = {f"tag {tag}"} | {f"name {w}" for key, value in attrs if key in ("class", "id", "role") and value for w in re.findall("[a-z]+", value.lower())}
         self._open.append((tag, above if names <= above else above | names, hidden or tag in HIDDEN_TAGS))
+        self._counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,14 +106,10 @@ class _Blocks(HTMLParser):
         if tag not in BLOCK_TAGS and tag not in HIDDEN_TAGS:
             return
         self._end_block()
-        if len(self._open) > 1 and self._open[-1][0] == tag:
-            self._open.pop()
-            return
-        # An end tag closes what was left open inside its element, within reason.
-        for depth in range(len(self._open) - 1, max(0, len(self._open) - 64), -1):
-            if self._open[depth][0] == tag:
-                del self._open[depth:]
-                return
+        # An end tag closes what was left open inside its element.
+        if self._counts[tag]:
+            while self._close_element() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2] and not self._in_code:

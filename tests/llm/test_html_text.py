@@ -28,6 +28,20 @@ def test_unseen_labelled_pages():
     assert right >= 0.95 * total
 
 
+def test_long_menus_without_end_tags_end_before_the_article():
+    menus = {
+        "nav": "<nav><ul>" + "<li><p><a href=/>Entry</a>" * 200 + "</ul></nav>",
+        "aside": "<aside><table>" + "<tr><td>Entry<td>Other" * 200 + "</table></aside>",
+        "ul": "<nav><ul>" + "<li><div>Entry" * 200 + "</ul></nav>",
+    }
+    article = "<article><h1>Title of it</h1><p>Some text here, long enough to be read as a sentence of prose.</article>"
+    for tag, menu in menus.items():
+        page = f"<html><body>{menu}{article}</body></html>"
+        above, text, _ = leaf_blocks(page)[-1]
+        assert text.startswith("Some text") and above == {"tag html", "tag body", "tag article", "tag p"}, tag
+        assert _trained().extract(page) == "Title of it\nSome text here, long enough to be read as a sentence of prose."
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain words only", "<p>", "<" * 500, "<div>" * 3000 + "x", "<article><p>" + "word " * 50_000 + "</p></article>", "</p></div><article><p>Some text here.</article>"]
     frame = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
