@@ -4,12 +4,13 @@ License templates are grouped by length.  For each group, texts are cut into
 windows of twice the longest template that overlap by half, so every copy of a
 template lies whole in a window.  A window keeps the shingles that occur in the
 group's templates; others can't change how much of a template it holds.  Windows
-and templates that share a MinHash band are compared exactly.
+and templates that share a MinHash band are compared exactly.  Notices that
+differ in a version or a name only are told apart by the shingles with that word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.llm.tables import read_table, saved
@@ -21,6 +22,11 @@ SHINGLE_WORDS = 5
 #: three times over is still missed with a probability below 1 in 10,000.
 BANDS = 48
 
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
 #: Notices that state the license of a text, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -50,11 +56,13 @@ TEMPLATES = [
         "documentation and/or other materials provided with the distribution.",
     ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
+    ("GPL-1.0-or-later", _GNU_NOTICE.format("General Public License", "1")),
+    ("GPL-2.0-or-later", _GNU_NOTICE.format("General Public License", "2")),
+    ("GPL-3.0-or-later", _GNU_NOTICE.format("General Public License", "3")),
+    ("LGPL-2.0-or-later", _GNU_NOTICE.format("Library General Public License", "2")),
+    ("LGPL-2.1-or-later", _GNU_NOTICE.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0-or-later", _GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("AGPL-3.0-or-later", _GNU_NOTICE.format("Affero General Public License", "3")),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
@@ -84,11 +92,20 @@ def _bands(group: Column, hashes: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda b: F.xxhash64(group, b, F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, b)))))
 
 
+def _telling(template: Row, known: list[Row]) -> list[list[int]]:
+    """For each notice of another license that holds enough of ``template`` to match it: the shingles that it lacks."""
+    own = set(template.hashes)
+    others = [set(other.hashes) for other in known if other.license != template.license]
+    return [sorted(own - other) for other in others if own - other and len(own & other) * 100 >= len(own) * CONTAINMENT]
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """Licenses stated in ``docs`` (doc_id, text): doc_id, license, n_shared, n_template, first_word.
 
     One row for each document and license, for the template that is held most
-    completely; ``first_word`` is the place of its first matching word.  Templates
+    completely; ``first_word`` is the place of its first matching word.  Where another
+license's notice holds enough of a template, a text must also have more than half
+of the shingles that only the template has.  Templates
     need five words.  A NULL or empty text states none, rows with a NULL doc_id
     can't be reported, and repeated rows are reported once.
     """
@@ -97,9 +114,11 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     known = known.withColumn("hashes", F.array_distinct(F.transform(_shingles(_words(F.col("notice"))), lambda s: s["hash"]))).filter("size(hashes) > 0")
     # Each group's templates are at most twice as long as its shortest possible one.
     known = known.withColumn("group", F.ceil(F.log2(F.size("hashes") + SHINGLE_WORDS - 1)).cast("int")).drop("notice")
+    rows = known.collect()
     groups: dict[int, set[int]] = {}
-    for row in known.select("group", "hashes").collect():
+    for row in rows:
         groups.setdefault(row.group, set()).update(row.hashes)
+    known = spark.createDataFrame([(*row, _telling(row, rows)) for row in rows], f"{', '.join(f'`{name}` {kind}' for name, kind in known.dtypes)}, telling array<array<bigint>>")
 
     every = sorted(set().union(*groups.values()))
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -111,11 +130,12 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     placed = placed.withColumn("window", F.explode(F.array(F.col("step"), F.col("step") - 1)))
     windows = placed.groupBy("doc_id", "group", "window").agg(F.collect_set("hash").alias("held"), F.min("at").alias("first_word"))
     banded = windows.withColumn("band", F.explode(_bands(F.col("group"), F.col("held"))))
-    keys = known.select("template", "license", "hashes", F.explode(_bands(F.col("group"), F.col("hashes"))).alias("_band"))
+    keys = known.select("template", "license", "hashes", "telling", F.explode(_bands(F.col("group"), F.col("hashes"))).alias("_band"))
     # The templates are a fixed list of a few notices.
     pairs = banded.join(F.broadcast(keys), F.col("band") == F.col("_band"))
     shared = F.size(F.array_intersect("held", "hashes")).cast("long")
-    verified = pairs.select("doc_id", "license", "template", shared.alias("n_shared"), F.size("hashes").cast("long").alias("n_template"), "first_word")
+    told = F.forall("telling", lambda own: F.size(F.array_intersect(own, F.col("held"))) * 2 > F.size(own))
+    verified = pairs.filter(told).select("doc_id", "license", "template", shared.alias("n_shared"), F.size("hashes").cast("long").alias("n_template"), "first_word")
     verified = verified.filter(F.col("n_shared") * 100 >= F.col("n_template") * CONTAINMENT)
     best = F.max(F.struct(F.col("n_shared") / F.col("n_template"), "n_shared", (-F.col("first_word")).alias("earliness"), "n_template")).alias("best")
     return verified.groupBy("doc_id", "license").agg(best).select("doc_id", "license", "best.n_shared", "best.n_template", (-F.col("best.earliness")).alias("first_word"))

@@ -9,6 +9,13 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
+def told_apart(name, notice, text):
+    """Whether ``text`` has most of what sets ``notice`` apart from each similar notice of another license."""
+    own = shingles(notice)
+    rivals = [shingles(other) for license, other in TEMPLATES if license != name]
+    return all(2 * len((own - r) & shingles(text)) > len(own - r) for r in rivals if own - r and 100 * len(own & r) >= 80 * len(own))
+
+
 def test_notices_match_a_comparison_with_all_templates(spark):
     rnd = random.Random(6)
     words = lambda n: " ".join(rnd.choice(["the", "license", "of", "software", "copy", "x", "é"]) for _ in range(n))
@@ -22,8 +29,24 @@ def test_notices_match_a_comparison_with_all_templates(spark):
             parts += [" ".join(notice).upper(), words(rnd.randint(0, 60))]
         rows.append((i, "\n".join(parts)))
     rows.append(rows[-1])
-    expected = {(i, name) for i, text in rows for name, notice in TEMPLATES if i is not None and 100 * len(shingles(notice) & shingles(text)) >= 80 * len(shingles(notice))}
+    expected = {(i, name) for i, text in rows for name, notice in TEMPLATES if i is not None and 100 * len(shingles(notice) & shingles(text)) >= 80 * len(shingles(notice)) and told_apart(name, notice, text)}
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, license string")
     found = license_notices(docs).collect()
     assert {(r.doc_id, r.license) for r in found} == expected and len(found) == len(expected) > 40
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_notices_of_the_gnu_licenses_are_told_apart(spark):
+    notice = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+        "either version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        "GPL-2.0-or-later": ("program", "General Public License", "2"),
+        "GPL-3.0-or-later": ("program", "General Public License", "3"),
+        "LGPL-2.1-or-later": ("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0-or-later": ("library", "Lesser General Public License", "3"),
+        "AGPL-3.0-or-later": ("program", "Affero General Public License", "3"),
+    }
+    docs = spark.createDataFrame([(i, notice.format(*case)) for i, case in enumerate(cases.values())], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in license_notices(docs).collect()) == list(enumerate(cases))
