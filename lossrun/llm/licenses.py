@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lossrun.llm.tables import read_table, saved
 
-#: Percent of a template's five-word shingles that a text must hold.
+#: Percent of a template's shingles that a text must hold.
 CONTAINMENT = 80
 SHINGLE_WORDS = 5
 #: One-row bands.  A window that holds a template and as many shingles of others
@@ -70,9 +70,61 @@ TEMPLATES = [
     ),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. "
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+        "this software without specific prior written permission.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "MPL-1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0"),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software "
+        "to the public domain worldwide. This software is distributed without any warranty.",
+    ),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    ("MIT", "The MIT License (MIT)"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
 ]
+_CC_NAMES = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+TEMPLATES += [(f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in _CC_NAMES.items()]
+_TAGGED = (
+    "MIT ISC Zlib Unlicense Apache-2.0 BSD-2-Clause BSD-3-Clause MPL-1.1 MPL-2.0 EPL-1.0 EPL-2.0 BSL-1.0 CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0 "
+    "GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0-only LGPL-3.0-or-later AGPL-3.0-only AGPL-3.0-or-later"
+).split()
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in _TAGGED]
 
 
 def _words(text: Column) -> Column:
@@ -80,13 +132,17 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")), " ")
 
 
-def _shingles(words: Column) -> Column:
-    """(at, hash) of each run of five words."""
-    last = F.size(words) - SHINGLE_WORDS
-    each = F.transform(words, lambda _, i: F.struct(i.alias("at"), F.when(i <= last, F.xxhash64(F.slice(words, i + 1, SHINGLE_WORDS))).alias("hash")))
+def _shingles(words: Column, length: Column) -> Column:
+    """(at, hash) of each run of ``length`` words."""
+    last = F.size(words) - length
+    each = F.transform(words, lambda _, i: F.struct(i.alias("at"), F.when(i <= last, F.xxhash64(F.slice(words, i + 1, length))).alias("hash")))
     return F.slice(each, 1, F.greatest(last + 1, F.lit(0)))
 
 
+def _known_shingles(words: Column, length: int, hashes: list[int]) -> Column:
+    return F.filter(_shingles(words, F.lit(length)), lambda s: s["hash"].isin(hashes))
+
+
 def _bands(group: Column, hashes: Column) -> Column:
     """The smallest shingle under each of ``BANDS`` orders, as a key."""
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda b: F.xxhash64(group, b, F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, b)))))
@@ -105,24 +161,27 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
     One row for each document and license, for the template that is held most
     completely; ``first_word`` is the place of its first matching word.  Where another
 license's notice holds enough of a template, a text must also have more than half
-of the shingles that only the template has.  Templates
-    need five words.  A NULL or empty text states none, rows with a NULL doc_id
+of the shingles that only the template has.  A license
+    whose notice is a part of another one's is reported beside it, as BSD-2-Clause is
+    beside BSD-3-Clause.  A template of fewer than five words is a single shingle.  A NULL or empty text states none, rows with a NULL doc_id
     can't be reported, and repeated rows are reported once.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates or TEMPLATES)], "template int, license string, notice string")
-    known = known.withColumn("hashes", F.array_distinct(F.transform(_shingles(_words(F.col("notice"))), lambda s: s["hash"]))).filter("size(hashes) > 0")
+    known = known.withColumn("words", _words(F.col("notice"))).filter("words[0] != ''").withColumn("length", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    known = known.withColumn("hashes", F.array_distinct(F.transform(_shingles(F.col("words"), F.col("length")), lambda s: s["hash"])))
     # Each group's templates are at most twice as long as its shortest possible one.
-    known = known.withColumn("group", F.ceil(F.log2(F.size("hashes") + SHINGLE_WORDS - 1)).cast("int")).drop("notice")
+    known = known.withColumn("group", F.ceil(F.log2(F.size("hashes") + SHINGLE_WORDS - 1)).cast("int")).drop("notice", "words")
     rows = known.collect()
     groups: dict[int, set[int]] = {}
+    lengths: dict[int, set[int]] = {}
     for row in rows:
         groups.setdefault(row.group, set()).update(row.hashes)
+        lengths.setdefault(row.length, set()).update(row.hashes)
     known = spark.createDataFrame([(*row, _telling(row, rows)) for row in rows], f"{', '.join(f'`{name}` {kind}' for name, kind in known.dtypes)}, telling array<array<bigint>>")
 
-    every = sorted(set().union(*groups.values()))
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    hits = F.filter(_shingles(F.col("words")), lambda s: s["hash"].isin(every))
+    hits = F.concat(*[_known_shingles(F.col("words"), length, sorted(own)) for length, own in lengths.items()])
     hits = saved(docs.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*"), "license-words")
 
     inside = F.array(*[F.when(F.col("hash").isin(sorted(own)), F.lit(group)) for group, own in groups.items()])

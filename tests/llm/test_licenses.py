@@ -4,9 +4,20 @@ import re
 from lossrun.llm.licenses import TEMPLATES, license_notices
 
 
-def shingles(text):
-    words = re.sub("[^a-z0-9]+", " ", (text or "").lower()).split()
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+def words_of(text):
+    return re.sub("[^a-z0-9]+", " ", (text or "").lower()).split()
+
+
+def shingles(text, length=5):
+    words = words_of(text)
+    return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
+
+
+def held(notice, text):
+    """Whether ``text`` has 80% of the shingles of ``notice``, which are shorter if it has fewer than five words."""
+    length = min(5, len(words_of(notice)))
+    own = shingles(notice, length)
+    return 100 * len(own & shingles(text, length)) >= 80 * len(own)
 
 
 def told_apart(name, notice, text):
@@ -29,7 +40,7 @@ def test_notices_match_a_comparison_with_all_templates(spark):
             parts += [" ".join(notice).upper(), words(rnd.randint(0, 60))]
         rows.append((i, "\n".join(parts)))
     rows.append(rows[-1])
-    expected = {(i, name) for i, text in rows for name, notice in TEMPLATES if i is not None and 100 * len(shingles(notice) & shingles(text)) >= 80 * len(shingles(notice)) and told_apart(name, notice, text)}
+    expected = {(i, name) for i, text in rows for name, notice in TEMPLATES if i is not None and held(notice, text) and told_apart(name, notice, text)}
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, license string")
     found = license_notices(docs).collect()
     assert {(r.doc_id, r.license) for r in found} == expected and len(found) == len(expected) > 40
@@ -50,3 +61,19 @@ def test_notices_of_the_gnu_licenses_are_told_apart(spark):
     }
     docs = spark.createDataFrame([(i, notice.format(*case)) for i, case in enumerate(cases.values())], "doc_id long, text string")
     assert sorted((r.doc_id, r.license) for r in license_notices(docs).collect()) == list(enumerate(cases))
+
+
+def test_usual_notices_and_short_statements(spark):
+    cases = {
+        "MIT": "// SPDX-License-Identifier: MIT",
+        "GPL-3.0-only": "# SPDX-License-Identifier: GPL-3.0-only",
+        "BSD-3-Clause": "SPDX-License-Identifier: BSD-3-Clause",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Unlicense": dict(TEMPLATES[::-1])["Unlicense"],
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases.values())), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in license_notices(docs).collect()) == list(enumerate(cases))
