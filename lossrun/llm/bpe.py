@@ -29,7 +29,9 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Words of more bytes than this are merged with a heap.
 SHORT_WORD_BYTES = 128
 #: Encoded words that a task remembers, and the longest of them in characters.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 600_000, 40
+REMEMBERED_WORDS, REMEMBERED_CHARS = 50_000, 40
+#: Ids are handed over once about this many are held.
+HELD_IDS = 1 << 18
 #: Texts are cut into pieces of about this many characters, at ends of words.
 PIECE_CHARS = 1 << 19
 
@@ -175,8 +177,13 @@ def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(shared.value)
         for batch in batches:
-            ids = pa.array([codec.encode(value.as_py() or "").astype(np.int32) for value in batch.column("text")], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+            start, size, ids = 0, 0, []
+            for i, value in enumerate(batch.column("text"), 1):
+                ids.append(codec.encode(value.as_py() or "").view(np.int32))
+                size += len(ids[-1])
+                if size >= HELD_IDS or i == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, i - start), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+                    start, size, ids = i, 0, []
 
     return encode
 
