@@ -1,23 +1,29 @@
 """Column profiles of any flat table.
 
-Every profile is one aggregate over one scan, reshaped to one row per
-column.  Distinct counts compare values exactly (binary string order: case,
-blanks and Unicode form all matter).  Exact quantiles avoid collecting a
-column into one task: values are counted per distinct value, and cumulative
-counts come from :func:`lossrun.operators.windows.ordered_metrics`, whose
-work is spread over balanced range buckets.
+Null counts, summaries and approximate counts are one aggregate over one scan,
+reshaped to one row per column.  Distinct values are counted exactly (binary string
+order: case, blanks and Unicode form all matter), each column by an aggregate of its own
+that reads nothing else; integers are marked in bitmaps.  Exact quantiles
+are found by counting values in ever narrower ranges, so no column is sorted.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun import presets
-from lossrun.operators.windows import ordered_metrics
+
+#: Integers are marked in bitmaps if their span has at most this many bits for each row.
+BITS_A_ROW = 256
+#: Bins that a range of values is divided into, and how many values are ranked in the end.
+BINS, RANKED_VALUES = 4096, 100_000
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -54,10 +60,31 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _stack_single_row(agg, df.columns, "null_count", "bigint")
 
 
+def _dense_integers(df: DataFrame) -> list[str]:
+    """Integer columns whose values lie close enough together to be marked in bitmaps."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))]
+    if not names:
+        return []
+    ends = df.agg(F.count(F.lit(1)), *[end(F.col(_q(c))).cast("decimal(20)") for c in names for end in (F.min, F.max)]).first()
+    return [c for i, c in enumerate(names) if ends[2 * i + 1] is not None and ends[2 * i + 2] - ends[2 * i + 1] <= BITS_A_ROW * ends[0]]
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """One row per column: column_name, distinct_count of non-NULL values, exact."""
-    agg = df.agg(*[F.count_distinct(F.col(_q(c))).alias(c) for c in df.columns])
-    return _stack_single_row(agg, df.columns, "distinct_count", "bigint")
+    """One row per column: column_name, distinct_count of non-NULL values, exact.
+
+    A plain aggregate of all columns together would copy every row once per column.
+    """
+    dense, counts = _dense_integers(df), []
+    for name in df.columns:
+        column = F.col(_q(name))
+        if name in dense:
+            value = column.cast("bigint")
+            marks = df.filter(column.isNotNull()).groupBy(F.bitmap_bucket_number(value)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+            found = marks.agg(F.coalesce(F.sum(F.bitmap_count("bits")), F.lit(0)).alias("distinct_count"))
+        else:
+            found = df.agg(F.count_distinct(column).alias("distinct_count"))
+        counts.append(found.select(F.lit(name).alias("column_name"), F.col("distinct_count").cast("bigint")))
+    return reduce(DataFrame.unionAll, counts)
 
 
 def _sketch_key(df: DataFrame, name: str):
@@ -95,23 +122,8 @@ def approx_distinct_counts(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, column_name, data_type, row_count, null_count, distinct_count."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(_q(c)).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(_q(c))).alias(f"d{i}"))
-    one = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("__rows").cast("bigint").alias("row_count"),
-            F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return one.select(F.inline(F.array(*structs)))
+    both = null_counts(df).join(distinct_counts(df), "column_name").join(F.broadcast(schema_rows(df)), "column_name").crossJoin(row_count(df))
+    return both.select("position", "column_name", "data_type", "row_count", "null_count", "distinct_count")
 
 
 def numeric_summary(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -157,35 +169,71 @@ def numeric_summary(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return one.select(F.inline(F.array(*structs)))
 
 
-def _quantiles_by_counting(long: DataFrame, fractions: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Exact quantiles of (column_name, value) rows: counts per distinct value plus a running sum."""
-    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    cum = ordered_metrics(counted, "column_name", "value", "value", descending=False, sum_col="n")
-    targets = [F.ceil(F.col("partition_sum") * F.lit(p)) for p in fractions]
-    return cum.groupBy("column_name").agg(
-        F.first("partition_sum").cast("bigint").alias("count"),
-        *[F.min(F.when(F.col("running_sum") >= t, F.col("value"))).alias(n) for t, n in zip(targets, names)],
-    )
+def _narrowed(values: DataFrame, ranges: set[tuple[str, float, float]]) -> dict[tuple[str, float, float], list[Row]]:
+    """Count, smallest and largest value in each bin of every range (column_name, low, high), by bin."""
+    known = values.sparkSession.createDataFrame([*ranges], "name STRING, low DOUBLE, high DOUBLE")
+    inside = values.join(F.broadcast(known), (F.col("column_name") == F.col("name")) & F.col("value").between(F.col("low"), F.col("high")))
+    # Halves keep the width of the widest range finite.
+    part = (F.col("value") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2)
+    bins = inside.groupBy("name", "low", "high", F.least(F.floor(part * BINS), F.lit(BINS - 1)).alias("bin"))
+    found: dict[tuple[str, float, float], list[Row]] = {}
+    for row in bins.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("least"), F.max("value").alias("most")).collect():
+        found.setdefault((row.name, row.low, row.high), []).append(row)
+    return {key: sorted(rows, key=lambda r: r.least) for key, rows in found.items()}
+
+
+def _ranked(values: DataFrame, searched: dict[tuple[str, int], tuple[float, float, int]]) -> dict[tuple[str, int], float]:
+    """The value at a rank within each (low, high, rank), by sorting what lies between."""
+    rows = [(name, i, *search) for (name, i), search in searched.items()]
+    known = values.sparkSession.createDataFrame(rows, "name STRING, i INT, low DOUBLE, high DOUBLE, place BIGINT")
+    inside = values.join(F.broadcast(known), (F.col("column_name") == F.col("name")) & F.col("value").between(F.col("low"), F.col("high")))
+    upto = F.sum("n").over(Window.partitionBy("name", "i").orderBy("value"))
+    counted = inside.groupBy("name", "i", "place", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", upto)
+    return {(r.name, r.i): r.value for r in counted.filter("upto >= place").groupBy("name", "i").agg(F.min("value").alias("value")).collect()}
 
 
 def exact_quartiles(df: DataFrame, fractions: Sequence[float] = presets.QUARTILES) -> DataFrame:
     """One row per numeric column: column_name, count and exact quantiles (no interpolation).
 
-    The p-quantile is the smallest value v with at least ceil(p * n) values
-    <= v.  Values are counted before they are ranked, so a repeated value is
-    one row, and the running count is taken over bounded buckets.
+    The p-quantile is the smallest value v with at least ceil(p * n) values <= v,
+    NaN being the largest.  Each pass counts the values in ``BINS`` bins of the range that
+    holds a quantile and goes on with the one bin it lies in, until few enough
+    values are left to rank them.  Nothing but counts reaches the driver.
     """
     cols = numeric_columns(df)
     names = [f"p{int(round(p * 100))}" for p in fractions]
-    spark = df.sparkSession
-    every = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "place INT, name STRING")
-    if not cols:
-        return every.select(F.col("name").alias("column_name"), F.lit(0).cast("bigint").alias("count"), *[F.lit(None).cast("double").alias(n) for n in names])
-    values = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in cols]).unpivot([], [F.col(_q(c)) for c in cols], "column_name", "value")
-    found = _quantiles_by_counting(values.filter(F.col("value").isNotNull()), fractions, names)
-    # A column without values still gets its row.
-    rows = every.join(found, F.col("name") == F.col("column_name"), "left").orderBy("place")
-    return rows.select(F.col("name").alias("column_name"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *names)
+    values = df.select(*[F.col(_q(c)).cast("double").alias(c) for c in cols]).unpivot([], [F.col(_q(c)) for c in cols], "column_name", "value").filter("value IS NOT NULL") if cols else None
+    answers: dict[tuple[str, int], float] = {}
+    searched: dict[tuple[str, int], tuple[float, float, int]] = {}
+    counts = dict.fromkeys(cols, 0)
+    infinite, value = F.lit(float("inf")), F.col("value")
+    finite = F.when(F.abs("value") < infinite, value)
+    ends = [F.count(value).alias("n"), F.count_if(value == -infinite).alias("lowest"), F.count(finite).alias("finite"), F.count_if(value == infinite).alias("highest"), F.min(finite).alias("low"), F.max(finite).alias("high")]
+    for row in values.groupBy("column_name").agg(*ends).collect() if cols else []:
+        counts[row.column_name] = row.n
+        for i, p in enumerate(fractions):
+            place = max(1, math.ceil(Fraction(str(p)) * row.n)) - row.lowest
+            if place <= 0:
+                answers[row.column_name, i] = -math.inf
+            elif place > row.finite:
+                answers[row.column_name, i] = math.inf if place <= row.finite + row.highest else math.nan
+            else:
+                searched[row.column_name, i] = (row.low, row.high, place)
+    left = dict.fromkeys(searched, max(counts.values(), default=0))
+    while searched and max(left[key] for key in searched) > RANKED_VALUES:
+        bins = _narrowed(values, {(name, low, high) for (name, _), (low, high, _) in searched.items()})
+        for key, (low, high, place) in [*searched.items()]:
+            for row in bins[key[0], low, high]:
+                if place <= row.n:
+                    break
+                place -= row.n
+            searched[key], left[key] = (row.least, row.most, place), row.n
+            if row.least == row.most:
+                answers[key] = row.least
+                del searched[key]
+    answers |= _ranked(values, searched) if searched else {}
+    rows = [(c, counts[c], *[answers.get((c, i)) for i in range(len(names))]) for c in cols]
+    return df.sparkSession.createDataFrame(rows, ", ".join(["column_name STRING, count BIGINT", *[f"{n} DOUBLE" for n in names]]))
 
 
 def top_values(

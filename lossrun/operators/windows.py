@@ -5,19 +5,17 @@ may hold a third of all rows.  A plain ``Window.partitionBy(type)`` runs each
 type in a single task, so its cost grows with the largest type, not with the
 cluster.  :func:`ordered_metrics` keeps every task bounded instead:
 
-1. Limits along the sort order (partition key, order key, tie key) cut the
-   rows into buckets of similar size; a hot type, and even a hot run of equal
-   amounts, spreads over many buckets.  The limits are taken once from a
-   bounded sample, so a row's bucket depends on the row alone and is the same
-   wherever the plan computes it.
-2. Window functions run per (bucket, partition key) and give local row
-   numbers, ranks, neighbours and running sums.
-3. A small table with one row per (bucket, partition key) carries counts,
-   sums, first and last values; windows over it give each bucket's offsets.
-   It has at most buckets + distinct keys rows.
-4. Joining the offsets back on the bucket keys turns local measures into
-   partition-wide ones; the rows are already partitioned and sorted by
-   those keys, so only the small offsets table moves.
+1. Spark's range partitioning on (partition key, order key, tie key) cuts the
+   rows into ranges of similar size; a hot type, and even a hot run of equal
+   amounts, spreads over many of them.
+2. Window functions run per (range, partition key) and give local row
+   numbers, ranks, neighbours and running sums.  These rows are written once,
+   with the number of their range, so later steps all see the same ranges.
+3. A small table with one row per (range, partition key) carries counts,
+   sums, first and last values; windows over it give each range's offsets.
+   It has at most ranges + distinct keys rows.
+4. Joining the offsets to the written rows turns local measures into
+   partition-wide ones; the offsets are broadcast, the rows stay in place.
 
 Measures that need no order (partition totals and means) are a two-phase
 aggregate joined back with a checked broadcast.
@@ -25,15 +23,12 @@ aggregate joined back with a checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary
+from lossrun.operators.common import HOT_KEY_ROWS, MAX_BROADCAST_ROWS, attach_key_summary, bounded_broadcast, computed_once
 
-_B, _PN, _PK = "_wbucket", "_wkey_null", "_wkey"
-# Rows that one bucket should hold, and sampled rows per bucket that set the limits.
-BUCKET_ROWS = 5_000_000
-SAMPLED_PER_BUCKET = 20
+_B, _PN, _PK = "_wrange", "_wkey_null", "_wkey"
 _SEG = [_B, _PN, _PK]
 
 
@@ -41,49 +36,6 @@ def _order(col: Column, descending: bool) -> Column:
     return col.desc_nulls_last() if descending else col.asc_nulls_last()
 
 
-def _limits(df: DataFrame, partition: str, order: str, tie: str, descending: bool, buckets: int, rows: int) -> list[Row]:
-    """The last sampled row (partition, order, tie) of every bucket but the last, in sort order."""
-    narrow = df.select(F.col(partition).alias("p"), F.col(order).alias("o"), F.col(tie).alias("t"))
-    share = min(1.0, 2 * SAMPLED_PER_BUCKET * buckets / max(rows, 1))
-    sample = narrow.sample(share, seed=7).limit(4 * SAMPLED_PER_BUCKET * buckets)
-    found = sample.orderBy(F.col("p").asc_nulls_last(), _order(F.col("o"), descending), F.col("t").asc_nulls_last()).collect()
-    return [found[len(found) * i // buckets] for i in range(1, buckets)] if found else []
-
-
-def _bucket(df: DataFrame, partition: str, order: str, tie: str, descending: bool, limits: list[Row]) -> Column:
-    """Number of ``limits`` that a row comes after, by binary search."""
-    if not limits:
-        return F.lit(0)
-
-    def known(name: str, column: str) -> tuple[Column, Column]:
-        """The limits' NULL flags and values as array literals."""
-        kind = df.schema[column].dataType.simpleString()
-        return F.array(*[F.lit(r[name] is None) for r in limits]), F.array(*[F.lit(r[name]).cast(kind) for r in limits])
-
-    sides = []
-    for name, column, down in (("p", partition, False), ("o", order, descending), ("t", tie, False)):
-        sides.append((*known(name, column), F.col(column), down))
-
-    def passed(i: Column) -> Column:
-        """Whether the row sorts after limit ``i`` (from 0); NULLs are last in each key."""
-        after = F.lit(False)
-        for flags, values, own, down in reversed(sides):
-            null, value = F.element_at(flags, i + 1), F.element_at(values, i + 1)
-            later = F.coalesce(own < value if down else own > value, F.lit(False))
-            after = (~null & (own.isNull() | later)) | (own.eqNullSafe(value) & after)
-        return after
-
-    def halve(acc: Column, _: Column) -> Column:
-        middle = F.floor((acc["low"] + acc["high"]) / 2).cast("int")
-        open_ = acc["low"] < acc["high"]
-        up = open_ & passed(F.least(middle, F.lit(len(limits) - 1)))
-        return F.struct(F.when(up, middle + 1).otherwise(acc["low"]).alias("low"), F.when(open_ & ~up, middle).otherwise(acc["high"]).alias("high"))
-
-    start = F.struct(F.lit(0).alias("low"), F.lit(len(limits)).alias("high"))
-    steps = F.sequence(F.lit(0), F.lit(len(limits).bit_length()))
-    return F.aggregate(steps, start, halve, lambda acc: acc["low"])
-
-
 def ordered_metrics(
     df: DataFrame,
     partition: str,
@@ -91,7 +43,7 @@ def ordered_metrics(
     tie: str,
     descending: bool = True,
     sum_col: str | None = None,
-    buckets: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Append window measures of ``order`` within each value of ``partition``.
 
@@ -110,25 +62,19 @@ def ordered_metrics(
       ``sum_col`` over the partition; ``partition_rows``: its row count.
 
     ``partition`` and ``order`` match exactly, NULL being its own partition.
-    ``buckets`` fixes the number of buckets; by default one holds about
-    ``BUCKET_ROWS`` rows.
+    ``ranges`` fixes the number of ranges; by default it is the session's number
+    of shuffle partitions, less where adaptive execution joins small ones.
     """
     p, o, t = F.col(partition), F.col(order), F.col(tie)
     s = F.col(sum_col or order).cast("double")
     o_sort = _order(o, descending)
 
-    # 1. Balanced buckets along the full sort order.
-    rows = df.count()
-    buckets = buckets or rows // BUCKET_ROWS + 1
-    limits = _limits(df, partition, order, tie, descending, buckets, rows) if buckets > 1 else []
-    base = df.select(
-        "*",
-        _bucket(df, partition, order, tie, descending, limits).alias(_B),
-        p.isNull().alias(_PN),
-        F.coalesce(p.cast("string"), F.lit("")).alias(_PK),
-    )
+    # 1. Ranges of similar size along the full sort order.
+    keys = [p.asc_nulls_last(), o_sort, t.asc_nulls_last()]
+    ranged = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    base = ranged.select("*", F.spark_partition_id().alias(_B), p.isNull().alias(_PN), F.coalesce(p.cast("string"), F.lit("")).alias(_PK))
 
-    # 2. Local measures within (bucket, key).
+    # 2. Local measures within (range, key), written once.
     w_rows = Window.partitionBy(*_SEG).orderBy(o_sort, t.asc_nulls_last())
     w_peer = Window.partitionBy(*_SEG).orderBy(o_sort)
     local = base.select(
@@ -140,8 +86,9 @@ def ordered_metrics(
         F.lead(o).over(w_rows).alias("_llead"),
         F.sum(s).over(w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_lrun"),
     )
+    local = computed_once(local, "window-ranges")
 
-    # 3. One row per (bucket, key), then offsets along the buckets of each key.
+    # 3. One row per (range, key), then offsets along the ranges of each key.
     small = local.groupBy(*_SEG).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(s).alias("_ssum"),
@@ -170,8 +117,8 @@ def ordered_metrics(
         F.sum("_scnt").over(whole).alias("_pcnt"),
         F.sum("_n").over(whole).alias("_prows"),
     ).withColumn("_cont", F.col("_has_prev") & F.col("_first").eqNullSafe(F.col("_prev_last")))
-    # A bucket's last run of equal values starts inside it unless the bucket is one
-    # run continuing from the previous bucket; carry the latest start forward.
+    # A range's last run of equal values starts inside it unless the range is one
+    # run continuing from the previous range; carry the latest start forward.
     step2 = step1.withColumn(
         "_anchor",
         F.when(~((F.col("_dmax") == 1) & F.col("_cont")), F.col("_row_off") + F.col("_lastrank")),
@@ -196,11 +143,8 @@ def ordered_metrics(
         F.col("_n").alias("_bn"),
     )
 
-    # 4. Local measures plus offsets.  The rows are already hash-partitioned
-    # and sorted by the segment keys, so a sort-merge join moves only the
-    # offsets table (at most buckets + keys rows); adaptive execution turns it
-    # into a broadcast when the offsets prove small at run time.
-    j = local.join(offsets, on=_SEG, how="inner")
+    # 4. Local measures plus offsets.
+    j = local.join(bounded_broadcast(computed_once(offsets, "window-offsets")), on=_SEG, how="inner")
     cont = F.col("_cont")
     out = j.select(
         *[F.col(f"`{c}`") for c in df.columns],

@@ -1,11 +1,11 @@
 """Per-policy-type window measures of claimed amounts.
 
 Order within a type: claim_amount descending with NULLs last, then claim_id.
-Positions and ranks are reported as INT, so one policy type may hold at most
-2^31 - 1 claim rows; beyond that the cast fails rather than wraps.
-Ordered measures come from :func:`ordered_metrics`, which windows small
-types directly and spreads large ones over range buckets; order-free ones
-(totals, means) come from an aggregate joined back.
+Ranks are reported as INT, and so are positions beside other measures; past
+2^31 - 1 claim rows of one type that cast fails rather than wraps.
+Ordered measures come from :func:`ordered_metrics`, which spreads a type over
+ranges of its rows; order-free ones (totals, means) come from an aggregate joined
+back.
 """
 
 from __future__ import annotations
@@ -28,14 +28,14 @@ def _metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 ROW_NUMBER_SQL = f"""
-SELECT claim_id, policy_type, claim_amount, CAST(ROW_NUMBER() OVER ({_ORDER_SQL}) AS INTEGER) AS row_num
+SELECT claim_id, policy_type, claim_amount, ROW_NUMBER() OVER ({_ORDER_SQL}) AS row_num
 FROM claims
 """
 
 
 def row_number(spark: SparkSession, root: str) -> DataFrame:
     """Position 1..n of each claim within its type, largest claim first."""
-    return _metrics(spark, root).select(TIE, KEY, AMOUNT, F.col("row_num").cast("int"))
+    return _metrics(spark, root).select(TIE, KEY, AMOUNT, "row_num")
 
 
 RANK_SQL = f"""

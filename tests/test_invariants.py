@@ -70,19 +70,16 @@ def test_rule_filters_reach_the_scan(spark, root):
     assert "PushedFilters: [IsNotNull(claim_amount), LessThan(claim_amount,0.0)]" in plan
 
 
-def test_window_jobs_never_window_by_type_alone(spark, root, monkeypatch):
+def test_window_jobs_never_window_by_type_alone(spark, root):
     """No window runs over a whole policy type."""
     import re
 
-    import lossrun.operators.windows as windows_module
-
-    monkeypatch.setattr(windows_module, "BUCKET_ROWS", 1000)
     for job in (windows.window_metrics, windows.row_number, windows.average, windows.partition_sum):
         df = job(spark, root)
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"windowspecdefinition\(policy_type#", plan), job.__name__
-        assert "_wbucket" in plan or "HashAggregate" in plan
+        assert "_wrange" in plan or "HashAggregate" in plan
 
 
 def test_row_rules_take_one_scan(spark, root):

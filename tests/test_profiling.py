@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lossrun.operators import profiling
@@ -165,3 +166,32 @@ def test_profiles_accept_awkward_column_names(spark):
     assert {r.column_name for r in profiling.null_counts(df).collect()} == {"amount.total", "claim count"}
     assert {r.column_name: r.distinct_count for r in profiling.distinct_counts(df).collect()} == {"amount.total": 2, "claim count": 2}
     assert len(profiling.numeric_summary(df).collect()) == 2
+
+
+@pytest.mark.parametrize("bins", [2, 4096])
+def test_exact_quartiles_equal_a_full_sort(spark, monkeypatch, bins):
+    """Ties, NULLs, NaN, infinities and the widest range, with every pass narrowing to one value."""
+    monkeypatch.setattr(profiling, "RANKED_VALUES", 0)
+    monkeypatch.setattr(profiling, "BINS", bins)
+    rnd = random.Random(2)
+    edges = [math.inf, -math.inf, math.nan] if bins > 2 else [None]
+    wide = [1.7e308, -1.7e308, 1e-300, 0.0] if bins > 2 else [0.0]
+    rows = [(rnd.choice([None, 7.0, 7.0, 7.5, rnd.random()]), rnd.choice([*edges, *wide, 3.0]), math.nan, rnd.randint(0, 40)) for _ in range(1200)]
+    df = spark.createDataFrame(rows, "x DOUBLE, y DOUBLE, z DOUBLE, k INT").repartition(6)
+    for i, row in enumerate(profiling.exact_quartiles(df).collect()):
+        values = sorted((float(r[i]) for r in rows if r[i] is not None), key=lambda v: (math.isnan(v), v))
+        want = [values[math.ceil(p * len(values)) - 1] for p in (0.25, 0.5, 0.75)]
+        assert row["count"] == len(values)
+        assert all(a == b or (math.isnan(a) and math.isnan(b)) for a, b in zip(row[2:], want, strict=True)), row
+
+
+def test_distinct_counts_of_integers_by_bitmaps(spark):
+    near = [rnd for rnd in range(-40_000, 40_000, 7)] * 2
+    rows = [(v, 2**40 * (v % 97), None, str(v % 13), v) for v in near] + [(None, None, None, None, -(2**63)), (0, 2**62, None, "", 2**63 - 1)]
+    df = spark.createDataFrame(rows, "near BIGINT, far BIGINT, none INT, word STRING, `odd.name` BIGINT")
+    assert profiling._dense_integers(df) == ["near"]
+    want = {name: len({r[i] for r in rows} - {None}) for i, name in enumerate(df.columns)}
+    counts = profiling.distinct_counts(df)
+    assert {r.column_name: r.distinct_count for r in counts.collect()} == want
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.column_name: r.distinct_count for r in profiling.column_profile(df).collect()} == want

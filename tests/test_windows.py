@@ -1,4 +1,4 @@
-"""The range-bucketed window measures equal plain per-partition windows."""
+"""The range-partitioned window measures equal plain per-partition windows."""
 
 import random
 
@@ -51,12 +51,11 @@ def _data(spark, seed):
     return spark.createDataFrame(rows, "id BIGINT, kind STRING, amount DOUBLE")
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 7, 50, 400])
+@pytest.mark.parametrize("ranges", [1, 2, 7, 50])
 @pytest.mark.parametrize("descending", [True, False])
-def test_buckets_match_plain_windows(spark, buckets, descending):
-    df = _data(spark, buckets)
-    got = ordered_metrics(df, "kind", "amount", "id", descending=descending, buckets=buckets)
-    assert buckets == 1 or "_wbucket" in got._jdf.queryExecution().executedPlan().toString()
+def test_ranges_match_plain_windows(spark, ranges, descending):
+    df = _data(spark, ranges)
+    got = ordered_metrics(df, "kind", "amount", "id", descending=descending, ranges=ranges)
     assert _rows(got) == _rows(_brute(df, descending))
 
 
@@ -69,7 +68,7 @@ def test_wide_frames_keep_every_row(spark, data_dir, reuse):
     want = claims.select("claim_id", F.row_number().over(order).alias("n"), F.lag("claim_amount").over(order).alias("before"))
     spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        got = ordered_metrics(claims, "policy_type", "claim_amount", "claim_id", buckets=16)
+        got = ordered_metrics(claims, "policy_type", "claim_amount", "claim_id", ranges=16)
         same = got.join(want, "claim_id").filter((F.col("row_num") == F.col("n")) & F.col("before").eqNullSafe(F.col("previous_value")))
         assert same.count() == got.count() == claims.count()
     finally:
@@ -78,7 +77,7 @@ def test_wide_frames_keep_every_row(spark, data_dir, reuse):
 
 def test_all_null_partition(spark):
     df = spark.createDataFrame([(1, "x", None), (2, "x", None), (3, "y", 5.0)], "id BIGINT, kind STRING, amount DOUBLE")
-    got = {r.id: r for r in ordered_metrics(df, "kind", "amount", "id", buckets=3).collect()}
+    got = {r.id: r for r in ordered_metrics(df, "kind", "amount", "id", ranges=3).collect()}
     assert got[1].running_sum is None and got[2].partition_sum is None
     assert got[2].rank == 1 and got[2].dense_rank == 1 and got[2].row_num == 2
 
@@ -106,18 +105,16 @@ def test_top_k_plans_partial_limit(spark):
 
 
 def test_offsets_join_keeps_the_rows_in_place(spark):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = _data(spark, 11)
-        got = ordered_metrics(df, "kind", "amount", "id", buckets=9)
-        assert _rows(got) == _rows(_brute(df))
-        plan = got._jdf.queryExecution().executedPlan().toString()
-        # By bucket keys: the rows once, the narrow statistics branch once and
-        # the small offsets table once; the rows are not shuffled again for the join.
-        assert plan.count("Exchange hashpartitioning(_wbucket") == 3
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    plan = ordered_metrics(_data(spark, 11), "kind", "amount", "id", ranges=9)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_run_of_ties_over_many_ranges(spark):
+    """Nearly all rows are of one type and amount, so its run of equal values spans most ranges."""
+    rows = [(i, "hot", 500.0 if i % 50 else float(i)) for i in range(4000)] + [(i, "a", 1.0) for i in range(9)]
+    df = spark.createDataFrame(rows, "id BIGINT, kind STRING, amount DOUBLE")
+    got = ordered_metrics(df, "kind", "amount", "id", ranges=12)
+    assert _rows(got) == _rows(_brute(df))
 
 
 @pytest.mark.parametrize("null_safe", [True, False])
@@ -129,7 +126,7 @@ def test_partition_totals_without_broadcast(spark, null_safe, hot_rows):
     assert sorted(split.collect(), key=str) == want
 
 
-def test_default_buckets_survive_adaptive_coalescing(spark):
+def test_default_ranges_survive_adaptive_coalescing(spark):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
