@@ -23,7 +23,7 @@ from lossrun import presets
 #: Integers are marked in bitmaps if their span has at most this many bits for each row.
 BITS_A_ROW = 256
 #: Bins that a range of values is divided into, and how many values are ranked in the end.
-BINS, RANKED_VALUES = 4096, 100_000
+BINS, RANKED_VALUES = 512, 100_000
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
