@@ -49,8 +49,9 @@ CLOSED_BY = {
     "thead": {"tbody", "tfoot"},
     "tbody": {"tbody", "tfoot"},
     "option": {"option"},
-    "head": {"body"},
 }
+#: All that can stand in a head; anything else begins the body.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 
 Block = tuple[frozenset[str], str, int]
 
@@ -78,7 +79,14 @@ class _Blocks(HTMLParser):
         self._counts[tag] -= 1
         return tag
 
+    def _leave_head(self) -> None:
+        if self._open[-1][0] == "head":
+            self._end_block()
+            self._close_element()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._leave_head()
         if tag not in BLOCK_TAGS and tag not in HIDDEN_TAGS:
             self._in_link = tag == "a" or self._in_link
             self._in_code = tag in CODE_TAGS
@@ -98,6 +106,8 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":  # Only foreign elements can end in their start tag.
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -112,6 +122,8 @@ class _Blocks(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if not self._in_code and data.strip():
+            self._leave_head()
         if not self._open[-1][2] and not self._in_code:
             self._text.append(data)
             self._linked += len(data) * self._in_link

@@ -25,8 +25,10 @@ WINDOW_WORDS = 8
 #: Least share of a kept text's words that stand in content lines.
 MIN_CONTENT = 0.5
 #: Training sample: at most this many labelled texts of at most this many bytes.
-TRAINING_TEXTS, TRAINING_BYTES = 2000, 32_768
-_TRAINING_LINES = 48
+TRAINING_TEXTS, TRAINING_BYTES = 600, 32_768
+#: Lines taken from one text at a time, and how many such pieces make up a training sequence.
+PIECE_LINES, PIECES = 6, 5
+TRAINING_STEPS = 120
 
 _SYMBOL, _MARK, _CAPITAL, _SMALL, _DIGIT = 1, 2, 3, 4, 5
 _KIND = np.zeros(256, np.uint8)
@@ -92,8 +94,10 @@ def _measure(text: bytes) -> tuple[tuple[int, int, int, int, int], np.ndarray, n
 def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, text_bytes: int = TRAINING_BYTES) -> LinearChain | None:
     """A line labeller from texts judged as a whole (labels: doc_id, quality 0 or 1).
 
-    The lines of a good text are content, those of a bad one boilerplate.
-    Learns from at most ``texts`` texts of each judgement, none longer than
+    The lines of a good text are content, those of a bad one boilerplate.  Pieces of
+    good and bad texts take turns in the training sequences, as boilerplate stands
+    around and between content on a page, so the labeller learns where one turns into
+    the other.  Learns from at most ``texts`` texts of each judgement, none longer than
     ``text_bytes``, picked by a hash of the doc_id.  None unless both occur.
     """
     judged = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
@@ -103,13 +107,20 @@ def train(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS, text_
     if len({*ids.values()}) < 2:
         return None
     rows = docs.filter(F.col("doc_id").isin([*ids]) & F.octet_length("text").between(1, text_bytes)).select("doc_id", "text").orderBy("doc_id").limit(2 * texts).collect()
-    items, marks = [], []
+    pieces: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
     for row in rows:
         lines = _measure(row.text.encode())[1]
-        for at in range(0, len(lines), _TRAINING_LINES):
-            items.append(lines[at : at + _TRAINING_LINES])
-            marks.append(np.full(len(items[-1]), ids[row.doc_id]))
-    return LinearChain.fit(items, marks) if len({int(m[0]) for m in marks}) == 2 else None
+        pieces[ids[row.doc_id]].extend(lines[at : at + PIECE_LINES] for at in range(0, len(lines), PIECE_LINES))
+    if not all(pieces):
+        return None
+    # The rarer kind is used again until all pieces of the other have had their turn.
+    turns = [pieces[i % 2][i // 2 % len(pieces[i % 2])] for i in range(2 * max(map(len, pieces)))]
+    items, marks = [], []
+    for at in range(0, len(turns), PIECES):
+        part = turns[at : at + PIECES]
+        items.append(np.concatenate(part))
+        marks.append(np.concatenate([np.full(len(piece), (at + i) % 2) for i, piece in enumerate(part)]))
+    return LinearChain.fit(items, marks, steps=TRAINING_STEPS, rate=0.3)
 
 
 def _judge(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

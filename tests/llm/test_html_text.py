@@ -42,6 +42,23 @@ def test_long_menus_without_end_tags_end_before_the_article():
         assert _trained().extract(page) == "Title of it\nSome text here, long enough to be read as a sentence of prose."
 
 
+def test_pages_with_omitted_head_and_body_tags():
+    """Pages written by hand, in layouts that the training pages don't have."""
+    body = "Some text here, long enough to be read as a sentence of prose."
+    pages = [
+        f"<head><title>t</title><article><p>{body}</article>",
+        f"<head><meta charset=utf-8><title>t</title><style>p {{}}</style><p>{body}",
+        f"<html><head><title>t</title><script>var a = '<p>';</script><main><p>{body}</main></html>",
+        f"<!doctype html><title>t</title><article><svg/><p>{body}</p></article>",
+        f"<body><article><p><svg viewBox='0 0 1 1'/>{body}</p></article>",
+        f"<body><article><svg><title>logo</title><path d=''/></svg><p>{body}</p></article>",
+        f"<head><title>t</title>\n<a name=top></a><article><p>{body}</article>",
+        f"<head><title>t</title></head><nav><a href=/>Home</a></nav><article><p>{body}</article><footer>© us</footer>",
+    ]
+    for page in pages:
+        assert _trained().extract(page) == body, page
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain words only", "<p>", "<" * 500, "<div>" * 3000 + "x", "<article><p>" + "word " * 50_000 + "</p></article>", "</p></div><article><p>Some text here.</article>"]
     frame = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")

@@ -4,7 +4,7 @@ from itertools import product
 import numpy as np
 
 from lossrun.llm.crf import LinearChain
-from lossrun.llm.quality import quality_table, quality_verdicts
+from lossrun.llm.quality import _measure, quality_table, quality_verdicts, train
 
 
 def counts(text):
@@ -41,11 +41,27 @@ def test_viterbi_finds_the_best_of_all_label_sequences():
 
 
 def test_verdicts_agree_with_labels_never_trained_on(spark, data_dir):
-    from lossrun.llm.quality import train
-
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     verdicts = quality_verdicts(docs, train(docs, labels.filter("doc_id % 2 = 0"))).join(labels.filter("doc_id % 2 = 1"), "doc_id").filter("NOT base_failed")
     good, kept, bad, rejected = verdicts.selectExpr("count_if(quality = 1)", "count_if(quality = 1 AND kept)", "count_if(quality = 0)", "count_if(quality = 0 AND NOT kept)").first()
     assert kept >= 0.995 * good and rejected >= 0.9 * bad
     assert quality_table(spark, f"{data_dir}/sf0.001").count() == 200
+
+
+def test_boilerplate_around_prose_is_marked(spark, data_dir):
+    """Lines of good texts with made-up boilerplate before and after them, in one text."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    model = train(docs, labels.filter("doc_id % 2 = 0"))
+    good = docs.join(labels.filter("quality = 1 AND doc_id % 2 = 1"), "doc_id").orderBy("doc_id").limit(60).collect()
+    menu = ["$$$ | >>> & *** $$$ <<<", "%% # | $$$ >>> ***"] * 4
+    right = total = 0
+    for row in good:
+        prose = [line for line in row.text.split("\n") if len(line.split()) > 5][:8]
+        marks = model.decode(_measure("\n".join(menu + prose + menu).encode())[1])
+        right += int((marks == [0] * 8 + [1] * len(prose) + [0] * 8).sum())
+        total += len(marks)
+    assert right >= 0.95 * total
+    mixed = spark.createDataFrame([(1, "\n".join(menu + good[0].text.split("\n")))], "doc_id long, text string")
+    assert 0 < quality_verdicts(mixed, model).first().content_share < 1
