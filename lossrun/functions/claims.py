@@ -93,3 +93,8 @@ def composed(text: pa.Array) -> pa.Array:
 def single_spaced(text: str | Column) -> Column:
     """Text without outer spaces and with single inner ones; other white space stays."""
     return F.regexp_replace(F.trim(_col(text)), " +", " ")
+
+
+def utc_date(column: str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(column)) / 86_400_000_000).cast("int"))

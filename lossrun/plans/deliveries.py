@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun import presets
-from lossrun.functions.claims import composed, net_claim, single_spaced, with_net_claim
+from lossrun.functions.claims import composed, net_claim, single_spaced, utc_date, with_net_claim
 from lossrun.operators.joins import lookup_join
 from lossrun.operators.quality import row_rules
 from lossrun.session import work_folder
@@ -47,7 +47,7 @@ def late_claims(spark: SparkSession, root: str) -> DataFrame:
     columns = ["claim_id", "policy_type", "reported_at", "loaded_at", "claim_amount"]
     once = read_claims(spark, root).select(*columns).dropDuplicates(["claim_id"])
     late = F.col("loaded_at") > F.col("reported_at") + F.expr(LATE_AFTER)
-    month = F.trunc("reported_at", "month").cast("date")
+    month = F.trunc(utc_date("reported_at"), "month")
     rows = once.groupBy("policy_type", month.alias("report_month")).agg(
         F.count("*").alias("claims"),
         F.count_if(late).alias("late_claims"),
@@ -90,7 +90,7 @@ def loss_ratio(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 1,
     valid span earns nothing.
     """
     claims = read_claims(spark, root).select("claim_id", "policy_type", "claim_amount", "recovery_amount", "reported_at").dropDuplicates(["claim_id"])
-    counts = F.col("reported_at").isNull() | (F.col("reported_at") < F.lit(as_of).cast("timestamp"))
+    counts = F.col("reported_at").isNull() | (utc_date("reported_at") < F.lit(as_of))
     losses = claims.groupBy(_type()).agg(F.sum(F.when(counts, net_claim())).alias("net"), F.lit(0.0).alias("earned"))
     terms = spark.read.parquet(table_path(root, "policy_terms")).select("term_id", "policy_type", "term_start", "term_end", "premium").dropDuplicates(["term_id"])
     days = F.datediff("term_end", "term_start")
@@ -126,7 +126,7 @@ def cover_check(spark: SparkSession, root: str) -> DataFrame:
     """
     claims = read_claims(spark, root).select("claim_id", "policy_id", "reported_at")
     terms = spark.read.parquet(table_path(root, "policy_terms")).select("policy_id", "term_id", "term_start", "term_end")
-    day = F.to_date("reported_at")
+    day = utc_date("reported_at")
     covers = (F.col("term_start") <= day) & (day < F.col("term_end"))
     matched = lookup_join(claims, terms.filter("policy_id IS NOT NULL AND term_start < term_end"), "policy_id").groupBy("claim_id").agg(
         F.max("policy_id").alias("policy_id"),
@@ -186,7 +186,7 @@ def clean_load(spark: SparkSession, root: str, output_root: str | None = None, a
     Types are trimmed and upper-cased, statuses take the spelling of the allowed
     one they match, names get single spaces and composed Unicode.  Claims that
     break no rule go to OUTPUT/table=clean, the others to OUTPUT/table=quarantine,
-    in one write that replaces an earlier load.  Returns both, read back.
+    in one write that replaces an earlier load (``_table`` if claims have a column ``table``).  Returns both, read back.
     """
     once = read_claims(spark, root).dropDuplicates(["claim_id"])
     status = F.trim("claim_status")
@@ -196,9 +196,12 @@ def clean_load(spark: SparkSession, root: str, output_root: str | None = None, a
     )
     broken = [F.when(test, F.lit(name)) for name, test in sorted(row_rules(allowed), key=lambda rule: rule[0])]
     judged = conformed.withColumn("failed_rules", F.array_compact(F.array(*broken)))
-    marked = judged.withColumn("table", F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantine"))
+    part = "table"
+    while part in judged.columns:
+        part = f"_{part}"
+    marked = judged.withColumn(part, F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantine"))
     path = output_root or work_folder(spark, "exports", "claims_load")
-    write_parquet(marked, path, partition_by=["table"])
+    write_parquet(marked, path, partition_by=[part])
     return spark.read.schema(marked.schema).parquet(path).select(*judged.columns)
 
 
