@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,10 +54,19 @@ def schema_rows(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
+def null_measures(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that :func:`null_rows` turns into rows."""
+    return [F.count_if(F.col(_q(c)).isNull()).alias(f"null{i}") for i, c in enumerate(columns)]
+
+
+def null_rows(one: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, null_count) from a row of :func:`null_measures`."""
+    return _stack_single_row(one.select(*[F.col(f"null{i}").alias(c) for i, c in enumerate(columns)]), columns, "null_count", "bigint")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """One row per column: column_name, null_count (NaN and empty strings are not NULL)."""
-    agg = df.agg(*[F.count_if(F.col(_q(c)).isNull()).alias(c) for c in df.columns])
-    return _stack_single_row(agg, df.columns, "null_count", "bigint")
+    return null_rows(df.agg(*null_measures(df.columns)), df.columns)
 
 
 def _dense_integers(df: DataFrame) -> list[str]:
@@ -126,14 +135,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     return both.select("position", "column_name", "data_type", "row_count", "null_count", "distinct_count")
 
 
-def numeric_summary(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """One row per numeric column: count, min, p25, p50, p75, max, mean, stddev.
-
-    Quartiles are approximate (``percentile_approx``: rank error at most
-    n / accuracy); the other statistics are exact up to float rounding.  All
-    statistics are computed in one aggregate, with no per-column row copies.
-    """
-    cols = numeric_columns(df)
+def numeric_measures(cols: Sequence[str], accuracy: int = 10_000) -> list[Column]:
+    """Aggregates that :func:`numeric_rows` turns into rows."""
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(_q(c)).cast("double")
@@ -145,13 +148,28 @@ def numeric_summary(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.avg(v).alias(f"a{i}"),
             F.stddev_samp(v).alias(f"s{i}"),
         ]
+    return aggs
+
+
+def numeric_summary(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """One row per numeric column: count, min, p25, p50, p75, max, mean, stddev.
+
+    Quartiles are approximate (``percentile_approx``: rank error at most
+    n / accuracy); the other statistics are exact up to float rounding.  All
+    statistics are computed in one aggregate, with no per-column row copies.
+    """
+    cols = numeric_columns(df)
     schema = (
         "column_name STRING, count BIGINT, min DOUBLE, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE, "
         "max DOUBLE, mean DOUBLE, stddev DOUBLE"
     )
     if not cols:
         return df.sparkSession.createDataFrame([], schema)
-    one = df.agg(*aggs)
+    return numeric_rows(df.agg(*numeric_measures(cols, accuracy)), cols)
+
+
+def numeric_rows(one: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per numeric column from a row of :func:`numeric_measures`."""
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),

@@ -121,9 +121,18 @@ def quality_report(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_S
     columns per partial row instead of carrying twelve rule counts through
     the grouping by policy.
     """
+    return report_rows(claims.agg(*rule_measures(allowed)), claims, allowed)
+
+
+def rule_measures(allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> list[Column]:
+    """Violations of each row rule, as aggregates that :func:`report_rows` turns into rows."""
+    return [F.count_if(test).alias(f"rule_{name}") for name, test in row_rules(allowed)]
+
+
+def report_rows(counts: DataFrame, claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
+    """The quality report from a row of :func:`rule_measures`; repeated policies are counted in ``claims``."""
     rules = row_rules(allowed)
-    counts = claims.agg(*[F.count_if(pred).alias(name) for name, pred in rules])
-    stacked = counts.unpivot([], [F.col(n).cast("bigint") for n, _ in rules], "rule", "violations")
+    stacked = counts.select(*[F.col(f"rule_{n}").cast("bigint").alias(n) for n, _ in rules]).unpivot([], [n for n, _ in rules], "rule", "violations")
     dup = duplicate_keys(claims).agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
         F.lit(DUPLICATE_RULE).alias("rule"), "violations"
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lossrun import presets
-from lossrun.functions.claims import with_net_claim, with_scores
-from lossrun.operators import aggregates, joins, pivot, profiling, quality
+from lossrun.functions.claims import net_claim, with_net_claim, with_scores
+from lossrun.operators import joins, pivot, profiling, quality
+from lossrun.operators.common import computed_once
 from lossrun.plans import banding, basic, profile
 from lossrun.plans import joins as join_plans
 from lossrun.plans import quality as quality_plans
@@ -36,6 +38,33 @@ STAGES = ("basic", "window", "udf", "quality", "profile", "joins", "pivot", "exp
 SUBMIT_FIRST = ("export", "joins", "window", "udf", "quality", "profile", "pivot", "basic")
 
 
+def claims_measures(claims: DataFrame, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> tuple[DataFrame, DataFrame]:
+    """Measures per policy type and over all claims, from one scan.
+
+    Every output that only sums or counts rows is a selection from these few rows.
+    ``claims`` carries ``net_claim``.
+    """
+    totals = [F.sum(net_claim()).alias("total_net_claim"), F.count(F.lit(1)).alias("claim_rows"), F.sum(F.col("premium").cast("double")).alias("total_premium")]
+    measures = [*totals, *quality.rule_measures(allowed), *profiling.null_measures(claims.columns), *profiling.numeric_measures(profiling.numeric_columns(claims))]
+    both = computed_once(claims.rollup("policy_type").agg(F.grouping_id().alias("level"), *measures), "claims-measures")
+    # Without rows there is no row of totals either.
+    overall = both.filter("level = 1") if not both.isEmpty() else claims.agg(*measures)
+    return both.filter("level = 0"), overall
+
+
+def _once(make: Callable[[], tuple[DataFrame, DataFrame]]) -> Callable[[], tuple[DataFrame, DataFrame]]:
+    """``make``, run by the first of the concurrent jobs that asks for it."""
+    lock, made = Lock(), []
+
+    def get() -> tuple[DataFrame, DataFrame]:
+        with lock:
+            if not made:
+                made.append(make())
+        return made[0]
+
+    return get
+
+
 def stage_jobs(
     spark: SparkSession,
     tables: ClaimTables,
@@ -66,24 +95,27 @@ def stage_jobs(
     def root() -> str:
         return output_root or work_folder(spark, "exports", "claims_job")
 
+    measures = _once(lambda: claims_measures(base, allowed))
+    by_type, overall = lambda: measures()[0], lambda: measures()[1]
+
     catalog = {
         "basic": [
-            ("agg_net_by_type", lambda: aggregates.net_by_type(base)),
-            ("agg_sql_by_type", lambda: aggregates.sql_summary_by_type(spark, base)),
-            ("agg_total_premium", lambda: aggregates.total_premium(base)),
+            ("agg_net_by_type", lambda: by_type().select("policy_type", "total_net_claim")),
+            ("agg_sql_by_type", lambda: by_type().select("policy_type", "total_net_claim", F.col("claim_rows").alias("total_policies"))),
+            ("agg_total_premium", lambda: overall().select("total_premium")),
         ],
         "window": [("claim_window_metrics", lambda: window_plans.window_metrics_of(base))],
         "udf": [("claims_scored", lambda: with_scores(base))],
         "quality": [
-            ("dq_report", lambda: quality.quality_report(base, allowed)),
+            ("dq_report", lambda: quality.report_rows(overall(), base, allowed)),
             ("dq_samples", lambda: quality.issue_samples(base, sample_rows, allowed)),
         ],
         "profile": [
-            ("profile_row_count", lambda: profiling.row_count(base)),
+            ("profile_row_count", lambda: overall().select(F.col("claim_rows").alias("row_count"))),
             ("profile_schema", lambda: profiling.schema_rows(base)),
-            ("profile_nulls", lambda: profiling.null_counts(base)),
+            ("profile_nulls", lambda: profiling.null_rows(overall(), base.columns)),
             ("profile_distinct", lambda: profiling.distinct_counts(base)),
-            ("profile_numeric", lambda: profiling.numeric_summary(base)),
+            ("profile_numeric", lambda: profiling.numeric_rows(overall(), profiling.numeric_columns(base))),
             ("profile_top_values", lambda: profiling.top_values(base, n=top_n)),
         ],
         "joins": [("join_enrich", enriched)],
@@ -160,24 +192,6 @@ def run_summary(
     return run_tables(spark, tables, stages, output_root, allowed, persist_claims, concurrent_jobs)
 
 
-#: Outputs whose full rows the control totals are taken from.
-CONTROLLED = {
-    "agg_net_by_type": basic.net_by_type,
-    "agg_sql_by_type": basic.summary_by_type_sql,
-    "agg_total_premium": basic.total_premium,
-    "claim_window_metrics": window_plans.window_metrics,
-    "claims_scored": banding.scored,
-    "dq_report": quality_plans.report,
-    "dq_samples": quality_plans.samples,
-    "profile_row_count": profile.row_count,
-    "profile_schema": profile.schema,
-    "profile_nulls": profile.null_counts,
-    "profile_distinct": profile.distinct_counts,
-    "profile_numeric": profile.numeric_summary,
-    "profile_top_values": profile.top_values,
-    "join_enrich": join_plans.enriched,
-    "pivot_status": basic.status_pivot,
-}
 #: Approximate columns, which can differ between runs and so have no magnitude.
 APPROXIMATE = {("profile_numeric", name) for name in ("p25", "p50", "p75")}
 
@@ -200,15 +214,17 @@ def control_totals(spark: SparkSession, root: str, output_root: str | None = Non
     A rerun replaces the saved tables.  Two runs over equal data give equal
     totals, whatever the order of their rows.
     """
-    load_tables(spark, root)
+    tables = load_tables(spark, root)
+    tables = tables._replace(claims=with_net_claim(tables.claims))
+    outputs = {name: job for _, name, job in stage_jobs(spark, tables, [stage for stage in STAGES if stage != "export"])}
     folder = output_root or work_folder(spark, "exports", "claims_outputs")
 
     def save(name: str) -> DataFrame:
-        export.write_parquet(CONTROLLED[name](spark, root), export.export_path(folder, name))
+        export.write_parquet(outputs[name](), export.export_path(folder, name))
         return column_totals(spark.read.parquet(export.export_path(folder, name)), name)
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        return reduce(DataFrame.unionByName, pool.map(save, CONTROLLED))
+        return reduce(DataFrame.unionByName, pool.map(save, outputs))
 
 
 def _count(stage: str, output: str, sql: str) -> str:

@@ -4,10 +4,14 @@ import os
 
 import pytest
 
+from lossrun.functions.claims import with_net_claim
+from lossrun.operators import aggregates, profiling, quality
 from lossrun.operators.conform import SchemaError
 from lossrun.plans import pipeline
 from lossrun.sources.jdbc import scan_options
+from lossrun.sources.tables import load_tables
 from tests.fixtures import write_tables
+from tests.helpers import same_rows
 
 
 def test_chosen_stages_report_their_outputs(spark, scratch):
@@ -131,9 +135,31 @@ def test_control_totals_of_saved_outputs(spark, data_dir, scratch):
     assert abs(amount.magnitude - total) < 1e-3
     assert rows["claims_scored", "policy_type"].magnitude is None
     assert rows["profile_numeric", "p50"].magnitude is None
-    assert {output for output, _ in rows} == set(pipeline.CONTROLLED)
+    assert {output for output, _ in rows} == {name for stage, name, _ in pipeline.stage_jobs(spark, load_tables(spark, root)) if stage != "export"}
 
 
 def test_control_totals_of_unusual_columns(spark):
     df = spark.createDataFrame([(-2, None, True), (1, None, None)], "`a.b` INT, `a b` DOUBLE, flag BOOLEAN")
     assert [tuple(r) for r in pipeline.column_totals(df, "t").collect()] == [("t", "a.b", 2, 2, 3.0), ("t", "a b", 2, 0, None), ("t", "flag", 2, 1, None)]
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_shared_scan_gives_the_single_results(spark, data_dir, empty):
+    """Outputs selected from the shared measures equal those computed on their own."""
+    tables = load_tables(spark, f"{data_dir}/odd")
+    claims = with_net_claim(tables.claims.limit(0) if empty else tables.claims)
+    alone = {
+        "agg_net_by_type": aggregates.net_by_type(claims),
+        "agg_sql_by_type": aggregates.sql_summary_by_type(spark, claims),
+        "agg_total_premium": aggregates.total_premium(claims),
+        "dq_report": quality.quality_report(claims),
+        "profile_row_count": profiling.row_count(claims),
+        "profile_nulls": profiling.null_counts(claims),
+        "profile_numeric": profiling.numeric_summary(claims, 1_000_000),
+    }
+    for stage, name, job in pipeline.stage_jobs(spark, tables._replace(claims=claims), ["basic", "quality", "profile"]):
+        if name in alone:
+            got, want = job(), alone[name]
+            assert got.columns == want.columns, name
+            approximate = [c for c in ("p25", "p50", "p75") if c in got.columns]
+            assert same_rows(got.drop(*approximate).collect(), want.drop(*approximate).collect()), name
