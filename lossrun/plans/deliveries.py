@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lossrun import presets
 from lossrun.functions.claims import composed, net_claim, single_spaced, utc_date, with_net_claim
 from lossrun.operators.joins import lookup_join
+from lossrun.operators.name_groups import name_groups
 from lossrun.operators.quality import row_rules
 from lossrun.session import work_folder
 from lossrun.sources.export import write_parquet
@@ -148,6 +149,11 @@ FROM (SELECT DISTINCT * FROM claims) GROUP BY 1
 """
 
 
+def holder_name(name: str = "customer_name") -> Column:
+    """A holder's name in lower case, single-spaced and composed; NULL if nothing is left."""
+    return F.nullif(composed(single_spaced(F.lower(name))), F.lit(""))
+
+
 def holder_history(spark: SparkSession, root: str) -> DataFrame:
     """Claims, policies, amounts and report dates per policy holder, for account reviews.
 
@@ -167,8 +173,7 @@ def holder_history(spark: SparkSession, root: str) -> DataFrame:
         F.min("reported_at").alias("first"),
         F.max("reported_at").alias("last"),
     )
-    holder = F.nullif(composed(single_spaced(F.lower("customer_name"))), F.lit(""))
-    return pairs.withColumn("holder", holder).groupBy("holder").agg(
+    return pairs.withColumn("holder", holder_name()).groupBy("holder").agg(
         F.sum("claims").alias("claims"),
         F.count_distinct("policy_id").alias("policies"),
         F.sum("claimed").alias("total_claim_amount"),
@@ -180,6 +185,16 @@ def holder_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def holder_groups(claims: DataFrame) -> DataFrame:
+    """Policy holders whose names differ only by typing errors, grouped so that their claims can be reviewed together.
+
+    ``claims`` needs claim_id and ``name``, as :func:`holder_name` conforms it.  Repeated
+    deliveries count once, claims without a name not at all.  See ``name_groups`` for the columns.
+    """
+    once = claims.select("claim_id", "name").dropDuplicates(["claim_id"])
+    return name_groups(once.groupBy("name").agg(F.count("*").alias("claims")))
+
+
 def clean_load(spark: SparkSession, root: str, output_root: str | None = None, allowed: Sequence[str] = presets.ALLOWED_STATUSES) -> DataFrame:
     """One conformed row per claim with the quality rules it breaks, saved as clean and quarantined claims.
 
