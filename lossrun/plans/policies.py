@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lossrun.functions.claims import net_claim, utc_date
 from lossrun.operators.spans import cover_spans
-from lossrun.sources.tables import table_path
+from lossrun.sources.tables import read_claims, table_path
 
 COVER_SPANS_SQL = """
 WITH t AS (SELECT DISTINCT term_id, policy_id, term_start, term_end FROM policy_terms WHERE policy_id IS NOT NULL AND term_start < term_end),
@@ -26,3 +28,63 @@ def policy_cover_spans(spark: SparkSession, root: str) -> DataFrame:
     """
     terms = spark.read.parquet(table_path(root, "policy_terms")).select("term_id", "policy_id", "term_start", "term_end")
     return cover_spans(terms.dropDuplicates(["term_id"]), "policy_id", "term_start", "term_end")
+
+
+YEAR_EXPOSURE_SQL = """
+WITH t AS (
+  SELECT DISTINCT term_id, policy_id, term_start, term_end, premium FROM policy_terms WHERE policy_id IS NOT NULL AND term_start < term_end),
+days AS (
+  SELECT policy_id, unnest(generate_series(term_start, term_end - 1, INTERVAL 1 DAY))::DATE AS day,
+         COALESCE(premium, 0) / (term_end - term_start) AS earned FROM t),
+covered AS (SELECT policy_id, year(day) AS year, COUNT(DISTINCT day) AS covered_days, SUM(earned) AS earned_premium FROM days GROUP BY ALL),
+c AS (
+  SELECT policy_id, year(reported_at) AS year, COUNT(*) AS claims, round(SUM(COALESCE(claim_amount - recovery_amount, 0)), 2) AS net_claims
+  FROM (SELECT DISTINCT * FROM claims) GROUP BY ALL)
+SELECT COALESCE(covered.policy_id, c.policy_id) AS policy_id, COALESCE(covered.year, c.year)::INTEGER AS year,
+       COALESCE(covered_days, 0)::INTEGER AS covered_days, COALESCE(earned_premium, 0) AS earned_premium,
+       COALESCE(claims, 0) AS claims, COALESCE(net_claims, 0) AS net_claims
+FROM covered FULL JOIN c ON covered.policy_id = c.policy_id AND covered.year = c.year
+"""
+
+
+def _by_year(spans: DataFrame, start: str, end: str) -> DataFrame:
+    """One row for each calendar year that a span of days touches, with its ``days`` in that ``year``."""
+    years = spans.withColumn("year", F.explode(F.sequence(F.year(start), F.year(F.date_sub(end, 1)))))
+    new_year = lambda year: F.make_date(year, F.lit(1), F.lit(1))
+    days = F.datediff(F.least(F.col(end), new_year(F.col("year") + 1)), F.greatest(F.col(start), new_year(F.col("year"))))
+    return years.withColumn("days", days)
+
+
+def year_exposure(claims: DataFrame, terms: DataFrame) -> DataFrame:
+    """Days covered, earned premium, claims and net cost of every policy in every calendar year.
+
+    The base for pricing.  Repeated deliveries count once.  Days under several terms count
+    once, but each term earns its premium evenly over its own days; terms without a policy or
+    a day of cover are left out.  Claims count in the UTC year of their report, under a NULL
+    policy or year if they lack one.  The three sources are summed up by policy and year
+    where they are read, so a policy with very many claims is no burden to one task.
+    """
+    terms = terms.select("term_id", "policy_id", "term_start", "term_end", "premium").dropDuplicates(["term_id"])
+    terms = terms.filter("policy_id IS NOT NULL AND term_start < term_end")
+    cover = _by_year(cover_spans(terms, "policy_id", "term_start", "term_end").filter("kind != 'gap'"), "span_start", "span_end")
+    earned = F.coalesce("premium", F.lit(0.0)) * F.col("days") / F.datediff("term_end", "term_start")
+    once = claims.select("claim_id", "policy_id", "claim_amount", "recovery_amount", "reported_at").dropDuplicates(["claim_id"])
+    cents = F.round(F.coalesce(net_claim(), F.lit(0.0)) * 100).cast("long")
+    parts = [
+        cover.select("policy_id", "year", "days"),
+        _by_year(terms, "term_start", "term_end").select("policy_id", "year", earned.alias("earned")),
+        once.select("policy_id", F.year(utc_date("reported_at")).alias("year"), F.lit(1).alias("claims"), cents.alias("cents")),
+    ]
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    total = lambda column, zero: F.coalesce(F.sum(column), F.lit(zero))
+    return rows.groupBy("policy_id", "year").agg(
+        total("days", 0).cast("int").alias("covered_days"),
+        total("earned", 0.0).alias("earned_premium"),
+        total("claims", 0).cast("long").alias("claims"),
+        (total("cents", 0) / 100).alias("net_claims"),
+    )
+
+
+def policy_year_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """The pricing base of the stored claims and policy terms."""
+    return year_exposure(read_claims(spark, root), spark.read.parquet(table_path(root, "policy_terms")))

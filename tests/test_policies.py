@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from lossrun.operators.differences import delivery_differences
 from lossrun.operators.spans import cover_spans
-from lossrun.plans import deliveries, policies
+from lossrun.plans import deliveries, filling, policies
+from lossrun.sources.tables import CLAIMS_SCHEMA
+from tests.fixtures import claim
+from tests.helpers import same_rows
 
 FIRST = dt.date(2024, 2, 20)
 
@@ -47,6 +50,42 @@ def test_cover_spans_match_sql(spark, data_dir, folder):
     assert sorted(tuple(r) for r in policies.policy_cover_spans(spark, f"{data_dir}/{folder}").collect()) == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_year_exposure_matches_sql(spark, data_dir, folder):
+    con = duckdb.connect()
+    for name in ("claims", "policy_terms"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{folder}/{name}.parquet')")
+    found = policies.policy_year_exposure(spark, f"{data_dir}/{folder}").collect()
+    assert same_rows(found, con.sql(policies.YEAR_EXPOSURE_SQL).fetchall())
+
+
+def test_year_exposure_of_a_case_worked_by_hand(spark):
+    day, at = dt.date, dt.datetime(2024, 1, 1)
+    terms = [(1, 7, day(2023, 12, 30), day(2024, 1, 9), 100.0), (1, 7, day(2023, 12, 30), day(2024, 1, 9), 100.0), (2, 7, day(2024, 1, 5), day(2024, 1, 15), None), (3, 8, day(2024, 1, 5), day(2024, 1, 5), 9.0)]
+    claims = [claim(1, 7, "Auto", "c", 10.1, 0.05, 1.0, "", reported=at), claim(1, 7, "Auto", "c", 10.1, 0.05, 1.0, "", reported=at), claim(2, 7, "Auto", "c", None, 1.0, 1.0, "", reported=at), claim(3, None, "Auto", "c", 2.0, 1.0, 1.0, "", reported=None, loaded=at)]
+    frames = spark.createDataFrame(claims, CLAIMS_SCHEMA), spark.createDataFrame(terms, "term_id BIGINT, policy_id BIGINT, term_start DATE, term_end DATE, premium DOUBLE")
+    want = [(7, 2023, 2, 20.0, 0, 0.0), (7, 2024, 14, 80.0, 2, 10.05), (None, None, 0, 0.0, 1, 1.0)]
+    assert same_rows(policies.year_exposure(*frames).collect(), want)
+    assert policies.year_exposure(*[f.limit(0) for f in frames]).count() == 0
+
+
+def _flat(rows):
+    return [(*r[:-1], ",".join(r[-1])) for r in rows]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_filled_claims_match_sql_and_need_no_second_run(spark, data_dir, scratch, folder):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW claims AS SELECT * FROM read_parquet('{data_dir}/{folder}/claims.parquet')")
+    found = filling.filled_claims(spark, f"{data_dir}/{folder}", scratch)
+    want = con.sql(filling.FILL_MISSING_SQL).project(", ".join(found.columns)).fetchall()
+    assert same_rows(_flat(found.collect()), _flat(want))
+    log = spark.read.parquet(f"{scratch}/filled_values")
+    assert log.count() == sum(len(r[-1]) for r in want) > 100 and log.filter("value IS NULL").isEmpty()
+    again = filling.fill_missing(found.drop("filled_columns"), f"{scratch}/filled_values")
+    assert again.filter("size(filled_columns) > 0").isEmpty() and spark.read.parquet(f"{scratch}/filled_values").isEmpty()
+
+
 def plain_differences(old, new, names):
     old, new = {r[0]: r for r in old if r[0] is not None}, {r[0]: r for r in new if r[0] is not None}
     out = {(k, "removed", ()) for k in old.keys() - new.keys()} | {(k, "added", ()) for k in new.keys() - old.keys()}
