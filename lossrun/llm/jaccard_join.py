@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossrun.llm.components import components
 from lossrun.llm.shingles import iter_word_hashes, mix, shingle_hashes
 from lossrun.llm.tables import read_table, saved
 from lossrun.operators.common import bounded_broadcast
+from lossrun.operators.components import components
 
 #: Documents link when 100 * shared shingles >= SIMILARITY * all shingles of the two.
 SIMILARITY = 80
@@ -202,14 +202,14 @@ def jaccard_components_table(spark: SparkSession, root: str) -> DataFrame:
 def one_per_component(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id names their component: one document of each similar group.
 
-    Of repeated rows with that doc_id one stays, so an input without repeats
-    loses only near duplicates.  Rows with a NULL doc_id stay.
+    Of repeated rows one stays.  Different texts under one doc_id stay unless each of them
+    is similar to a document with a smaller one.  Rows with a NULL doc_id stay.
     """
     found = saved(similar_components(docs), "components")
-    others = bounded_broadcast(found.filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct())
+    others = bounded_broadcast(found.groupBy(F.col("doc_id").alias("_id")).agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("_other")).filter("_other").select("_id"))
     docs = docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
     repeated = saved(found.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id"), "repeated")
     if repeated.isEmpty():
         return docs
     again = F.col("doc_id") == F.col("_id")
-    return docs.join(repeated, again, "left_anti").unionByName(docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+    return docs.join(repeated, again, "left_anti").unionByName(docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -25,6 +25,8 @@ from lossrun.llm.tables import read_table
 ORDER = 3
 #: Training sample: this many texts of each language, none longer than this many bytes.
 TRAINING_TEXTS, TRAINING_BYTES = 400, 65_536
+#: Training texts are ranked within this many slices of the input first.
+RANKED_SLICES = 256
 #: A text that costs more bits a byte than uncoded bytes do is in no learned language.
 UNCODED_BITS = 8.0
 UNDETERMINED = "und"
@@ -126,8 +128,11 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS, text_bytes: int = TR
     ``text_bytes``, picked by a hash of the doc_id and so alike in every run.
     """
     usable = labelled.filter(F.col("lang").isNotNull() & F.octet_length("text").between(1, text_bytes)).select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts)
+    # The first ones are found per slice of the input, then among those, so that no task ranks a whole language.
+    chosen = usable.select("doc_id", "lang", (F.spark_partition_id() % RANKED_SLICES).alias("slice"))
+    for group in (["lang", "slice"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts).drop("place")
     ids = [row.doc_id for row in chosen.select("doc_id").distinct().collect()]
     sample: dict[str, list[bytes]] = {}
     for row in usable.filter(F.col("doc_id").isin(ids)).orderBy("lang", "doc_id").collect() if ids else []:
