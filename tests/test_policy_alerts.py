@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from lossrun.sources.tables import CLAIMS_SCHEMA
+from lossrun.sources.tables import CLAIMS_SCHEMA, to_claims_schema
 from lossrun.streaming.claims_stream import claims_source
 from lossrun.streaming.policy_alerts import read_policy_alerts, run_policy_alerts
 from tests.fixtures import claim
@@ -41,3 +41,19 @@ def test_alerts_do_not_depend_on_batches(spark, scratch, count, cuts):
     found = [tuple(r) for r in read_policy_alerts(spark, out).collect()]
     want = plain_alerts(rows, count, 30 * DAY, 30 * DAY)
     assert len(found) == len(want) > 5 and set(found) == want
+
+
+def test_policies_are_handled_many_at_a_time(spark, scratch):
+    # Made-up arrivals: 50,000 policies with a claim each month, and one in 1,000 with five more in the last one.
+    month = "timestamp_seconds(1700000000 + 2592001L * month)"
+    claims = spark.range(50_000).selectExpr("id AS policy_id", "explode(sequence(0, 5)) AS month").selectExpr("policy_id * 100 + month AS claim_id", "policy_id", f"{month} AS loaded_at")
+    more = spark.range(0, 50_000, 1000).selectExpr("id AS policy_id", "explode(sequence(6, 10)) AS n", "5 AS month").selectExpr("policy_id * 100 + n AS claim_id", "policy_id", f"{month} AS loaded_at")
+    rows = to_claims_schema(claims.unionByName(more).selectExpr("*", *[f"CAST(NULL AS DOUBLE) AS {c}" for c in ("claim_amount", "recovery_amount", "premium")], "'' AS policy_type", "'' AS claim_status"))
+    states = []
+    for i, part in enumerate(("month(loaded_at) IN (11, 12)", "month(loaded_at) NOT IN (11, 12)")):
+        rows.filter(part).write.parquet(f"{scratch}/landing/{i}")
+        run_policy_alerts(claims_source(spark, f"{scratch}/landing"), f"{scratch}/alerts", f"{scratch}/progress")
+        states.append(spark.read.format("statestore").load(f"{scratch}/progress").count())
+    found = read_policy_alerts(spark, f"{scratch}/alerts").collect()
+    assert sorted((r.policy_id, r.claim_id) for r in found) == [(p, p * 100 + 9) for p in range(0, 50_000, 1000)]
+    assert max(states) < 5_000
