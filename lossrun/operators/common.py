@@ -36,6 +36,20 @@ def computed_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows that a task gets from ``dealt_by``; some hundred bytes each in a task's hash tables and sorts.
+ROWS_PER_TASK = 500_000
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys``, over more tasks the more rows there are.
+
+    Grouping, windows and joins by these keys (or these and others) then
+    need no further shuffle, and a task's memory doesn't grow with the table.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
 # Keys holding more rows than this are matched by broadcast rather than by a
 # shuffle join, so no task receives all the rows of a hot key.  There are at
 # most (rows / HOT_KEY_ROWS) such keys.

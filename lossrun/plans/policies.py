@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.functions.claims import net_claim, utc_date
+from lossrun.operators.common import dealt_by
 from lossrun.operators.spans import cover_spans
 from lossrun.sources.tables import read_claims, table_path
 
@@ -21,13 +22,18 @@ SELECT * FROM covered UNION ALL SELECT * FROM gaps WHERE next > span_start
 """
 
 
+def terms_by_policy(terms: DataFrame) -> DataFrame:
+    """The terms that cover a day of some policy, each once and together with the policy's others."""
+    return dealt_by(terms.filter("policy_id IS NOT NULL AND term_start < term_end"), "policy_id").dropDuplicates(["policy_id", "term_id"])
+
+
 def policy_cover_spans(spark: SparkSession, root: str) -> DataFrame:
     """Unbroken cover, gaps and double cover of every policy, to find lapses and overlapping terms.
 
     Repeated deliveries of a term count once.
     """
     terms = spark.read.parquet(table_path(root, "policy_terms")).select("term_id", "policy_id", "term_start", "term_end")
-    return cover_spans(terms.dropDuplicates(["term_id"]), "policy_id", "term_start", "term_end")
+    return cover_spans(terms_by_policy(terms), "policy_id", "term_start", "term_end")
 
 
 YEAR_EXPOSURE_SQL = """

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from lossrun.operators import common
 from lossrun.operators.differences import delivery_differences
 from lossrun.operators.spans import cover_spans
 from lossrun.plans import deliveries, filling, policies
@@ -69,6 +70,12 @@ def test_year_exposure_of_a_case_worked_by_hand(spark):
     assert policies.year_exposure(*[f.limit(0) for f in frames]).count() == 0
 
 
+@pytest.mark.parametrize("job", [policies.policy_cover_spans])
+def test_larger_tables_are_dealt_over_more_tasks(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 1000)
+    assert job(spark, f"{data_dir}/sf0.01").rdd.getNumPartitions() >= 20
+
+
 def _flat(rows):
     return [(*r[:-1], ",".join(r[-1])) for r in rows]
 
