@@ -40,14 +40,19 @@ def computed_once(df: DataFrame, name: str) -> DataFrame:
 ROWS_PER_TASK = 500_000
 
 
+def task_count(*frames: DataFrame) -> int:
+    """How many tasks should share the rows of ``frames``: more the more rows there are."""
+    least = frames[0].sparkSession.sparkContext.defaultParallelism
+    return max(least, -(-sum(df.count() for df in frames) // ROWS_PER_TASK))
+
+
 def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by ``keys``, over more tasks the more rows there are.
 
     Grouping, windows and joins by these keys (or these and others) then
     need no further shuffle, and a task's memory doesn't grow with the table.
     """
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df), *keys)
 
 
 # Keys holding more rows than this are matched by broadcast rather than by a

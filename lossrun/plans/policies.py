@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.functions.claims import net_claim, utc_date
-from lossrun.operators.common import dealt_by
+from lossrun.operators.common import dealt_by, task_count
 from lossrun.operators.spans import cover_spans
 from lossrun.sources.tables import read_claims, table_path
 
@@ -53,6 +53,10 @@ FROM covered FULL JOIN c ON covered.policy_id = c.policy_id AND covered.year = c
 """
 
 
+# A policy's claims are dealt over at most so many tasks by their numbers.
+_CLAIM_PARTS = 64
+
+
 def _by_year(spans: DataFrame, start: str, end: str) -> DataFrame:
     """One row for each calendar year that a span of days touches, with its ``days`` in that ``year``."""
     years = spans.withColumn("year", F.explode(F.sequence(F.year(start), F.year(F.date_sub(end, 1)))))
@@ -67,21 +71,24 @@ def year_exposure(claims: DataFrame, terms: DataFrame) -> DataFrame:
     The base for pricing.  Repeated deliveries count once.  Days under several terms count
     once, but each term earns its premium evenly over its own days; terms without a policy or
     a day of cover are left out.  Claims count in the UTC year of their report, under a NULL
-    policy or year if they lack one.  The three sources are summed up by policy and year
-    where they are read, so a policy with very many claims is no burden to one task.
+    policy or year if they lack one.  A policy's claims are dealt over several tasks and summed up
+    by year there, so a policy with very many claims is no burden to one task.
     """
-    terms = terms.select("term_id", "policy_id", "term_start", "term_end", "premium").dropDuplicates(["term_id"])
-    terms = terms.filter("policy_id IS NOT NULL AND term_start < term_end")
+    tasks = task_count(terms, claims)
+    terms = terms_by_policy(terms.select("term_id", "policy_id", "term_start", "term_end", "premium"))
     cover = _by_year(cover_spans(terms, "policy_id", "term_start", "term_end").filter("kind != 'gap'"), "span_start", "span_end")
     earned = F.coalesce("premium", F.lit(0.0)) * F.col("days") / F.datediff("term_end", "term_start")
-    once = claims.select("claim_id", "policy_id", "claim_amount", "recovery_amount", "reported_at").dropDuplicates(["claim_id"])
+    claims = claims.select("claim_id", "policy_id", "claim_amount", "recovery_amount", "reported_at").withColumn("part", F.pmod("claim_id", F.lit(_CLAIM_PARTS)))
+    once = dealt_by(claims, "policy_id", "part").dropDuplicates(["policy_id", "part", "claim_id"])
     cents = F.round(F.coalesce(net_claim(), F.lit(0.0)) * 100).cast("long")
+    reported = once.groupBy("policy_id", "part", F.year(utc_date("reported_at")).alias("year")).agg(F.count("*").alias("claims"), F.sum(cents).alias("cents"))
     parts = [
-        cover.select("policy_id", "year", "days"),
-        _by_year(terms, "term_start", "term_end").select("policy_id", "year", earned.alias("earned")),
-        once.select("policy_id", F.year(utc_date("reported_at")).alias("year"), F.lit(1).alias("claims"), cents.alias("cents")),
+        cover.groupBy("policy_id", "year").agg(F.sum("days").alias("days")),
+        _by_year(terms, "term_start", "term_end").groupBy("policy_id", "year").agg(F.sum(earned).alias("earned")),
+        reported.drop("part"),
     ]
     rows = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    rows = rows.repartition(tasks, "policy_id", "year")
     total = lambda column, zero: F.coalesce(F.sum(column), F.lit(zero))
     return rows.groupBy("policy_id", "year").agg(
         total("days", 0).cast("int").alias("covered_days"),
