@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from lossrun import presets
 from lossrun.functions.claims import composed, net_claim, single_spaced, utc_date, with_net_claim
+from lossrun.operators.common import task_count
 from lossrun.operators.joins import lookup_join
 from lossrun.operators.name_groups import name_groups
 from lossrun.operators.quality import row_rules
+from lossrun.plans.policies import terms_by_policy
 from lossrun.session import work_folder
 from lossrun.sources.export import write_parquet
 from lossrun.sources.tables import CLAIMS, read_claims, table_path
@@ -123,21 +125,18 @@ def cover_check(spark: SparkSession, root: str) -> DataFrame:
     A term covers the days from its start up to, not including, its end.  Of
     several such terms the latest start counts, then the largest term_id.
     ``covered`` is NULL for claims without a policy or a report time.
-    Picking the term per claim_id also reduces repeated deliveries to one row.
+    Each claim meets the list of its policy's terms, so it stays one row until repeated deliveries are dropped.
     """
     claims = read_claims(spark, root).select("claim_id", "policy_id", "reported_at")
     terms = spark.read.parquet(table_path(root, "policy_terms")).select("policy_id", "term_id", "term_start", "term_end")
+    of_policy = terms_by_policy(terms).groupBy("policy_id").agg(F.collect_list(F.struct("term_start", "term_id", "term_end")).alias("terms"))
     day = utc_date("reported_at")
-    covers = (F.col("term_start") <= day) & (day < F.col("term_end"))
-    matched = lookup_join(claims, terms.filter("policy_id IS NOT NULL AND term_start < term_end"), "policy_id").groupBy("claim_id").agg(
-        F.max("policy_id").alias("policy_id"),
-        F.max("reported_at").alias("reported_at"),
-        F.max(F.when(covers, F.struct("term_start", "term_id", "term_end"))).alias("term"),
-    )
+    term = F.array_max(F.filter("terms", lambda t: (t.term_start <= day) & (day < t.term_end)))
     known = F.col("policy_id").isNotNull() & F.col("reported_at").isNotNull()
-    return matched.select(
+    matched = lookup_join(claims, of_policy, "policy_id").withColumn("term", term).select(
         "claim_id", "policy_id", "reported_at", "term.term_id", "term.term_start", "term.term_end", F.when(known, F.col("term").isNotNull()).alias("covered")
     )
+    return matched.repartition(task_count(claims), "claim_id").dropDuplicates(["claim_id"])
 
 
 HOLDER_HISTORY_SQL = """

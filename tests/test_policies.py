@@ -70,7 +70,7 @@ def test_year_exposure_of_a_case_worked_by_hand(spark):
     assert policies.year_exposure(*[f.limit(0) for f in frames]).count() == 0
 
 
-@pytest.mark.parametrize("job", [policies.policy_cover_spans, policies.policy_year_exposure])
+@pytest.mark.parametrize("job", [policies.policy_cover_spans, policies.policy_year_exposure, deliveries.cover_check])
 def test_larger_tables_are_dealt_over_more_tasks(spark, data_dir, monkeypatch, job):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 1000)
     assert job(spark, f"{data_dir}/sf0.01").rdd.getNumPartitions() >= 20
